@@ -1,9 +1,10 @@
 """Text-to-type conversions with NULL on failure, and calendar helpers.
 
-Each reader first checks the text shape with a regular expression and then
-uses ``try_cast``, so malformed input yields NULL instead of failing the job
-under ANSI mode, and Spark's lenient extras (exponents, 'yes' as true,
-ISO 'T' separators) are not accepted where the warehouse does not allow them.
+Readers first check the text shape with a regular expression and then use
+``try_cast``, so malformed input yields NULL instead of failing the job under
+ANSI mode, and Spark's lenient extras (exponents, 'yes' as true, ISO 'T'
+separators) are not accepted where the warehouse does not allow them.
+Functions ending in ``_sql`` take and return SQL expression text.
 """
 
 from __future__ import annotations
@@ -11,57 +12,79 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+INTEGER_PATTERN = "^[+-]?[0-9]+$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
-def read_int(c: Column) -> Column:
+def read_int_sql(x: str) -> str:
     """Optional sign and digits, surrounding spaces ignored; anything else or overflow is NULL."""
-    t = F.trim(c)
-    return F.when(t.rlike(_INTEGER), t.try_cast("int"))
+    return f"CASE WHEN trim({x}) RLIKE '{INTEGER_PATTERN}' THEN try_cast(trim({x}) AS INT) END"
 
 
-def read_money(c: Column) -> Column:
+def read_money_sql(x: str) -> str:
     """Plain decimal with a dot as decimal(12,2); a decimal comma or other text is NULL."""
-    t = F.trim(c)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("decimal(12,2)"))
+    return f"CASE WHEN trim({x}) RLIKE '{DECIMAL_PATTERN}' THEN try_cast(trim({x}) AS DECIMAL(12,2)) END"
 
 
-def read_whole_number(c: Column) -> Column:
-    """Decimal text rounded half away from zero to 2 places, then truncated to an int.
+def read_whole_number_sql(x: str) -> str:
+    """Decimal text rounded half away from zero to 2 places, then truncated toward zero to an int.
 
     40.0 gives 40, 12.7 gives 12, 12.996 gives 13; values outside the int range give NULL.
     """
-    t = F.trim(c)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("decimal(38,2)").try_cast("int"))
+    return (
+        f"CASE WHEN trim({x}) RLIKE '{DECIMAL_PATTERN}' "
+        f"THEN try_cast(try_cast(trim({x}) AS DECIMAL(38,2)) AS INT) END"
+    )
 
 
-def read_flag(c: Column) -> Column:
+def read_flag_sql(x: str) -> str:
     """'true'/'false' in any case, or an integer (true unless zero); anything else is NULL."""
-    t = F.lower(F.trim(c))
+    t = f"lower(trim({x}))"
     return (
-        F.when(t == "true", F.lit(True))
-        .when(t == "false", F.lit(False))
-        .when(t.rlike(r"^[+-]?0+$"), F.lit(False))
-        .when(t.rlike(_INTEGER), F.lit(True))
+        f"CASE WHEN {t} = 'true' THEN true WHEN {t} = 'false' THEN false "
+        f"WHEN {t} RLIKE '^[+-]?0+$' THEN false WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN true END"
     )
 
 
-def read_time(c: Column) -> Column:
+def read_time_sql(x: str) -> str:
     """Text yyyy-MM-dd with optional HH:mm:ss, surrounding spaces ignored; else NULL."""
-    t = F.trim(c)
-    return F.when(t.rlike(_TIME), t.try_cast("timestamp_ntz"))
+    return f"CASE WHEN trim({x}) RLIKE '{TIME_PATTERN}' THEN try_cast(trim({x}) AS TIMESTAMP_NTZ) END"
 
 
-def midnight(ts: Column) -> Column:
+def midnight_sql(x: str) -> str:
     """Cut a timestamp to midnight of its day, keeping the timestamp_ntz type."""
-    return F.to_date(ts).cast("timestamp_ntz")
+    return f"CAST(to_date({x}) AS TIMESTAMP_NTZ)"
+
+
+def date_key_sql(x: str) -> str:
+    """Integer yyyyMMdd of a date or timestamp; NULL stays NULL."""
+    return f"CAST(year({x}) * 10000 + month({x}) * 100 + day({x}) AS INT)"
+
+
+def read_int(c: str) -> Column:
+    return F.expr(read_int_sql(f"`{c}`"))
+
+
+def read_money(c: str) -> Column:
+    return F.expr(read_money_sql(f"`{c}`"))
 
 
-def read_number(c: Column) -> Column:
-    """Coordinate text as an exact decimal; unreadable text is NULL."""
-    return F.trim(c).try_cast("decimal(24,14)")
+def read_whole_number(c: str) -> Column:
+    return F.expr(read_whole_number_sql(f"`{c}`"))
+
+
+def read_flag(c: str) -> Column:
+    return F.expr(read_flag_sql(f"`{c}`"))
+
+
+def read_time(c: str) -> Column:
+    return F.expr(read_time_sql(f"`{c}`"))
+
+
+def midnight(ts: Column) -> Column:
+    """Cut a timestamp to midnight of its day, keeping the timestamp_ntz type."""
+    return F.to_date(ts).cast("timestamp_ntz")
 
 
 def date_key(c: Column) -> Column:
@@ -84,18 +107,20 @@ def revenue_eligible(status: Column) -> Column:
     return F.when(F.lower(F.trim(status)).isin("canceled", "unavailable"), F.lit(False)).otherwise(F.lit(True))
 
 
-def growth_label(current: Column, previous: Column) -> Column:
+def growth_label_sql(current: str, previous: str) -> str:
     """Percentage change with a '%' suffix; '0%' when the previous value is 0.
 
     Rounded to 2 places, then to six significant digits, and written without
     trailing zeros, trailing point or exponent.
     """
-    pct = F.round((current.cast("double") - previous) * 100.0 / previous, 2)
-    a = F.abs(pct)
-    six = F.when(a < 1e4, pct)
+    pct = f"round((CAST({current} AS DOUBLE) - {previous}) * 100.0 / {previous}, 2)"
+    cases = [f"WHEN abs({pct}) < 1e4 THEN {pct}"]
     for exp in range(4, 20):
-        six = six.when(a < 10.0 ** (exp + 1), F.round(pct, 5 - exp))
-    six = six.otherwise(pct)
-    text = F.call_function("format_number", six + F.lit(0.0), F.lit("0.##"))
-    text = F.when(text == "-0", F.lit("0")).otherwise(text)
-    return F.when(previous == 0, F.lit("0%")).otherwise(F.concat(text, F.lit("%")))
+        cases.append(f"WHEN abs({pct}) < 1e{exp + 1} THEN round({pct}, {5 - exp})")
+    six = "CASE " + " ".join(cases) + f" ELSE {pct} END"
+    text = f"format_number(({six}) + 0.0D, '0.##')"
+    return f"CASE WHEN {previous} = 0 THEN '0%' ELSE concat(CASE WHEN {text} = '-0' THEN '0' ELSE {text} END, '%') END"
+
+
+def growth_label(current: str, previous: str) -> Column:
+    return F.expr(growth_label_sql(f"`{current}`", f"`{previous}`"))

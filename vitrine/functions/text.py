@@ -1,17 +1,18 @@
 """Text cleansing expressions: trimming, accent folding, label humanizing and city correction.
 
-Everything here returns a Column built from native functions (translate,
-replace, regexp_replace, a literal map lookup), so it stays inside whole-stage
-code generation; no Python runs per row.
+Each function takes the SQL text of an input expression and returns SQL text
+built from native functions (translate, replace, regexp_replace, a literal map
+lookup), so a whole table's cleansing becomes one projection that stays in
+whole-stage code generation; no Python runs per row.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.sql import in_list, lit
+
 # Lower-case accented letters and the plain letter each folds to, position by position.
 ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñ"
 UNACCENTED = "aaaaaaeeeeiiiiooooouuuucn"
@@ -78,73 +79,80 @@ CITY_ALIASES = (
 GEO_CITY_REPAIRS = (("-", " "), ("...", ""), ("´", ""), ("%26apos%3b", "'"), ("³", "o"), ("£", ""))
 
 
-def _alias_map() -> Column:
-    pairs = []
-    seen = set()
+def _alias_map_sql() -> str:
+    pairs, seen = [], set()
     for aliases, city in CITY_ALIASES:
         for alias in aliases:
-            if alias not in seen:  # first rule that names an alias wins
+            if alias not in seen:  # the first rule naming an alias wins
                 seen.add(alias)
-                pairs += [F.lit(alias), F.lit(city)]
-    return F.create_map(*pairs)
-
+                pairs += [lit(alias), lit(city)]
+    return "map(" + ", ".join(pairs) + ")"
 
-def trim_spaces(c: Column) -> Column:
-    """Remove leading and trailing spaces only (tabs, CR and LF stay)."""
-    return F.trim(c)
 
-
-def fold_accents(c: Column) -> Column:
+def fold_accents(x: str) -> str:
     """Replace lower-case accented letters by their plain letter; other characters stay."""
-    return F.translate(c, ACCENTED, UNACCENTED)
+    return f"translate({x}, {lit(ACCENTED)}, {lit(UNACCENTED)})"
 
 
-def strip_line_breaks(c: Column) -> Column:
+def strip_line_breaks(x: str) -> str:
     """Delete CR and LF anywhere in the value."""
-    return F.translate(c, "\r\n", "")
+    return f"translate({x}, {lit(chr(13) + chr(10))}, '')"
 
 
-def humanize_label(c: Column) -> Column:
+def humanize_label(x: str) -> str:
     """Underscores become spaces, then surrounding spaces are removed; NULL stays NULL."""
-    return F.trim(F.translate(c, "_", " "))
+    return f"trim(translate({x}, '_', ' '))"
 
 
-def collapse_spaces(c: Column) -> Column:
+def collapse_spaces(x: str) -> str:
     """Trim, then squeeze runs of spaces into one. Tabs and NULL are unchanged."""
-    return F.regexp_replace(F.trim(c), " {2,}", " ")
+    return f"regexp_replace(trim({x}), ' {{2,}}', ' ')"
 
 
-def repair_geo_text(c: Column) -> Column:
+def repair_geo_text(x: str) -> str:
     """Apply the ordered literal repairs used on geolocation city text."""
-    return reduce(lambda acc, fr: F.replace(acc, F.lit(fr[0]), F.lit(fr[1])), GEO_CITY_REPAIRS, c)
+    for find, repl in GEO_CITY_REPAIRS:
+        x = f"replace({x}, {lit(find)}, {lit(repl)})"
+    return x
 
 
-def correct_city(c: Column) -> Column:
+def correct_city(x: str) -> str:
     """Ordered city correction rules; the first match wins and the result is not re-corrected.
 
     NULL stays NULL; junk values become 'unknown'; apostrophe suffix rules
-    replace every occurrence of their patterns; exact aliases map to their city;
-    anything else has its spaces collapsed.
+    replace every occurrence of their patterns; exact aliases map to their
+    city; anything else has its spaces collapsed. ``x`` should be a column
+    reference, as it is repeated in the rule tests.
     """
-    rule = F.when(c.isNull(), F.lit(None).cast("string")).when(c.isin(*JUNK_CITIES), F.lit("unknown"))
+    parts = [f"CASE WHEN {x} IS NULL THEN NULL", f"WHEN {x} IN {in_list(JUNK_CITIES)} THEN 'unknown'"]
     for endings, replacements in APOSTROPHE_SUFFIX_RULES:
-        cond = reduce(lambda a, b: a | b, [c.endswith(e) for e in endings])
-        fixed = reduce(lambda acc, fr: F.replace(acc, F.lit(fr[0]), F.lit(fr[1])), replacements, c)
-        rule = rule.when(cond, fixed)
-    alias = F.element_at(_alias_map(), c)
-    return rule.when(alias.isNotNull(), alias).otherwise(collapse_spaces(c))
+        cond = " OR ".join(f"endswith({x}, {lit(e)})" for e in endings)
+        fixed = x
+        for find, repl in replacements:
+            fixed = f"replace({fixed}, {lit(find)}, {lit(repl)})"
+        parts.append(f"WHEN {cond} THEN {fixed}")
+    parts.append(f"ELSE coalesce(element_at({_alias_map_sql()}, {x}), {collapse_spaces(x)}) END")
+    return " ".join(parts)
 
 
-def normalize_city(c: Column) -> Column:
+def normalize_city(x: str) -> str:
     """Lower-case, trim, fold accents, delete CR/LF and trim again (customer and seller cities)."""
-    return F.trim(strip_line_breaks(fold_accents(F.trim(F.lower(c)))))
+    return f"trim({strip_line_breaks(fold_accents(f'trim(lower({x}))'))})"
+
+
+def normalize_geo_city(x: str) -> str:
+    """Lower-case and trim, literal repairs, accent folding (geolocation cities)."""
+    return fold_accents(repair_geo_text(f"trim(lower({x}))"))
 
 
-def canonical_city(c: Column) -> Column:
-    """Normalized and corrected city of a customer or seller."""
-    return correct_city(normalize_city(c))
+def canonical_city_sql(x: str) -> str:
+    """Normalized and corrected customer or seller city."""
+    return correct_city(normalize_city(x))
 
 
-def canonical_geo_city(c: Column) -> Column:
-    """Corrected geolocation city: lower, trim, literal repairs, accent folding, then the rules."""
-    return correct_city(fold_accents(repair_geo_text(F.trim(F.lower(c)))))
+def canonical_city(c: Column | str) -> Column:
+    """Column form of the customer and seller city cleansing."""
+    name = c if isinstance(c, str) else None
+    if name is None:
+        raise TypeError("canonical_city takes a column name")
+    return F.expr(canonical_city_sql(f"`{name}`"))

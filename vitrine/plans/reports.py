@@ -45,7 +45,7 @@ def yoy_category_growth(gold) -> DataFrame:
     w = Window.partitionBy("product_category").orderBy("order_year")
     prev = F.coalesce(F.lag("total_revenue").over(w).cast("double"), F.lit(0.0))
     out = agg.withColumn("prev_year_revenue", prev)
-    out = out.withColumn("yoy_growth_pct", C.growth_label(F.col("total_revenue"), F.col("prev_year_revenue")))
+    out = out.withColumn("yoy_growth_pct", C.growth_label("total_revenue", "prev_year_revenue"))
     return out.select(
         "product_category", F.col("order_year").cast("int"), "total_revenue", "prev_year_revenue", "yoy_growth_pct"
     ).orderBy("product_category", "order_year")

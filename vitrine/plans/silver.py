@@ -10,9 +10,8 @@ differing rows, then all of them) and ``missing_reference``.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import coerce as C
@@ -21,13 +20,17 @@ from vitrine.functions import text as X
 LINEAGE = ("_received_at", "_source_file", "_bronze_batch")
 
 
-def _clean_customers(b: DataFrame) -> list[Column]:
+def _c(name: str) -> str:
+    return f"`{name}`"
+
+
+def _clean_customers() -> list[str]:
     return [
-        F.col("customer_id"),
-        F.col("customer_unique_id"),
-        F.col("customer_zip_code_prefix"),
-        X.canonical_city(F.col("customer_city")).alias("customer_city"),
-        F.upper(F.trim("customer_state")).alias("customer_state"),
+        "customer_id",
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        f"{X.correct_city('_city')} AS customer_city",
+        "upper(trim(customer_state)) AS customer_state",
     ]
 
 
@@ -37,59 +40,56 @@ MEASURES = (
 )
 
 
-def _clean_products(b: DataFrame) -> list[Column]:
+def _clean_products() -> list[str]:
     return [
-        F.col("product_id"),
-        X.humanize_label(F.col("product_category_name")).alias("product_category_name"),
-        *[C.read_whole_number(F.col(m)).alias(m) for m in MEASURES],
+        "product_id",
+        f"{X.humanize_label('product_category_name')} AS product_category_name",
+        *[f"{C.read_whole_number_sql(_c(m))} AS {m}" for m in MEASURES],
     ]
 
 
-def _clean_sellers(b: DataFrame) -> list[Column]:
+def _clean_sellers() -> list[str]:
     return [
-        F.trim("seller_id").alias("seller_id"),
-        F.col("seller_zip_code_prefix"),
-        X.canonical_city(F.col("seller_city")).alias("seller_city"),
-        F.upper(F.trim("seller_state")).alias("seller_state"),
+        "trim(seller_id) AS seller_id",
+        "seller_zip_code_prefix",
+        f"{X.correct_city('_city')} AS seller_city",
+        "upper(trim(seller_state)) AS seller_state",
     ]
 
 
-def _clean_category_translation(b: DataFrame) -> list[Column]:
+def _clean_category_translation() -> list[str]:
     return [
-        X.humanize_label(F.col("product_category_name")).alias("product_category_name"),
-        X.humanize_label(F.col("product_category_name_english")).alias("product_category_name_english"),
+        f"{X.humanize_label('product_category_name')} AS product_category_name",
+        f"{X.humanize_label('product_category_name_english')} AS product_category_name_english",
     ]
 
 
-def _clean_leads(b: DataFrame) -> list[Column]:
+def _clean_leads() -> list[str]:
     return [
-        F.col("mql_id"),
-        C.midnight(C.read_time(F.col("first_contact_date"))).alias("first_contact_date"),
-        F.col("landing_page_id"),
-        X.humanize_label(F.col("origin")).alias("origin"),
+        "mql_id",
+        f"{C.midnight_sql(C.read_time_sql('first_contact_date'))} AS first_contact_date",
+        "landing_page_id",
+        f"{X.humanize_label('origin')} AS origin",
     ]
 
 
-def _clean_closed_deals(b: DataFrame) -> list[Column]:
-    profile = F.trim("lead_behaviour_profile")
-    stock = F.trim("average_stock")
+def _clean_closed_deals() -> list[str]:
     return [
-        F.col("mql_id"),
-        F.col("seller_id"),
-        F.col("sdr_id"),
-        F.col("sr_id"),
-        C.read_time(F.col("won_date")).alias("won_date"),
-        X.humanize_label(F.col("business_segment")).alias("business_segment"),
-        X.humanize_label(F.col("lead_type")).alias("lead_type"),
-        F.when((profile == "") | (F.lower(profile) == "invalid"), F.lit(None).cast("string"))
-        .otherwise(profile)
-        .alias("lead_behaviour_profile"),
-        C.read_flag(F.col("has_company")).alias("has_company"),
-        C.read_flag(F.col("has_gtin")).alias("has_gtin"),
-        F.when(F.lower(stock) == "unknown", F.lit(None).cast("string")).otherwise(stock).alias("average_stock"),
-        F.trim("business_type").alias("business_type"),
-        C.read_whole_number(F.col("declared_product_catalog_size")).alias("declared_product_catalog_size"),
-        C.read_whole_number(F.col("declared_monthly_revenue")).alias("declared_monthly_revenue"),
+        "mql_id",
+        "seller_id",
+        "sdr_id",
+        "sr_id",
+        f"{C.read_time_sql('won_date')} AS won_date",
+        f"{X.humanize_label('business_segment')} AS business_segment",
+        f"{X.humanize_label('lead_type')} AS lead_type",
+        "CASE WHEN trim(lead_behaviour_profile) = '' OR lower(trim(lead_behaviour_profile)) = 'invalid' "
+        "THEN NULL ELSE trim(lead_behaviour_profile) END AS lead_behaviour_profile",
+        f"{C.read_flag_sql('has_company')} AS has_company",
+        f"{C.read_flag_sql('has_gtin')} AS has_gtin",
+        "CASE WHEN lower(trim(average_stock)) = 'unknown' THEN NULL ELSE trim(average_stock) END AS average_stock",
+        "trim(business_type) AS business_type",
+        f"{C.read_whole_number_sql('declared_product_catalog_size')} AS declared_product_catalog_size",
+        f"{C.read_whole_number_sql('declared_monthly_revenue')} AS declared_monthly_revenue",
     ]
 
 
@@ -99,49 +99,53 @@ ORDER_TIMES = (
 )
 
 
-def _clean_orders(b: DataFrame) -> list[Column]:
+def _clean_orders() -> list[str]:
     return [
-        F.col("order_id"),
-        F.col("customer_id"),
-        F.trim("order_status").alias("order_status"),
-        *[C.read_time(F.col(t)).alias(t) for t in ORDER_TIMES],
+        "order_id",
+        "customer_id",
+        "trim(order_status) AS order_status",
+        *[f"{C.read_time_sql(t)} AS {t}" for t in ORDER_TIMES],
     ]
 
 
-def _clean_order_items(b: DataFrame) -> list[Column]:
+def _clean_order_items() -> list[str]:
     return [
-        F.trim("order_id").alias("order_id"),
-        C.read_int(F.col("order_item_id")).alias("order_item_number"),
-        F.trim("product_id").alias("product_id"),
-        F.trim("seller_id").alias("seller_id"),
-        C.read_time(F.col("shipping_limit_date")).alias("shipping_limit_date"),
-        C.read_money(F.col("price")).alias("price"),
-        C.read_money(F.col("freight_value")).alias("freight_value"),
+        "trim(order_id) AS order_id",
+        f"{C.read_int_sql('order_item_id')} AS order_item_number",
+        "trim(product_id) AS product_id",
+        "trim(seller_id) AS seller_id",
+        f"{C.read_time_sql('shipping_limit_date')} AS shipping_limit_date",
+        f"{C.read_money_sql('price')} AS price",
+        f"{C.read_money_sql('freight_value')} AS freight_value",
     ]
 
 
-def _clean_payments(b: DataFrame) -> list[Column]:
+def _clean_payments() -> list[str]:
     return [
-        F.col("order_id"),
-        C.read_int(F.col("payment_sequential")).alias("payment_sequential"),
-        X.humanize_label(F.col("payment_type")).alias("payment_type"),
-        C.read_int(F.col("payment_installments")).alias("payment_installments"),
-        C.read_money(F.col("payment_value")).alias("payment_value"),
+        "order_id",
+        f"{C.read_int_sql('payment_sequential')} AS payment_sequential",
+        f"{X.humanize_label('payment_type')} AS payment_type",
+        f"{C.read_int_sql('payment_installments')} AS payment_installments",
+        f"{C.read_money_sql('payment_value')} AS payment_value",
     ]
 
 
-def _clean_reviews(b: DataFrame) -> list[Column]:
+def _clean_reviews() -> list[str]:
     return [
-        F.col("review_id"),
-        F.col("order_id"),
-        C.read_int(F.col("review_score")).alias("review_score"),
-        F.col("review_comment_title"),
-        F.col("review_comment_message"),
-        C.midnight(C.read_time(F.col("review_creation_date"))).alias("review_creation_date"),
-        C.read_time(F.col("review_answer_timestamp")).alias("review_answer_timestamp"),
+        "review_id",
+        "order_id",
+        f"{C.read_int_sql('review_score')} AS review_score",
+        "review_comment_title",
+        "review_comment_message",
+        f"{C.midnight_sql(C.read_time_sql('review_creation_date'))} AS review_creation_date",
+        f"{C.read_time_sql('review_answer_timestamp')} AS review_answer_timestamp",
     ]
 
 
+# Raw city column normalized before the correction rules, per feed.
+CITY_INPUT = {"shoppers": "customer_city", "merchants": "seller_city"}
+
+
 @dataclass(frozen=True)
 class Reference:
     column: str
@@ -193,27 +197,27 @@ SPECS_BY_TABLE = {s.table: s for s in SILVER_SPECS}
 def cleaned_rows(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     """Every Bronze row of a feed cleaned, before repeats collapse or rows are set aside.
 
-    Lineage of the raw row rides along as underscore columns.
+    Lineage of the raw row rides along as underscore columns. A city is
+    normalized into its own column first, so the correction rules that test
+    it repeatedly read one value.
     """
-    lineage = [
-        F.col("received_at").alias("_received_at"),
-        F.col("source_file").alias("_source_file"),
-        (F.col("batch_id") if "batch_id" in bronze.columns else F.lit(None).cast("string")).alias("_bronze_batch"),
-    ]
-    return bronze.select(*spec.clean(bronze), *lineage)
+    batch = "batch_id" if "batch_id" in bronze.columns else "CAST(NULL AS STRING)"
+    lineage = ["received_at AS _received_at", "source_file AS _source_file", f"{batch} AS _bronze_batch"]
+    src = bronze
+    if spec.feed in CITY_INPUT:
+        src = bronze.selectExpr("*", f"{X.normalize_city(CITY_INPUT[spec.feed])} AS _city")
+    return src.selectExpr(*spec.clean(), *lineage)
 
 
 def collapse_repeats(cleaned: DataFrame) -> DataFrame:
     """One row per distinct cleaned content, keeping the earliest raw lineage (time, then file)."""
     data = [c for c in cleaned.columns if c not in LINEAGE]
     first = F.min(F.struct("_received_at", "_source_file", "_bronze_batch")).alias("_first")
-    return cleaned.groupBy(*data).agg(first).select(
-        *data, *[F.col(f"_first.{c}").alias(c) for c in LINEAGE]
-    )
+    return cleaned.groupBy(*data).agg(first).selectExpr(*[f"`{c}`" for c in data], "_first.*")
 
 
-def _any_null(cols: tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols], F.lit(False))
+def _any_null_sql(cols: tuple[str, ...]) -> str:
+    return " OR ".join(f"`{c}` IS NULL" for c in cols) if cols else "false"
 
 
 @dataclass
@@ -228,73 +232,79 @@ class SilverTable:
 
 
 def validate(distinct_rows: DataFrame, spec: SilverSpec, parents: dict[str, DataFrame]) -> SilverTable:
-    """Split collapsed rows into kept and set-aside rows with the first reason that applies."""
-    null_key = _any_null(spec.keys)
-    null_req = _any_null(spec.required)
-    keyed = distinct_rows.where(~null_key)
-    conflict = F.count(F.lit(1)).over(Window.partitionBy(*spec.keys)) > 1
-    keyed = keyed.withColumn("_conflict", conflict)
-    missing = F.lit(False)
+    """Split collapsed rows into kept and set-aside rows with the first reason that applies.
+
+    NULL-key rows are split off before the key shuffle, so a flood of them
+    never lands in one task. Conflicts are counted with a window on the key;
+    references are left joins against the parents' distinct keys.
+    """
+    null_key = _any_null_sql(spec.keys)
+    keys = ", ".join(f"`{k}`" for k in spec.keys)
+    keyed = distinct_rows.where(f"NOT ({null_key})").selectExpr(
+        "*", f"count(1) OVER (PARTITION BY {keys}) > 1 AS _conflict"
+    )
+    missing = []
     for i, ref in enumerate(spec.references):
-        parent = parents[ref.parent].select(F.col(ref.parent_column).alias(f"_p{i}")).distinct()
+        parent = parents[ref.parent].selectExpr(f"`{ref.parent_column}` AS _p{i}", f"true AS _h{i}").distinct()
         keyed = keyed.join(parent, keyed[ref.column] == parent[f"_p{i}"], "left")
-        missing = missing | (F.col(ref.column).isNotNull() & F.col(f"_p{i}").isNull())
+        missing.append(f"(`{ref.column}` IS NOT NULL AND _h{i} IS NULL)")
     reason = (
-        F.when(null_req, F.lit("null_required"))
-        .when(F.col("_conflict"), F.lit("conflicting_key"))
-        .when(missing, F.lit("missing_reference"))
+        f"CASE WHEN {_any_null_sql(spec.required)} THEN 'null_required' "
+        "WHEN _conflict THEN 'conflicting_key' "
+        f"WHEN {' OR '.join(missing) if missing else 'false'} THEN 'missing_reference' END AS _reason"
     )
-    keyed = keyed.withColumn("_reason", reason).drop("_conflict", *[f"_p{i}" for i in range(len(spec.references))])
-    nulls = distinct_rows.where(null_key).withColumn("_reason", F.lit("null_key"))
-    kept = keyed.where(F.col("_reason").isNull()).drop("_reason")
-    quarantined = keyed.where(F.col("_reason").isNotNull()).unionByName(nulls)
+    data = [f"`{c}`" for c in distinct_rows.columns]
+    keyed = keyed.selectExpr(*data, reason)
+    nulls = distinct_rows.where(null_key).selectExpr(*data, "'null_key' AS _reason")
+    kept = keyed.where("_reason IS NULL").drop("_reason")
+    quarantined = keyed.where("_reason IS NOT NULL").unionByName(nulls)
     return SilverTable(spec.table, kept, quarantined)
 
 
+def _geo_rows(bronze: DataFrame) -> DataFrame:
+    return bronze.selectExpr(
+        "geolocation_zip_code_prefix",
+        "try_cast(trim(geolocation_lat) AS DECIMAL(24,14)) AS lat",
+        "try_cast(trim(geolocation_lng) AS DECIMAL(24,14)) AS lng",
+        f"{X.normalize_geo_city('geolocation_city')} AS _city",
+        "upper(trim(geolocation_state)) AS state",
+    ).selectExpr("geolocation_zip_code_prefix", "lat", "lng", f"{X.correct_city('_city')} AS city", "state")
+
+
+def _mean5(c: str) -> str:
+    return f"CAST(round(sum({c}) / CAST(count({c}) AS DECIMAL(20,0)), 5) AS DECIMAL(18,10))"
+
+
 def clean_geolocation(bronze: DataFrame) -> DataFrame:
     """One row per zip text (NULL zip is one group): mean coordinates and one corrected city and state.
 
     Means include repeated points and ignore unreadable coordinates; they are
     exact decimal means rounded to 5 places. The chosen city is the smallest
-    corrected city (NULL first), ties broken by the smallest state.
+    corrected city (NULL first), ties broken by the smallest state. One
+    aggregation with map-side partial aggregates, so a zip holding a large
+    share of the points costs one pre-aggregated row per task.
     """
-    lat = F.trim("geolocation_lat").try_cast("decimal(24,14)")
-    lng = F.trim("geolocation_lng").try_cast("decimal(24,14)")
-    rows = bronze.select(
-        F.col("geolocation_zip_code_prefix"),
-        lat.alias("lat"),
-        lng.alias("lng"),
-        X.canonical_geo_city(F.col("geolocation_city")).alias("city"),
-        F.upper(F.trim("geolocation_state")).alias("state"),
+    agg = _geo_rows(bronze).groupBy("geolocation_zip_code_prefix").agg(
+        F.expr(_mean5("lat")).alias("geolocation_lat"),
+        F.expr(_mean5("lng")).alias("geolocation_lng"),
+        F.expr("min(struct(city, state))").alias("_pick"),
     )
-
-    def mean(c: str) -> Column:
-        return F.round(F.sum(c) / F.count(c).cast("decimal(20,0)"), 5).cast("decimal(18,10)")
-
-    agg = rows.groupBy("geolocation_zip_code_prefix").agg(
-        mean("lat").alias("geolocation_lat"),
-        mean("lng").alias("geolocation_lng"),
-        F.min(F.struct("city", "state")).alias("_pick"),
-    )
-    return agg.select(
-        "geolocation_zip_code_prefix",
-        "geolocation_lat",
-        "geolocation_lng",
-        F.col("_pick.city").alias("geolocation_city"),
-        F.col("_pick.state").alias("geolocation_state"),
+    return agg.selectExpr(
+        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
+        "_pick.city AS geolocation_city", "_pick.state AS geolocation_state",
     )
 
 
 def geolocation_variants(bronze: DataFrame) -> DataFrame:
     """Every distinct (zip, corrected city, state) with the zip's mean coordinates."""
-    rows = bronze.select(
-        F.col("geolocation_zip_code_prefix"),
-        X.canonical_geo_city(F.col("geolocation_city")).alias("geolocation_city"),
-        F.upper(F.trim("geolocation_state")).alias("geolocation_state"),
+    rows = _geo_rows(bronze).selectExpr(
+        "geolocation_zip_code_prefix", "city AS geolocation_city", "state AS geolocation_state"
     ).distinct()
-    means = clean_geolocation(bronze).select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
-    return rows.join(means, rows["geolocation_zip_code_prefix"].eqNullSafe(means["geolocation_zip_code_prefix"]), "left").select(
-        rows["geolocation_zip_code_prefix"], "geolocation_city", "geolocation_state", "geolocation_lat", "geolocation_lng"
+    means = clean_geolocation(bronze).selectExpr(
+        "geolocation_zip_code_prefix AS _zip", "geolocation_lat", "geolocation_lng"
+    )
+    return rows.join(means, rows["geolocation_zip_code_prefix"].eqNullSafe(means["_zip"]), "left").select(
+        "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state", "geolocation_lat", "geolocation_lng"
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,11 @@ class Warehouse:
 
     @cached_property
     def all_silver(self) -> Silver:
-        return build_silver(self.bronze)
+        """All Silver tables, persisted on first use: Gold reads each several times."""
+        silver = build_silver(self.bronze)
+        for df in silver.tables.values():
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return silver
 
     def gold(self, only: set[str] | None = None) -> Gold:
         silver = self.all_silver
