@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.plans import analytics as A
+from vitrine.plans import previews as P
+from vitrine.plans import quality as DQ
 from vitrine.plans import reports as R
-from vitrine.plans.silver import data_only
+from vitrine.plans.silver import data_only, geolocation_variants
 from vitrine.warehouse import Warehouse
 
 GOLD_FOR_REPORTS = {"fact_order_items", "fact_orders", "dim_product", "dim_date"}
@@ -169,3 +172,114 @@ def fact_reviews(spark, feed_dir):
 def fact_marketing_funnel(spark, feed_dir):
     """Lead fact after a first load."""
     return _gold_table(spark, feed_dir, "fact_marketing_funnel")
+
+
+def _silver_all(spark, feed_dir):
+    return Warehouse(spark, feed_dir).all_silver
+
+
+def seller_scorecard(spark, feed_dir):
+    """Per seller: delivered orders, items, revenue, freight, review score and late share."""
+    return A.seller_scorecard(_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "fact_reviews", "dim_seller"}))
+
+
+def state_delivery_performance(spark, feed_dir):
+    """Per customer state: delivered orders, mean delivery days and late share."""
+    return A.state_delivery_performance(_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
+
+
+def funnel_conversion_by_origin(spark, feed_dir):
+    """Lead conversion per marketing origin."""
+    return A.funnel_conversion_by_origin(_gold(spark, feed_dir, {"fact_marketing_funnel"}))
+
+
+def landing_page_conversion(spark, feed_dir):
+    """Lead conversion and days to win per landing page."""
+    return A.landing_page_conversion(_gold(spark, feed_dir, {"fact_marketing_funnel", "dim_date"}))
+
+
+def cohort_retention(spark, feed_dir):
+    """Monthly buyer cohorts and their repeat purchases."""
+    return A.cohort_retention(_silver_all(spark, feed_dir))
+
+
+def order_payment_mismatch(spark, feed_dir):
+    """Orders whose payments differ from items' price plus freight."""
+    return A.order_payment_mismatch(_silver_all(spark, feed_dir))
+
+
+def late_arrivals(spark, feed_dir):
+    """How late raw rows arrive after their business event, per feed."""
+    return A.late_arrivals(Warehouse(spark, feed_dir).raw)
+
+
+def freight_share_by_category(spark, feed_dir):
+    """Freight share of eligible revenue per English category."""
+    return A.freight_share_by_category(_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
+
+
+def category_seller_concentration(spark, feed_dir):
+    """Sellers, revenue and top-seller share per category."""
+    return A.category_seller_concentration(_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
+
+
+def customer_as_of_purchase(spark, feed_dir):
+    """Customer dimension version valid at each order's purchase time."""
+    w = Warehouse(spark, feed_dir)
+    return A.customer_as_of_purchase(w.all_silver, w.gold({"dim_customer"})["dim_customer"])
+
+
+def duplicate_keys_report(spark, feed_dir):
+    """Silver key values held by several cleaned rows."""
+    return DQ.duplicate_keys_report(Warehouse(spark, feed_dir).bronze)
+
+
+def orphan_references(spark, feed_dir):
+    """Foreign-key values with no parent row in Silver."""
+    w = Warehouse(spark, feed_dir)
+    return DQ.orphan_references(w.bronze, w.all_silver)
+
+
+def missing_required(spark, feed_dir):
+    """NULL keys and required values after cleaning, per table and column."""
+    return DQ.missing_required(Warehouse(spark, feed_dir).bronze)
+
+
+def domain_violations(spark, feed_dir):
+    """Silver values outside their allowed set or shape."""
+    return DQ.domain_violations(_silver_all(spark, feed_dir))
+
+
+def quarantine_by_reason(spark, feed_dir):
+    """Rows set aside by the Silver rebuild, per table and reason."""
+    return DQ.quarantine_by_reason(Warehouse(spark, feed_dir).silver())
+
+
+def canonical_city(spark, feed_dir):
+    """Each distinct raw customer or seller city with its canonical form."""
+    return P.canonical_city(Warehouse(spark, feed_dir).raw)
+
+
+def coerce_whole_numbers(spark, feed_dir):
+    """Each distinct raw measure or declared size with its whole-number reading."""
+    return P.coerce_whole_numbers(Warehouse(spark, feed_dir).raw)
+
+
+def coerce_flags(spark, feed_dir):
+    """Each distinct raw deal flag text with its boolean reading."""
+    return P.coerce_flags(Warehouse(spark, feed_dir).raw)
+
+
+def preview_geolocation_variants(spark, feed_dir):
+    """Every distinct corrected city and state per zip with the zip's mean coordinates."""
+    return geolocation_variants(Warehouse(spark, feed_dir).bronze["geo_points"])
+
+
+def preview_display(spark, feed_dir):
+    """Draft display view of orders: strict casts and day-first date strings."""
+    return P.preview_display(Warehouse(spark, feed_dir).bronze)
+
+
+def preview_city_rules(spark, feed_dir):
+    """Draft per-feed city rules applied to geolocation, seller and customer cities."""
+    return P.preview_city_rules(Warehouse(spark, feed_dir).bronze)
