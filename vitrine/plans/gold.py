@@ -264,7 +264,9 @@ def orders_source(orders: DataFrame, customers: DataFrame, dim_customer: DataFra
     return j.where(~bad).drop("_missing_date"), j.where(bad).drop("_missing_date")
 
 
-def _upsert_fact(existing: DataFrame | None, source: DataFrame, name: str, quarantined=None) -> LoadResult:
+def _upsert_fact(existing: DataFrame | None, source: DataFrame, name: str, quarantined=None, stamp=None) -> LoadResult:
+    if stamp:
+        source = source.select("*", *[F.lit(v).cast(t).alias(c) for c, (v, t) in stamp.items()])
     if existing is None:
         tagged = source.withColumn("_action", F.lit("insert"))
         return LoadResult(source, tagged=tagged, quarantined=quarantined)
@@ -272,9 +274,9 @@ def _upsert_fact(existing: DataFrame | None, source: DataFrame, name: str, quara
     return LoadResult(up.table, tagged=up.tagged, quarantined=quarantined)
 
 
-def load_fact_orders(existing, orders, customers, dim_customer, dim_date) -> LoadResult:
+def load_fact_orders(existing, orders, customers, dim_customer, dim_date, stamp=None) -> LoadResult:
     src, bad = orders_source(orders, customers, dim_customer, dim_date)
-    return _upsert_fact(existing, src, "fact_orders", bad)
+    return _upsert_fact(existing, src, "fact_orders", bad, stamp)
 
 
 def items_source(items: DataFrame, fact_orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:
@@ -287,12 +289,12 @@ def items_source(items: DataFrame, fact_orders: DataFrame, dim_product: DataFram
     return j.select(*FACT_ITEMS_COLUMNS)
 
 
-def load_fact_order_items(existing, items, fact_orders, dim_product, dim_seller) -> LoadResult:
-    return _upsert_fact(existing, items_source(items, fact_orders, dim_product, dim_seller), "fact_order_items")
+def load_fact_order_items(existing, items, fact_orders, dim_product, dim_seller, stamp=None) -> LoadResult:
+    return _upsert_fact(existing, items_source(items, fact_orders, dim_product, dim_seller), "fact_order_items", None, stamp)
 
 
-def load_fact_payments(existing, payments) -> LoadResult:
-    return _upsert_fact(existing, data_only(payments).select(*FACT_PAYMENTS_COLUMNS), "fact_payments")
+def load_fact_payments(existing, payments, stamp=None) -> LoadResult:
+    return _upsert_fact(existing, data_only(payments).select(*FACT_PAYMENTS_COLUMNS), "fact_payments", None, stamp)
 
 
 def reviews_source(reviews: DataFrame, dim_date: DataFrame):
@@ -305,9 +307,9 @@ def reviews_source(reviews: DataFrame, dim_date: DataFrame):
     )
 
 
-def load_fact_reviews(existing, reviews, dim_date) -> LoadResult:
+def load_fact_reviews(existing, reviews, dim_date, stamp=None) -> LoadResult:
     src, bad = reviews_source(reviews, dim_date)
-    return _upsert_fact(existing, src, "fact_reviews", bad)
+    return _upsert_fact(existing, src, "fact_reviews", bad, stamp)
 
 
 def funnel_source(leads: DataFrame, deals: DataFrame, dim_seller: DataFrame) -> DataFrame:
@@ -333,8 +335,8 @@ def funnel_source(leads: DataFrame, deals: DataFrame, dim_seller: DataFrame) ->
     )
 
 
-def load_fact_marketing_funnel(existing, leads, deals, dim_seller) -> LoadResult:
-    return _upsert_fact(existing, funnel_source(leads, deals, dim_seller), "fact_marketing_funnel")
+def load_fact_marketing_funnel(existing, leads, deals, dim_seller, stamp=None) -> LoadResult:
+    return _upsert_fact(existing, funnel_source(leads, deals, dim_seller), "fact_marketing_funnel", None, stamp)
 
 
 GOLD_ORDER = (
@@ -360,6 +362,7 @@ def load_gold(
     end: dt.date = CALENDAR_END,
     only: set[str] | None = None,
     on_table=None,
+    batch_id: str | None = None,
 ) -> Gold:
     """Load the star schema in dependency order.
 
@@ -369,6 +372,9 @@ def load_gold(
     """
     existing = existing or {}
     spark = next(iter(silver.values())).sparkSession
+    stamp = (
+        {"batch_id": (batch_id, "string"), "load_date_timestamp": (clock, "timestamp_ntz")} if batch_id else None
+    )
     needs = {
         "dim_date": set(), "dim_product": set(), "dim_seller": set(), "dim_customer": set(),
         "fact_orders": {"dim_customer", "dim_date"},
@@ -396,15 +402,16 @@ def load_gold(
             existing.get("dim_customer"), silver["customers"], silver["geolocation"], clock
         ),
         "fact_orders": lambda: load_fact_orders(
-            existing.get("fact_orders"), silver["orders"], silver["customers"], g["dim_customer"], g["dim_date"]
+            existing.get("fact_orders"), silver["orders"], silver["customers"], g["dim_customer"], g["dim_date"], stamp
         ),
         "fact_order_items": lambda: load_fact_order_items(
-            existing.get("fact_order_items"), silver["order_items"], g["fact_orders"], g["dim_product"], g["dim_seller"]
+            existing.get("fact_order_items"), silver["order_items"], g["fact_orders"], g["dim_product"], g["dim_seller"],
+            stamp,
         ),
-        "fact_payments": lambda: load_fact_payments(existing.get("fact_payments"), silver["payments"]),
-        "fact_reviews": lambda: load_fact_reviews(existing.get("fact_reviews"), silver["reviews"], g["dim_date"]),
+        "fact_payments": lambda: load_fact_payments(existing.get("fact_payments"), silver["payments"], stamp),
+        "fact_reviews": lambda: load_fact_reviews(existing.get("fact_reviews"), silver["reviews"], g["dim_date"], stamp),
         "fact_marketing_funnel": lambda: load_fact_marketing_funnel(
-            existing.get("fact_marketing_funnel"), silver["leads"], silver["closed_deals"], g["dim_seller"]
+            existing.get("fact_marketing_funnel"), silver["leads"], silver["closed_deals"], g["dim_seller"], stamp
         ),
     }
     for name in GOLD_ORDER:

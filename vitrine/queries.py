@@ -6,6 +6,8 @@ Every query reads the raw feeds from ``feed_dir`` and derives what it needs
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ from vitrine.plans import previews as P
 from vitrine.plans import quality as DQ
 from vitrine.plans import reports as R
 from vitrine.plans.silver import data_only, geolocation_variants
+from vitrine.plans import jobs as J
+from vitrine.plans.audit import read_log
+from vitrine.plans.audit import source_batches as audit_source_batches
+from vitrine.plans.audit import unhealthy_loads as audit_unhealthy
+from vitrine.plans.gold import GOLD_ORDER
+from vitrine.plans.silver import SILVER_SPECS
+from vitrine.sources.feeds import FEEDS
+from vitrine.sources.store import TableStore
 from vitrine.warehouse import Warehouse
 
 GOLD_FOR_REPORTS = {"fact_order_items", "fact_orders", "dim_product", "dim_date"}
@@ -283,3 +293,142 @@ def preview_display(spark, feed_dir):
 def preview_city_rules(spark, feed_dir):
     """Draft per-feed city rules applied to geolocation, seller and customer cities."""
     return P.preview_city_rules(Warehouse(spark, feed_dir).bronze)
+
+
+# Stored, incremental layer jobs. Each query builds a fresh warehouse under the
+# session's checkpoint directory, runs the jobs and reads back what they wrote.
+
+LOAD_BATCH = "load-1"
+
+
+def _store(spark, name):
+    return TableStore(spark, J.scratch_root(spark, name))
+
+
+def _full_load(spark, feed_dir, name):
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, name)
+    J.ingest(spark, w.raw, store)
+    J.silver_rebuild(spark, store, "silver-1", w.clock)
+    J.gold_load(spark, store, "gold-1", w.clock)
+    return w, store
+
+
+def bronze_ingest(spark, feed_dir):
+    """Per feed and arrival day: rows read and rows appended by the incremental ingest."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "bronze-ingest")
+    J.ingest(spark, w.raw, store)
+    log = read_log(store).where(F.col("layer_name") == "Bronze")
+    return log.select(
+        F.col("table_name").alias("feed"), "run_date", F.col("source_row_count").alias("rows_read"),
+        F.col("rows_inserted").alias("rows_appended"),
+    )
+
+
+def bronze_restart_after_stop(spark, feed_dir):
+    """Bronze row counts after an ingest stopped inside a run and resumed."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "bronze-restart")
+    state = {"stopped": False}
+
+    def stop_once(feed, days, path):
+        if feed == "order_lines" and not state["stopped"] and days[0] > J.run_dates_cache[0]:
+            state["stopped"] = True
+            raise J.IngestStopped(f"ingest stopped while committing {feed} {days}")
+
+    J.run_dates_cache = J.run_dates(w.raw)
+    try:
+        J.ingest(spark, w.raw, store, J.run_dates_cache, job_id="backfill", chunks=3, interrupt=stop_once)
+    except J.IngestStopped:
+        pass
+    J.ingest(spark, w.raw, store, J.run_dates_cache, job_id="backfill", chunks=3, resume=True)
+    parts = [
+        store.read_all("bronze", f).agg(F.count(F.lit(1)).alias("bronze_rows")).select(
+            F.lit(f).alias("feed"), F.col("bronze_rows").cast("long")
+        )
+        for f in FEEDS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def silver_rebuild(spark, feed_dir):
+    """Per Silver table: Bronze rows, rows loaded, rows set aside and status."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "silver-rebuild")
+    J.ingest(spark, w.raw, store)
+    J.silver_rebuild(spark, store, "silver-1", w.clock)
+    return read_log(store).where(F.col("layer_name") == "Silver").select(
+        "table_name", "source_row_count", "rows_inserted", "quarantined_rows", "status"
+    )
+
+
+def gold_load(spark, feed_dir):
+    """Per Gold load run (twice on the same Silver) and table: inserted, updated and final rows."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "gold-load")
+    J.ingest(spark, w.raw, store)
+    J.silver_rebuild(spark, store, "silver-1", w.clock)
+    J.gold_load(spark, store, "gold-1", w.clock)
+    J.gold_load(spark, store, "gold-2", w.clock)
+    log = read_log(store).where(F.col("layer_name") == "Gold")
+    return log.select(
+        F.when(F.col("batch_id") == "gold-1", 1).otherwise(2).alias("run"), "table_name", "rows_inserted",
+        "rows_updated", "target_row_count",
+    )
+
+
+def etl_load_log(spark, feed_dir):
+    """The load log after a full ingest, Silver rebuild and Gold load."""
+    _, store = _full_load(spark, feed_dir, "etl-log")
+    return read_log(store).select(
+        "log_id", "batch_id", "layer_name", "table_name", "status", "source_row_count", "rows_inserted",
+        "rows_updated", "target_row_count", "rows_deleted", "operation_type", "batch_end_time",
+        "batch_duration_sec", "load_duration_sec",
+    )
+
+
+def source_batches(spark, feed_dir):
+    """Upstream batch read by each Silver and Gold table load."""
+    _, store = _full_load(spark, feed_dir, "source-batches")
+    return audit_source_batches(read_log(store))
+
+
+def unhealthy_loads(spark, feed_dir):
+    """Load-log entries whose status is not SUCCESS."""
+    _, store = _full_load(spark, feed_dir, "unhealthy")
+    return audit_unhealthy(read_log(store))
+
+
+def warehouse_daily_run(spark, feed_dir):
+    """One daily run for the last arrival day: per table loaded, inserted rows and status."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "daily-run")
+    last = J.run_dates(w.raw)[-1]
+    run = J.daily_run(spark, w.raw, store, last, "daily-1", w.clock)
+    rows = [
+        (e["layer_name"], e["table_name"], e.get("rows_inserted"), e["status"])
+        for e in run.entries
+        if e["layer_name"] != "Bronze" or e.get("run_date") == last
+    ]
+    return spark.createDataFrame(rows, "layer_name string, table_name string, rows_inserted bigint, status string")
+
+
+def warehouse_restart_after_failure(spark, feed_dir):
+    """Final Silver and Gold row counts after a failed Gold write and a rerun."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "restart")
+    J.ingest(spark, w.raw, store)
+    J.silver_rebuild(spark, store, "silver-1", w.clock)
+    try:
+        J.gold_load(spark, store, "gold-1", w.clock, fail_table="fact_order_items")
+    except RuntimeError:
+        pass
+    J.gold_load(spark, store, "gold-2", w.clock)
+    parts = []
+    for layer, tables in (("Silver", [s.table for s in SILVER_SPECS]), ("Gold", list(GOLD_ORDER))):
+        for t in tables:
+            df = store.read_latest(layer.lower(), t)
+            parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("final_rows")).select(
+                F.lit(layer).alias("layer_name"), F.lit(t).alias("table_name"), "final_rows"))
+    return reduce(DataFrame.unionByName, parts)
