@@ -6,6 +6,7 @@ Every query reads the raw feeds from ``feed_dir`` and derives what it needs
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,17 @@ from vitrine.plans import quality as DQ
 from vitrine.plans import reports as R
 from vitrine.plans.silver import data_only, geolocation_variants
 from vitrine.plans import jobs as J
+from vitrine.plans import models as M
+from vitrine.plans import sketches as SK
 from vitrine.plans.audit import read_log
 from vitrine.plans.audit import source_batches as audit_source_batches
 from vitrine.plans.audit import unhealthy_loads as audit_unhealthy
-from vitrine.plans.gold import GOLD_ORDER
+from vitrine.plans import history as H
+from vitrine.plans.gold import GOLD_ORDER, load_gold
 from vitrine.plans.silver import SILVER_SPECS
 from vitrine.sources.feeds import FEEDS
 from vitrine.sources.store import TableStore
+from vitrine.streaming import jobs as SJ
 from vitrine.warehouse import Warehouse
 
 GOLD_FOR_REPORTS = {"fact_order_items", "fact_orders", "dim_product", "dim_date"}
@@ -432,3 +437,115 @@ def warehouse_restart_after_failure(spark, feed_dir):
             parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("final_rows")).select(
                 F.lit(layer).alias("layer_name"), F.lit(t).alias("table_name"), "final_rows"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def merge_action_counts(spark, feed_dir):
+    """Inserted, updated and kept orders when the order fact absorbs a newer snapshot."""
+    first = Warehouse(spark, feed_dir, received_before=dt.datetime(2018, 1, 1))
+    full = Warehouse(spark, feed_dir)
+    g1 = first.gold({"fact_orders"})
+    g2 = load_gold(full.all_silver.tables, full.clock, existing=g1.tables, only={"fact_orders"})
+    tagged = g2.results["fact_orders"].tagged
+    return tagged.agg(
+        F.count(F.when(F.col("_action") == "insert", 1)).cast("long").alias("rows_inserted"),
+        F.count(F.when(F.col("_action") == "update", 1)).cast("long").alias("rows_updated"),
+        F.count(F.when(F.col("_action") == "keep", 1)).cast("long").alias("rows_kept"),
+        F.count(F.lit(1)).cast("long").alias("target_row_count"),
+    )
+
+
+def trace_lineage(spark, feed_dir):
+    """Delivery file and arrival time of the raw row behind each order-line fact row."""
+    w = Warehouse(spark, feed_dir)
+    fact = w.gold({"fact_order_items"})["fact_order_items"].select("order_id", "order_item_number")
+    items = w.all_silver["order_items"].select(
+        F.col("order_id").alias("_o"), F.col("order_item_number").alias("_n"),
+        F.col("_source_file").alias("source_file"), F.col("_received_at").alias("received_at"),
+    )
+    j = fact.join(items, (fact["order_id"] == items["_o"]) & (fact["order_item_number"] == items["_n"]), "left")
+    return j.select("order_id", "order_item_number", "source_file", "received_at")
+
+
+def partitioned_fact_items(spark, feed_dir):
+    """Per large fact and purchase-year range: rows and date-key bounds, read back from range-partitioned storage."""
+    w = Warehouse(spark, feed_dir)
+    g = w.gold({"fact_orders", "fact_order_items"})
+    store = _store(spark, "partitioned")
+    parts = []
+    for name in J.PARTITIONED_FACTS:
+        table = g[name].withColumn("purchase_range", J.range_start(F.col("purchase_date_key")))
+        store.write(table.repartition("purchase_range"), "gold", name, partition_by=["purchase_range"],
+                    sort_within=["purchase_date_key"])
+        back = store.read_latest("gold", name)
+        parts.append(back.groupBy("purchase_range").agg(
+            F.count(F.lit(1)).cast("long").alias("row_count"),
+            F.min("purchase_date_key").alias("min_date_key"), F.max("purchase_date_key").alias("max_date_key"),
+        ).select(F.lit(name).alias("fact"),
+                 F.when(F.col("purchase_range") != 0, F.col("purchase_range")).cast("int").alias("range_start"),
+                 "row_count", "min_date_key", "max_date_key"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def customer_history_replay(spark, feed_dir):
+    """Customer dimension history after one load per arrival month."""
+    return H.customer_history_replay(spark, feed_dir)
+
+
+def surrogate_key_stability(spark, feed_dir):
+    """Product and seller surrogate keys across monthly reloads."""
+    return H.surrogate_key_stability(spark, feed_dir)
+
+
+def stream_first_arrival(spark, feed_dir):
+    """First arrival and copies per key of the order-side feeds, from arrival-ordered streams."""
+    return SJ.first_arrivals(spark, Warehouse(spark, feed_dir).raw, J.scratch_root(spark, "stream-first"))
+
+
+def stream_order_status_latest(spark, feed_dir):
+    """Newest known status per order from the order stream."""
+    return SJ.order_status_latest(spark, Warehouse(spark, feed_dir).raw["shop_orders"],
+                                  J.scratch_root(spark, "stream-status"))
+
+
+def stream_daily_orders_watermarked(spark, feed_dir):
+    """New orders per purchase day with a 30-day event-time watermark."""
+    return SJ.daily_orders_watermarked(spark, Warehouse(spark, feed_dir).raw["shop_orders"],
+                                       J.scratch_root(spark, "stream-daily"))
+
+
+def stream_low_review_alerts(spark, feed_dir):
+    """One alert per new review scoring 1 or 2."""
+    return SJ.low_review_alerts(spark, Warehouse(spark, feed_dir).raw["order_reviews"],
+                                J.scratch_root(spark, "stream-alerts"))
+
+
+def approx_distinct_buyers_by_month(spark, feed_dir):
+    """Estimated distinct buyers per month from mergeable sketches."""
+    return SK.approx_distinct_buyers_by_month(_silver_all(spark, feed_dir))
+
+
+def approx_delivery_days_quantiles(spark, feed_dir):
+    """Approximate median and 90th percentile of delivery days per state."""
+    return SK.approx_delivery_days_quantiles(_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
+
+
+def approx_top_sellers(spark, feed_dir):
+    """Sellers holding at least 1% of delivered order items."""
+    return SK.approx_top_sellers(_silver_all(spark, feed_dir))
+
+
+def lead_conversion_model(spark, feed_dir):
+    """Conversion probability of later leads from a model trained on earlier ones."""
+    return M.lead_conversion_model(_gold(spark, feed_dir, {"fact_marketing_funnel", "dim_date"}))
+
+
+def low_review_risk_model(spark, feed_dir):
+    """Probability of a 1 or 2 review score for later delivered orders."""
+    return M.low_review_risk_model(_gold(spark, feed_dir, {
+        "fact_orders", "fact_order_items", "fact_reviews", "dim_product", "dim_customer", "dim_date"}))
+
+
+def rfm_kmeans_segments(spark, feed_dir):
+    """Five k-means clusters on standardized recency, frequency and monetary value."""
+    g = _gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_customer", "dim_date"})
+    return M.rfm_kmeans(R.rfm_segments(g))

@@ -32,14 +32,23 @@ def load_clock(raw: dict[str, DataFrame]) -> dt.datetime:
 class Warehouse:
     """Lazily derived layers over ``feed_dir``/<feed>.parquet."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str, clock: dt.datetime | None = None):
+    def __init__(
+        self, spark: SparkSession, feed_dir: str, clock: dt.datetime | None = None,
+        received_before: dt.datetime | None = None,
+    ):
         self.spark = spark
         self.feed_dir = feed_dir
         self._clock = clock
+        self.received_before = received_before
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
-        return read_raw_feeds(self.spark, self.feed_dir)
+        """Raw feeds, limited to rows received before ``received_before`` when it is set."""
+        raw = read_raw_feeds(self.spark, self.feed_dir)
+        if self.received_before is not None:
+            cut = F.lit(self.received_before).cast("timestamp_ntz")
+            raw = {k: v.where(F.col("received_at") < cut) for k, v in raw.items()}
+        return raw
 
     @cached_property
     def clock(self) -> dt.datetime:
