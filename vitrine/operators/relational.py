@@ -89,5 +89,5 @@ def first_arrivals(
     nulls = df.where(null_key)
     keyed = df.where(~null_key).select("*", *key_cols)
     firsts = keyed.groupBy(*key_names).agg(F.min(run_col).alias(run_col))
-    kept = keyed.join(firsts, key_names + [run_col], "left_semi").drop(*key_names)
+    kept = keyed.join(firsts, key_names + [run_col], "left_semi").select(*df.columns)
     return kept.unionByName(nulls)

@@ -290,7 +290,8 @@ def gold_load(
             rows = tagged.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()
             acts = {r["_action"]: r["n"] for r in rows}
             ins, upd = int(acts.get("insert", 0)), int(acts.get("update", 0))
-            table = tagged.drop("_action")
+            if name.startswith("fact_"):
+                table = tagged.drop("_action")
         else:
             ins, upd = res.counts()
         part, sort = None, None
