@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.sql import in_list
 from vitrine.plans.silver import LINEAGE, SILVER_SPECS, SPECS_BY_TABLE, Silver, cleaned_rows, collapse_repeats
 
 REQUIRED_CHECKS = {
@@ -91,15 +92,15 @@ def missing_required(bronze: dict[str, DataFrame]) -> DataFrame:
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved")
 PAYMENT_TYPES = ("credit card", "boleto", "voucher", "debit card", "not defined")
 
-# (table, column, condition a non-NULL value must meet)
+# (table, column, SQL condition a non-NULL value ``v`` must meet)
 DOMAIN_RULES = (
-    ("orders", "order_status", F.lower(F.col("v")).isin(*ORDER_STATUSES)),
-    ("payments", "payment_type", F.lower(F.col("v")).isin(*PAYMENT_TYPES)),
-    ("reviews", "review_score", F.col("v").cast("int").between(1, 5)),
-    ("customers", "customer_state", F.col("v").rlike("^[A-Z]{2}$")),
-    ("sellers", "seller_state", F.col("v").rlike("^[A-Z]{2}$")),
-    ("customers", "customer_zip_code_prefix", F.col("v").rlike("^[0-9]{5}$")),
-    ("sellers", "seller_zip_code_prefix", F.col("v").rlike("^[0-9]{5}$")),
+    ("orders", "order_status", f"lower(v) IN {in_list(ORDER_STATUSES)}"),
+    ("payments", "payment_type", f"lower(v) IN {in_list(PAYMENT_TYPES)}"),
+    ("reviews", "review_score", "CAST(v AS INT) BETWEEN 1 AND 5"),
+    ("customers", "customer_state", "v RLIKE '^[A-Z]{2}$'"),
+    ("sellers", "seller_state", "v RLIKE '^[A-Z]{2}$'"),
+    ("customers", "customer_zip_code_prefix", "v RLIKE '^[0-9]{5}$'"),
+    ("sellers", "seller_zip_code_prefix", "v RLIKE '^[0-9]{5}$'"),
 )
 
 
@@ -108,7 +109,7 @@ def domain_violations(silver: Silver) -> DataFrame:
     parts = []
     for table, column, ok in DOMAIN_RULES:
         v = silver[table].select(F.col(column).cast("string").alias("v")).where(F.col("v").isNotNull())
-        bad = v.where(~ok).groupBy("v").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        bad = v.where(f"NOT ({ok})").groupBy("v").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
         parts.append(
             bad.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                        F.col("v").alias("bad_value"), "row_count")
