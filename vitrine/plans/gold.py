@@ -345,6 +345,37 @@ GOLD_ORDER = (
 )
 
 
+# Gold tables each Gold table reads, and the Silver tables it reads directly.
+GOLD_NEEDS = {
+    "dim_date": set(), "dim_product": set(), "dim_seller": set(), "dim_customer": set(),
+    "fact_orders": {"dim_customer", "dim_date"},
+    "fact_order_items": {"fact_orders", "dim_product", "dim_seller"},
+    "fact_payments": set(), "fact_reviews": {"dim_date"},
+    "fact_marketing_funnel": {"dim_seller"},
+}
+GOLD_SILVER_INPUTS = {
+    "dim_date": set(), "dim_product": {"products", "category_translation"},
+    "dim_seller": {"sellers", "geolocation"}, "dim_customer": {"customers", "geolocation"},
+    "fact_orders": {"orders", "customers"}, "fact_order_items": {"order_items"},
+    "fact_payments": {"payments"}, "fact_reviews": {"reviews"},
+    "fact_marketing_funnel": {"leads", "closed_deals"},
+}
+
+
+def gold_closure(only: set[str] | None) -> set[str]:
+    """``only`` (default: every table) plus the Gold tables they depend on."""
+    wanted = set(only) if only else set(GOLD_ORDER)
+    grow = True
+    while grow:
+        grow = False
+        for t in list(wanted):
+            for d in GOLD_NEEDS[t]:
+                if d not in wanted:
+                    wanted.add(d)
+                    grow = True
+    return wanted
+
+
 @dataclass
 class Gold:
     tables: dict[str, DataFrame] = field(default_factory=dict)
@@ -375,22 +406,7 @@ def load_gold(
     stamp = (
         {"batch_id": (batch_id, "string"), "load_date_timestamp": (clock, "timestamp_ntz")} if batch_id else None
     )
-    needs = {
-        "dim_date": set(), "dim_product": set(), "dim_seller": set(), "dim_customer": set(),
-        "fact_orders": {"dim_customer", "dim_date"},
-        "fact_order_items": {"fact_orders", "dim_product", "dim_seller"},
-        "fact_payments": set(), "fact_reviews": {"dim_date"},
-        "fact_marketing_funnel": {"dim_seller"},
-    }
-    wanted = set(only) if only else set(GOLD_ORDER)
-    grow = True
-    while grow:
-        grow = False
-        for t in list(wanted):
-            for d in needs[t]:
-                if d not in wanted:
-                    wanted.add(d)
-                    grow = True
+    wanted = gold_closure(only)
     g = Gold()
     builders = {
         "dim_date": lambda: load_dim_date(existing.get("dim_date"), spark, start, end),

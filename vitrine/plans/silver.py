@@ -317,8 +317,12 @@ class Silver:
         return self.tables[name]
 
 
-def build_silver(bronze: dict[str, DataFrame], only: set[str] | None = None) -> Silver:
-    """All Silver tables (or those in ``only`` and their parents) from Bronze DataFrames."""
+def build_silver(bronze: dict[str, DataFrame], only: set[str] | None = None, on_table=None) -> Silver:
+    """All Silver tables (or those in ``only`` and their parents) from Bronze DataFrames.
+
+    ``on_table(name, df)`` may materialize a table and return the DataFrame
+    that children should read (a checkpoint or a stored table).
+    """
     needed = set(only) if only else {s.table for s in SILVER_SPECS}
     changed = True
     while changed:
@@ -336,10 +340,11 @@ def build_silver(bronze: dict[str, DataFrame], only: set[str] | None = None) ->
             continue
         b = bronze[spec.feed]
         if spec.table == "geolocation":
-            tables["geolocation"] = clean_geolocation(b)
+            geo = clean_geolocation(b)
+            tables["geolocation"] = on_table("geolocation", geo) if on_table else geo
             continue
         st = validate(collapse_repeats(cleaned_rows(b, spec)), spec, tables)
-        tables[spec.table] = st.kept
+        tables[spec.table] = on_table(spec.table, st.kept) if on_table else st.kept
         quarantine[spec.table] = st.quarantined
     return Silver(tables, quarantine)
 

@@ -189,8 +189,8 @@ def fact_marketing_funnel(spark, feed_dir):
     return _gold_table(spark, feed_dir, "fact_marketing_funnel")
 
 
-def _silver_all(spark, feed_dir):
-    return Warehouse(spark, feed_dir).all_silver
+def _silver_all(spark, feed_dir, tables: set[str]):
+    return Warehouse(spark, feed_dir).materialized_silver(tables)
 
 
 def seller_scorecard(spark, feed_dir):
@@ -215,12 +215,12 @@ def landing_page_conversion(spark, feed_dir):
 
 def cohort_retention(spark, feed_dir):
     """Monthly buyer cohorts and their repeat purchases."""
-    return A.cohort_retention(_silver_all(spark, feed_dir))
+    return A.cohort_retention(_silver_all(spark, feed_dir, {"orders", "customers"}))
 
 
 def order_payment_mismatch(spark, feed_dir):
     """Orders whose payments differ from items' price plus freight."""
-    return A.order_payment_mismatch(_silver_all(spark, feed_dir))
+    return A.order_payment_mismatch(_silver_all(spark, feed_dir, {"order_items", "payments"}))
 
 
 def late_arrivals(spark, feed_dir):
@@ -241,7 +241,7 @@ def category_seller_concentration(spark, feed_dir):
 def customer_as_of_purchase(spark, feed_dir):
     """Customer dimension version valid at each order's purchase time."""
     w = Warehouse(spark, feed_dir)
-    return A.customer_as_of_purchase(w.all_silver, w.gold({"dim_customer"})["dim_customer"])
+    return A.customer_as_of_purchase(w.materialized_silver({"orders", "customers"}), w.gold({"dim_customer"})["dim_customer"])
 
 
 def duplicate_keys_report(spark, feed_dir):
@@ -252,7 +252,7 @@ def duplicate_keys_report(spark, feed_dir):
 def orphan_references(spark, feed_dir):
     """Foreign-key values with no parent row in Silver."""
     w = Warehouse(spark, feed_dir)
-    return DQ.orphan_references(w.bronze, w.all_silver)
+    return DQ.orphan_references(w.bronze, w.materialized_silver({"customers", "orders", "products", "sellers"}))
 
 
 def missing_required(spark, feed_dir):
@@ -262,7 +262,8 @@ def missing_required(spark, feed_dir):
 
 def domain_violations(spark, feed_dir):
     """Silver values outside their allowed set or shape."""
-    return DQ.domain_violations(_silver_all(spark, feed_dir))
+    return DQ.domain_violations(
+        _silver_all(spark, feed_dir, {"orders", "payments", "reviews", "customers", "sellers"}))
 
 
 def quarantine_by_reason(spark, feed_dir):
@@ -444,7 +445,8 @@ def merge_action_counts(spark, feed_dir):
     first = Warehouse(spark, feed_dir, received_before=dt.datetime(2018, 1, 1))
     full = Warehouse(spark, feed_dir)
     g1 = first.gold({"fact_orders"})
-    g2 = load_gold(full.all_silver.tables, full.clock, existing=g1.tables, only={"fact_orders"})
+    silver = full.materialized_silver({"orders", "customers", "geolocation"})
+    g2 = load_gold(silver.tables, full.clock, existing=g1.tables, only={"fact_orders"})
     tagged = g2.results["fact_orders"].tagged
     return tagged.agg(
         F.count(F.when(F.col("_action") == "insert", 1)).cast("long").alias("rows_inserted"),
@@ -458,7 +460,7 @@ def trace_lineage(spark, feed_dir):
     """Delivery file and arrival time of the raw row behind each order-line fact row."""
     w = Warehouse(spark, feed_dir)
     fact = w.gold({"fact_order_items"})["fact_order_items"].select("order_id", "order_item_number")
-    items = w.all_silver["order_items"].select(
+    items = w.materialized_silver({"order_items"})["order_items"].select(
         F.col("order_id").alias("_o"), F.col("order_item_number").alias("_n"),
         F.col("_source_file").alias("source_file"), F.col("_received_at").alias("received_at"),
     )
@@ -521,7 +523,7 @@ def stream_low_review_alerts(spark, feed_dir):
 
 def approx_distinct_buyers_by_month(spark, feed_dir):
     """Estimated distinct buyers per month from mergeable sketches."""
-    return SK.approx_distinct_buyers_by_month(_silver_all(spark, feed_dir))
+    return SK.approx_distinct_buyers_by_month(_silver_all(spark, feed_dir, {"orders", "customers"}))
 
 
 def approx_delivery_days_quantiles(spark, feed_dir):
@@ -531,7 +533,7 @@ def approx_delivery_days_quantiles(spark, feed_dir):
 
 def approx_top_sellers(spark, feed_dir):
     """Sellers holding at least 1% of delivered order items."""
-    return SK.approx_top_sellers(_silver_all(spark, feed_dir))
+    return SK.approx_top_sellers(_silver_all(spark, feed_dir, {"orders", "order_items"}))
 
 
 def lead_conversion_model(spark, feed_dir):
@@ -549,3 +551,13 @@ def rfm_kmeans_segments(spark, feed_dir):
     """Five k-means clusters on standardized recency, frequency and monetary value."""
     g = _gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_customer", "dim_date"})
     return M.rfm_kmeans(R.rfm_segments(g))
+
+
+def gold_first_load_counts(spark, feed_dir):
+    """Rows per Gold table after a first load from the feeds (unknown members included)."""
+    g = Warehouse(spark, feed_dir).gold()
+    parts = [
+        g[t].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+        for t in GOLD_ORDER
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -11,12 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans.bronze import bronze_history
-from vitrine.plans.gold import Gold, load_gold
+from vitrine.plans.gold import GOLD_SILVER_INPUTS, Gold, gold_closure, load_gold
 from vitrine.plans.silver import Silver, build_silver
 from vitrine.sources.feeds import FEEDS, read_raw_feeds
 
@@ -61,16 +60,33 @@ class Warehouse:
     def silver(self, only: set[str] | None = None) -> Silver:
         return build_silver(self.bronze, only)
 
+    def materialized_silver(self, only: set[str] | None = None) -> Silver:
+        """Silver tables (``only`` and their parents), each checkpointed once to reliable storage.
+
+        Gold reads a Silver table several times (key ranking, joins), so each
+        is computed once and read back from the checkpoint directory, which
+        also cuts the lineage a lost executor would otherwise replay.
+        """
+        def keep(name: str, df: DataFrame) -> DataFrame:
+            if name not in self._silver_done:
+                self._silver_done[name] = df.checkpoint(eager=True)
+            return self._silver_done[name]
+
+        return build_silver(self.bronze, only, on_table=keep)
+
     @cached_property
+    def _silver_done(self) -> dict[str, DataFrame]:
+        return {}
+
+    @property
     def all_silver(self) -> Silver:
-        """All Silver tables, persisted on first use: Gold reads each several times."""
-        silver = build_silver(self.bronze)
-        for df in silver.tables.values():
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return silver
+        return self.materialized_silver()
 
     def gold(self, only: set[str] | None = None) -> Gold:
-        silver = self.all_silver
+        needed = set()
+        for t in gold_closure(only):
+            needed |= GOLD_SILVER_INPUTS[t]
+        silver = self.materialized_silver(needed)
         return load_gold(silver.tables, self.clock, only=only)
 
 
