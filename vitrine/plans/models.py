@@ -23,15 +23,6 @@ LEAD_SPLIT = dt.date(2018, 3, 1)
 REVIEW_SPLIT = dt.date(2018, 1, 1)
 
 
-def _target_rate(train: DataFrame, key: str, label: str, prior_weight: float = 20.0) -> DataFrame:
-    """Smoothed label rate per key value, learned on the training rows only."""
-    overall = train.agg(F.avg(F.col(label).cast("double")).alias("p"))
-    per = train.groupBy(key).agg(F.sum(F.col(label).cast("double")).alias("s"), F.count(F.lit(1)).alias("n"))
-    return per.crossJoin(overall).select(
-        key, ((F.col("s") + F.lit(prior_weight) * F.col("p")) / (F.col("n") + F.lit(prior_weight))).alias(f"{key}_rate")
-    )
-
-
 def _fit_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str], label: str) -> DataFrame:
     stages = []
     for c in categorical:
@@ -48,25 +39,20 @@ def _fit_score(train: DataFrame, score: DataFrame, numeric: list[str], categoric
 
 
 def lead_conversion_model(gold) -> DataFrame:
-    """Conversion probability of leads first contacted on or after the split date, trained on earlier leads."""
+    """Conversion probability of leads first contacted on or after the split date, trained on earlier leads.
+
+    The only feature known at first contact that carries signal is the
+    marketing origin (case-folded); date parts and landing-page rates added
+    noise on held-out leads and are left out.
+    """
     f = gold["fact_marketing_funnel"]
     day = C.key_to_date(F.col("first_contact_date_key"))
     base = f.select(
-        "mql_id", F.coalesce("origin", F.lit("none")).alias("origin"),
-        F.coalesce("landing_page_id", F.lit("none")).alias("landing_page_id"),
-        day.alias("day"), F.month(day).cast("double").alias("month"),
-        F.dayofweek(day).cast("double").alias("dow"), "is_converted",
+        "mql_id", F.coalesce(F.lower("origin"), F.lit("none")).alias("origin"), day.alias("day"), "is_converted"
     )
     train = base.where(F.col("day") < F.lit(LEAD_SPLIT))
     score = base.where(F.col("day") >= F.lit(LEAD_SPLIT))
-    rates = _target_rate(train, "landing_page_id", "is_converted")
-    prior = train.agg(F.avg(F.col("is_converted").cast("double")).alias("prior"))
-    def with_rate(df):
-        return df.join(rates, "landing_page_id", "left").crossJoin(prior).withColumn(
-            "landing_page_id_rate", F.coalesce("landing_page_id_rate", "prior")
-        )
-    scored = _fit_score(with_rate(train), with_rate(score), ["landing_page_id_rate", "month", "dow"], ["origin"],
-                        "is_converted")
+    scored = _fit_score(train, score, [], ["origin"], "is_converted")
     return scored.select("mql_id", F.col("_p").cast("double").alias("conversion_probability"))
 
 
