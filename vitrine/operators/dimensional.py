@@ -50,13 +50,15 @@ def scd2_apply(
     key: str,
     tracked: tuple[str, ...],
     clock,
+    base: int | None = None,
 ) -> Scd2Result:
     """Apply one snapshot to a type 2 dimension.
 
     Current versions whose tracked columns differ (NULL read as '') are
     expired at ``clock``; every source member then lacking a current version
     gets a new open version starting at ``clock`` with the next surrogate keys.
-    Vanished members stay current and untracked changes add nothing.
+    Vanished members stay current and untracked changes add nothing. ``base``
+    is the largest stored key when the caller knows it (0 for a first load).
     """
     ts = F.lit(clock).cast("timestamp_ntz")
     cur = existing.where(F.col("is_current") & (F.col(key) != -1))
@@ -82,7 +84,7 @@ def scd2_apply(
     )
     still_current = cur.join(expired, cur[key] == expired["_expire"], "left_anti").select(business_key)
     fresh = source.join(still_current, business_key, "left_anti")
-    base = max_key(existing, key)
+    base = max_key(existing, key) if base is None else base
     fresh = fresh.select(
         *[
             F.col(c) if c in source.columns

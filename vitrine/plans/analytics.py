@@ -227,3 +227,25 @@ def customer_as_of_purchase(silver, dim_customer: DataFrame) -> DataFrame:
     )
     j = o.join(v, cond, "left")
     return j.select("order_id", F.coalesce("_key", F.lit(-1)).cast("long").alias("customer_key_as_of"))
+
+
+def _time_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({x}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN TRY_CAST(trim({x}) AS TIMESTAMP) END")
+
+
+# Reference SQL (DuckDB dialect, raw feed tables as views) for late_arrivals.
+LATE_ARRIVALS_SQL = f"""
+WITH e AS (
+    SELECT 'shop_orders' AS feed, received_at, {_time_sql('order_purchase_timestamp')} AS t FROM shop_orders
+    UNION ALL SELECT 'order_lines', received_at, {_time_sql('shipping_limit_date')} FROM order_lines
+    UNION ALL SELECT 'order_reviews', received_at, {_time_sql('review_creation_date')} FROM order_reviews
+    UNION ALL SELECT 'mql_leads', received_at, {_time_sql('first_contact_date')} FROM mql_leads
+    UNION ALL SELECT 'won_deals', received_at, {_time_sql('won_date')} FROM won_deals
+), d AS (
+    SELECT feed, date_diff('day', CAST(t AS DATE), CAST(received_at AS DATE)) AS days_late FROM e WHERE t IS NOT NULL
+)
+SELECT feed, count(*) AS rows, count(*) FILTER (WHERE days_late > 7) AS late_rows,
+       CAST(max(days_late) AS INTEGER) AS max_days_late, count(*) FILTER (WHERE days_late < 0) AS negative_rows
+FROM d GROUP BY feed
+"""

@@ -103,7 +103,8 @@ FACT_KEYS = {
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    """An empty table of ``schema``, planned on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -175,7 +176,7 @@ def load_dim_product(existing: DataFrame | None, products: DataFrame, translatio
     )
     up = upsert(target, product_source(products, translation), ["product_id"], preserve=("product_key",))
     merged = up.tagged
-    base = max_key(target, "product_key")
+    base = max_key(target, "product_key") if existing is not None else 0
     new = merged.where(F.col("_action") == "insert").drop("_action")
     old = merged.where(F.col("_action") != "insert").drop("_action")
     keyed = assign_surrogate_keys(new, "product_id", "product_key", base).select(*target.columns)
@@ -214,7 +215,10 @@ def _load_scd2(existing, source, schema, entity, business_key, clock) -> LoadRes
             "effective_start_date": clock, "is_current": True,
         },
     )
-    res = scd2_apply(target, source, business_key, f"{entity}_key", (f"{entity}_city", f"{entity}_state"), clock)
+    res = scd2_apply(
+        target, source, business_key, f"{entity}_key", (f"{entity}_city", f"{entity}_state"), clock,
+        base=None if existing is not None else 0,
+    )
     return LoadResult(res.table, inserted=res.inserted, updated=res.expired)
 
 

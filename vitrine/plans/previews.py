@@ -179,3 +179,33 @@ def preview_city_rules(bronze: dict[str, DataFrame]) -> DataFrame:
         )
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("differs", ~F.col("draft_city").eqNullSafe(F.col("load_city")))
+
+
+# Reference SQL (DuckDB dialect, raw feed tables as views) for the two rule lookups.
+COERCE_FLAGS_SQL = """
+WITH v AS (SELECT has_company AS raw_value FROM won_deals UNION SELECT has_gtin FROM won_deals)
+SELECT raw_value,
+       CASE WHEN lower(trim(raw_value)) = 'true' THEN true
+            WHEN lower(trim(raw_value)) = 'false' THEN false
+            WHEN regexp_full_match(trim(raw_value), '[+-]?0+') THEN false
+            WHEN regexp_full_match(trim(raw_value), '[+-]?[0-9]+') THEN true END AS flag
+FROM v
+"""
+
+COERCE_WHOLE_NUMBERS_SQL = """
+WITH v AS (
+    SELECT product_name_length AS raw_value FROM catalog_products
+    UNION SELECT product_description_length FROM catalog_products
+    UNION SELECT product_photos_qty FROM catalog_products
+    UNION SELECT product_weight_g FROM catalog_products
+    UNION SELECT product_length_cm FROM catalog_products
+    UNION SELECT product_height_cm FROM catalog_products
+    UNION SELECT product_width_cm FROM catalog_products
+    UNION SELECT declared_product_catalog_size FROM won_deals
+    UNION SELECT declared_monthly_revenue FROM won_deals
+)
+SELECT raw_value,
+       CASE WHEN regexp_full_match(trim(raw_value), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+            THEN TRY_CAST(trunc(TRY_CAST(trim(raw_value) AS DECIMAL(38,2))) AS INTEGER) END AS whole_value
+FROM v
+"""
