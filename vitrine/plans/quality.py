@@ -62,7 +62,7 @@ def orphan_references(bronze: dict[str, DataFrame], silver: Silver) -> DataFrame
             continue
         child = _collapsed(bronze, spec.table)
         for ref in spec.references:
-            parent = silver[ref.parent].select(F.col(ref.parent_column).alias("_p")).distinct()
+            parent = silver[ref.parent].select(F.col(ref.parent_column).alias("_p"))
             vals = child.where(F.col(ref.column).isNotNull()).select(F.col(ref.column).alias("missing_value"))
             orphans = vals.join(parent, vals["missing_value"] == parent["_p"], "left_anti")
             parts.append(

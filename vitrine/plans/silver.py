@@ -245,7 +245,8 @@ def validate(distinct_rows: DataFrame, spec: SilverSpec, parents: dict[str, Data
     )
     missing = []
     for i, ref in enumerate(spec.references):
-        parent = parents[ref.parent].selectExpr(f"`{ref.parent_column}` AS _p{i}", f"true AS _h{i}").distinct()
+        # Parent keys are unique Silver keys, so the lookup needs no de-duplication.
+        parent = parents[ref.parent].selectExpr(f"`{ref.parent_column}` AS _p{i}", f"true AS _h{i}")
         keyed = keyed.join(parent, keyed[ref.column] == parent[f"_p{i}"], "left")
         missing.append(f"(`{ref.column}` IS NOT NULL AND _h{i} IS NULL)")
     reason = (
