@@ -2,8 +2,10 @@
 
 Each month's load reads Silver rebuilt from the rows received up to that
 month's end and applies the dimension load to the previous month's result.
-The dimension is checkpointed after every load, so lineage does not grow with
-the number of months and a lost executor recomputes one month, not all.
+The dimension is written as a table in the shared folder after every load and
+read back, so lineage does not grow with the number of months and a lost
+executor recomputes one month, not all. (Chaining ``checkpoint()`` calls
+month after month instead made each later load measurably slower.)
 """
 
 from __future__ import annotations
@@ -36,21 +38,46 @@ def _midnight(d: dt.date) -> dt.datetime:
     return dt.datetime.combine(d, dt.time())
 
 
-def _until(raw: dict[str, DataFrame], feeds: list[str], end: dt.date) -> dict[str, DataFrame]:
-    cut = F.lit(_midnight(end)).cast("timestamp_ntz")
-    return {f: raw[f].where(F.col("received_at") < cut) for f in feeds}
+def _bronze_once(raw: dict[str, DataFrame], feeds: list[str]) -> dict[str, DataFrame]:
+    """Bronze history of ``feeds``, checkpointed once.
+
+    Bronze is append-only and a row's admission depends only on earlier runs,
+    so the Bronze of any earlier load is this history limited to runs before
+    that load: each month filters it instead of re-deriving it.
+    """
+    return {f: df.checkpoint(eager=True) for f, df in bronze_history({f: raw[f] for f in feeds}).items()}
+
+
+class _Months:
+    """Writes each month's tables under a fresh folder of the shared checkpoint directory."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        from vitrine.plans.jobs import scratch_root
+        from vitrine.sources.store import TableStore
+
+        self.store = TableStore(spark, scratch_root(spark, name))
+
+    def keep(self, df: DataFrame, table: str) -> DataFrame:
+        self.store.write(df, "history", table)
+        return self.store.read_latest("history", table)
+
+
+def _until(bronze: dict[str, DataFrame], end: dt.date) -> dict[str, DataFrame]:
+    return {f: df.where(F.col("run_date") < F.lit(end)) for f, df in bronze.items()}
 
 
 def customer_history_replay(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every version of every person after replaying one customer-dimension load per arrival month."""
     raw = read_raw_feeds(spark, feed_dir)
     feeds = ["shoppers", "geo_points"]
+    bronze = _bronze_once(raw, feeds)
+    months = _Months(spark, "customer-history")
     dim = None
     for month in arrival_months(raw, feeds):
         end = _next_month(month)
-        silver = build_silver(bronze_history(_until(raw, feeds, end)), {"customers", "geolocation"})
+        silver = build_silver(_until(bronze, end), {"customers", "geolocation"})
         res = G.load_dim_customer(dim, silver["customers"], silver["geolocation"], _midnight(end))
-        dim = res.table.checkpoint(eager=True)
+        dim = months.keep(res.table, "dim_customer")
     versions = dim.where(F.col("customer_key") != -1)
     w = Window.partitionBy("customer_unique_id").orderBy("effective_start_date", "customer_key")
     return versions.select(
@@ -65,27 +92,27 @@ def surrogate_key_stability(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Product and seller keys after monthly reloads, with the month each member was first inserted."""
     raw = read_raw_feeds(spark, feed_dir)
     feeds = ["catalog_products", "category_names", "merchants", "geo_points"]
+    bronze = _bronze_once(raw, feeds)
+    months = _Months(spark, "key-stability")
     products = sellers = None
     first_product = first_seller = None
     for month in arrival_months(raw, feeds):
         end = _next_month(month)
-        silver = build_silver(
-            bronze_history(_until(raw, feeds, end)), {"products", "category_translation", "sellers", "geolocation"}
-        )
+        silver = build_silver(_until(bronze, end), {"products", "category_translation", "sellers", "geolocation"})
         products = G.load_dim_product(products, silver["products"], silver["category_translation"]).table
-        products = products.checkpoint(eager=True)
+        products = months.keep(products, "dim_product")
         sellers = G.load_dim_seller(sellers, silver["sellers"], silver["geolocation"], _midnight(end)).table
-        sellers = sellers.checkpoint(eager=True)
+        sellers = months.keep(sellers, "dim_seller")
         p_new = products.where(F.col("product_key") != -1).select(
             F.col("product_id").alias("business_id"), F.col("product_key").alias("surrogate_key"),
             F.lit(month).alias("first_month"))
         s_new = sellers.where(F.col("seller_key") != -1).select(
             F.col("seller_id").alias("business_id"), F.col("seller_key").alias("surrogate_key"),
             F.lit(month).alias("first_month"))
-        first_product = p_new if first_product is None else first_product.unionByName(
-            p_new.join(first_product.select("surrogate_key"), "surrogate_key", "left_anti")).checkpoint(eager=True)
-        first_seller = s_new if first_seller is None else first_seller.unionByName(
-            s_new.join(first_seller.select("surrogate_key"), "surrogate_key", "left_anti")).checkpoint(eager=True)
+        first_product = months.keep(p_new if first_product is None else first_product.unionByName(
+            p_new.join(first_product.select("surrogate_key"), "surrogate_key", "left_anti")), "first_product")
+        first_seller = months.keep(s_new if first_seller is None else first_seller.unionByName(
+            s_new.join(first_seller.select("surrogate_key"), "surrogate_key", "left_anti")), "first_seller")
     parts = []
     if first_product is not None:
         parts.append(first_product.select(F.lit("product").alias("dimension"), "business_id", "surrogate_key",
