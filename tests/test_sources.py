@@ -18,7 +18,9 @@ def test_quoted_and_plain_csv(spark, tmp_path):
     assert [r["seller_city"] for r in rows] == ["sao paulo, centro", "rio\nde janeiro"]
     assert all(r["source_file"].endswith("sellers.csv") for r in rows)
     plain = read_feed_csv(spark, str(tmp_path), FEEDS["merchants"], quoted=False)
-    assert plain.where(F.col("_corrupt_record").isNotNull()).count() >= 1
+    first = plain.where(F.col("seller_id") == "s1").select("seller_city", "seller_state").collect()[0]
+    # Without quote handling the comma splits the city and shifts the state.
+    assert first["seller_city"] == '"sao paulo' and first["seller_state"] == ' centro"'
 
 
 def test_store_hides_uncommitted_writes(spark):

@@ -333,22 +333,22 @@ def bronze_ingest(spark, feed_dir):
 
 
 def bronze_restart_after_stop(spark, feed_dir):
-    """Bronze row counts after an ingest stopped inside a run and resumed."""
+    """Bronze row counts after an ingest stopped inside a run (a write left uncommitted) and resumed."""
     w = Warehouse(spark, feed_dir)
     store = _store(spark, "bronze-restart")
+    days = J.run_dates(w.raw)
     state = {"stopped": False}
 
-    def stop_once(feed, days, path):
-        if feed == "order_lines" and not state["stopped"] and days[0] > J.run_dates_cache[0]:
+    def stop_once(feed, run_range, path):
+        if feed == "order_lines" and not state["stopped"] and run_range[0] > days[0]:
             state["stopped"] = True
-            raise J.IngestStopped(f"ingest stopped while committing {feed} {days}")
+            raise J.IngestStopped(f"ingest stopped while committing {feed} {run_range}")
 
-    J.run_dates_cache = J.run_dates(w.raw)
     try:
-        J.ingest(spark, w.raw, store, J.run_dates_cache, job_id="backfill", chunks=3, interrupt=stop_once)
+        J.ingest(spark, w.raw, store, days, job_id="backfill", chunks=3, interrupt=stop_once)
     except J.IngestStopped:
         pass
-    J.ingest(spark, w.raw, store, J.run_dates_cache, job_id="backfill", chunks=3, resume=True)
+    J.ingest(spark, w.raw, store, days, job_id="backfill", chunks=3, resume=True)
     parts = [
         store.read_all("bronze", f).agg(F.count(F.lit(1)).alias("bronze_rows")).select(
             F.lit(f).alias("feed"), F.col("bronze_rows").cast("long")

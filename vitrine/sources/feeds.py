@@ -144,8 +144,9 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed, quoted: bool, rece
     """Read CSV delivery files of one feed with its declared all-string schema.
 
     ``quoted`` honours double quotes (embedded commas, doubled quotes and line
-    breaks); otherwise quotes are plain characters. Malformed rows are kept in
-    ``_corrupt_record`` so the caller can count and set them aside. The source
+    breaks); otherwise quotes are plain characters, so a quoted comma splits a
+    field and shifts the rest (Spark drops surplus tokens). Rows the parser
+    cannot read at all land in ``_corrupt_record``. The source
     file name comes from the file metadata, and ``received_at`` is stamped
     from the argument when the files do not carry it.
     """
