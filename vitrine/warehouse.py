@@ -87,7 +87,9 @@ class Warehouse:
         for t in gold_closure(only):
             needed |= GOLD_SILVER_INPUTS[t]
         silver = self.materialized_silver(needed)
-        return load_gold(silver.tables, self.clock, only=only)
+        # Only the type 2 dimensions stamp the load clock; other tables skip the job that derives it.
+        dated = {"dim_seller", "dim_customer"} & gold_closure(only)
+        return load_gold(silver.tables, self.clock if dated else None, only=only)
 
 
 __all__ = ["Warehouse", "load_clock", "FEEDS"]
