@@ -3,13 +3,14 @@ import pytest
 
 from vitrine import queries as Q
 from vitrine.plans.analytics import LATE_ARRIVALS_SQL
-from vitrine.plans.previews import COERCE_FLAGS_SQL, COERCE_WHOLE_NUMBERS_SQL
+from vitrine.plans.previews import CANONICAL_CITY_SQL, COERCE_FLAGS_SQL, COERCE_WHOLE_NUMBERS_SQL
 from vitrine.sources.feeds import FEEDS
 
 CASES = [
     (Q.coerce_flags, COERCE_FLAGS_SQL),
     (Q.coerce_whole_numbers, COERCE_WHOLE_NUMBERS_SQL),
     (Q.late_arrivals, LATE_ARRIVALS_SQL),
+    (Q.canonical_city, CANONICAL_CITY_SQL),
 ]
 
 

@@ -209,3 +209,37 @@ SELECT raw_value,
             THEN TRY_CAST(trunc(TRY_CAST(trim(raw_value) AS DECIMAL(38,2))) AS INTEGER) END AS whole_value
 FROM v
 """
+
+
+def _duck_lit(value: str) -> str:
+    """A DuckDB string literal: quotes doubled, backslashes kept as they are."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _duck_city_sql() -> str:
+    x = "n"
+    parts = [f"CASE WHEN {x} IS NULL THEN NULL",
+             "WHEN " + x + " IN (" + ", ".join(_duck_lit(j) for j in X.JUNK_CITIES) + ") THEN 'unknown'"]
+    for endings, replacements in X.APOSTROPHE_SUFFIX_RULES:
+        cond = " OR ".join(f"suffix({x}, {_duck_lit(e)})" for e in endings)
+        fixed = x
+        for find, repl in replacements:
+            fixed = f"replace({fixed}, {_duck_lit(find)}, {_duck_lit(repl)})"
+        parts.append(f"WHEN {cond} THEN {fixed}")
+    for aliases, city in X.CITY_ALIASES:
+        parts.append("WHEN " + x + " IN (" + ", ".join(_duck_lit(a) for a in aliases) + f") THEN {_duck_lit(city)}")
+    parts.append(f"ELSE regexp_replace(trim({x}), ' {{2,}}', ' ', 'g') END")
+    return " ".join(parts)
+
+
+# Reference SQL (DuckDB dialect, raw feed tables as views) for canonical_city, built from the same rule lists.
+CANONICAL_CITY_SQL = f"""
+WITH c AS (SELECT customer_city AS raw_city FROM shoppers UNION SELECT seller_city FROM merchants),
+n AS (
+    SELECT raw_city,
+           trim(translate(translate(trim(lower(raw_city)), {_duck_lit(X.ACCENTED)}, {_duck_lit(X.UNACCENTED)}),
+                          chr(13) || chr(10), '')) AS n
+    FROM c
+)
+SELECT raw_city, {_duck_city_sql()} AS canonical_city FROM n
+"""
