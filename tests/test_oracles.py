@@ -4,6 +4,7 @@ import pytest
 from vitrine import queries as Q
 from vitrine.plans.analytics import LATE_ARRIVALS_SQL
 from vitrine.plans.previews import CANONICAL_CITY_SQL, COERCE_FLAGS_SQL, COERCE_WHOLE_NUMBERS_SQL
+from vitrine.plans.silver import CLEAN_CATEGORY_TRANSLATION_SQL, CLEAN_PRODUCTS_SQL
 from vitrine.sources.feeds import FEEDS
 
 CASES = [
@@ -11,6 +12,8 @@ CASES = [
     (Q.coerce_whole_numbers, COERCE_WHOLE_NUMBERS_SQL),
     (Q.late_arrivals, LATE_ARRIVALS_SQL),
     (Q.canonical_city, CANONICAL_CITY_SQL),
+    (Q.clean_category_translation, CLEAN_CATEGORY_TRANSLATION_SQL),
+    (Q.clean_products, CLEAN_PRODUCTS_SQL),
 ]
 
 

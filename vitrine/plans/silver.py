@@ -353,3 +353,40 @@ def build_silver(bronze: dict[str, DataFrame], only: set[str] | None = None, on_
 def data_only(df: DataFrame) -> DataFrame:
     """Drop lineage and bookkeeping columns."""
     return df.drop(*[c for c in df.columns if c in LINEAGE or c == "_reason"])
+
+
+def _duck_whole(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN TRY_CAST(trunc(TRY_CAST(trim({x}) AS DECIMAL(38,2))) AS INTEGER) END")
+
+
+def _duck_silver(feed: str, key: str, cleaned: list[str]) -> str:
+    """DuckDB text: first-arrival Bronze rows of a one-key feed, cleaned, repeats collapsed, conflicts set aside."""
+    cols = ", ".join(cleaned)
+    return f"""
+WITH b AS (SELECT *, CAST(received_at AS DATE) AS run_date FROM {feed}),
+firsts AS (SELECT {key} AS k, min(run_date) AS first_run FROM b WHERE {key} IS NOT NULL GROUP BY 1),
+bronze AS (SELECT b.* FROM b LEFT JOIN firsts ON b.{key} = firsts.k
+           WHERE b.{key} IS NULL OR b.run_date = firsts.first_run),
+c AS (SELECT DISTINCT {cols} FROM bronze),
+counted AS (SELECT *, count(*) OVER (PARTITION BY {key}) AS n FROM c WHERE {key} IS NOT NULL)
+SELECT * EXCLUDE (n) FROM counted WHERE n = 1
+"""
+
+
+# Reference SQL (DuckDB dialect, raw feed tables as views) for two Silver tables without references.
+CLEAN_CATEGORY_TRANSLATION_SQL = _duck_silver(
+    "category_names",
+    "product_category_name",
+    [
+        "trim(replace(product_category_name, '_', ' ')) AS product_category_name",
+        "trim(replace(product_category_name_english, '_', ' ')) AS product_category_name_english",
+    ],
+)
+
+CLEAN_PRODUCTS_SQL = _duck_silver(
+    "catalog_products",
+    "product_id",
+    ["product_id", "trim(replace(product_category_name, '_', ' ')) AS product_category_name"]
+    + [f"{_duck_whole(m)} AS {m}" for m in MEASURES],
+)
