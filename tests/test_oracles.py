@@ -4,7 +4,12 @@ import pytest
 from vitrine import queries as Q
 from vitrine.plans.analytics import LATE_ARRIVALS_SQL
 from vitrine.plans.previews import CANONICAL_CITY_SQL, COERCE_FLAGS_SQL, COERCE_WHOLE_NUMBERS_SQL
-from vitrine.plans.silver import CLEAN_CATEGORY_TRANSLATION_SQL, CLEAN_PRODUCTS_SQL
+from vitrine.plans.silver import (
+    CLEAN_CATEGORY_TRANSLATION_SQL,
+    CLEAN_LEADS_SQL,
+    CLEAN_PRODUCTS_SQL,
+    CLEAN_REVIEWS_SQL,
+)
 from vitrine.sources.feeds import FEEDS
 
 CASES = [
@@ -14,12 +19,21 @@ CASES = [
     (Q.canonical_city, CANONICAL_CITY_SQL),
     (Q.clean_category_translation, CLEAN_CATEGORY_TRANSLATION_SQL),
     (Q.clean_products, CLEAN_PRODUCTS_SQL),
+    (Q.clean_leads, CLEAN_LEADS_SQL),
+    (Q.clean_reviews, CLEAN_REVIEWS_SQL),
 ]
 
 
+def _value(v):
+    if v is None or isinstance(v, (bool, str)):
+        return v
+    if isinstance(v, (int, float)) or hasattr(v, "as_integer_ratio"):
+        return int(v)
+    return str(v)
+
+
 def _norm(rows):
-    return sorted((tuple(None if v is None else (v if isinstance(v, (bool, str)) else int(v)) for v in r)
-                   for r in rows), key=repr)
+    return sorted((tuple(_value(v) for v in r) for r in rows), key=repr)
 
 
 @pytest.mark.parametrize("query,sql", CASES)

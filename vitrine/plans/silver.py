@@ -360,24 +360,38 @@ def _duck_whole(x: str) -> str:
             f"THEN TRY_CAST(trunc(TRY_CAST(trim({x}) AS DECIMAL(38,2))) AS INTEGER) END")
 
 
-def _duck_silver(feed: str, key: str, cleaned: list[str]) -> str:
-    """DuckDB text: first-arrival Bronze rows of a one-key feed, cleaned, repeats collapsed, conflicts set aside."""
+def _duck_time(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({x}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN TRY_CAST(trim({x}) AS TIMESTAMP) END")
+
+
+def _duck_int(x: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS INTEGER) END"
+
+
+def _duck_silver(feed: str, keys: list[str], cleaned: list[str], clean_keys: list[str] | None = None) -> str:
+    """DuckDB text: first-arrival Bronze rows of a feed, cleaned, repeats collapsed, conflicts set aside."""
+    clean_keys = clean_keys or keys
     cols = ", ".join(cleaned)
+    key_list = ", ".join(keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    any_null = " OR ".join(f"b.{k} IS NULL" for k in keys)
+    on = " AND ".join(f"b.{k} = firsts.{k}" for k in keys)
+    clean_not_null = " AND ".join(f"{k} IS NOT NULL" for k in clean_keys)
     return f"""
 WITH b AS (SELECT *, CAST(received_at AS DATE) AS run_date FROM {feed}),
-firsts AS (SELECT {key} AS k, min(run_date) AS first_run FROM b WHERE {key} IS NOT NULL GROUP BY 1),
-bronze AS (SELECT b.* FROM b LEFT JOIN firsts ON b.{key} = firsts.k
-           WHERE b.{key} IS NULL OR b.run_date = firsts.first_run),
+firsts AS (SELECT {key_list}, min(run_date) AS first_run FROM b WHERE {not_null} GROUP BY ALL),
+bronze AS (SELECT b.* FROM b LEFT JOIN firsts ON {on} WHERE {any_null} OR b.run_date = firsts.first_run),
 c AS (SELECT DISTINCT {cols} FROM bronze),
-counted AS (SELECT *, count(*) OVER (PARTITION BY {key}) AS n FROM c WHERE {key} IS NOT NULL)
+counted AS (SELECT *, count(*) OVER (PARTITION BY {", ".join(clean_keys)}) AS n FROM c WHERE {clean_not_null})
 SELECT * EXCLUDE (n) FROM counted WHERE n = 1
 """
 
 
-# Reference SQL (DuckDB dialect, raw feed tables as views) for two Silver tables without references.
+# Reference SQL (DuckDB dialect, raw feed tables as views) for Silver tables without references.
 CLEAN_CATEGORY_TRANSLATION_SQL = _duck_silver(
     "category_names",
-    "product_category_name",
+    ["product_category_name"],
     [
         "trim(replace(product_category_name, '_', ' ')) AS product_category_name",
         "trim(replace(product_category_name_english, '_', ' ')) AS product_category_name_english",
@@ -386,7 +400,32 @@ CLEAN_CATEGORY_TRANSLATION_SQL = _duck_silver(
 
 CLEAN_PRODUCTS_SQL = _duck_silver(
     "catalog_products",
-    "product_id",
+    ["product_id"],
     ["product_id", "trim(replace(product_category_name, '_', ' ')) AS product_category_name"]
     + [f"{_duck_whole(m)} AS {m}" for m in MEASURES],
 )
+
+CLEAN_LEADS_SQL = _duck_silver(
+    "mql_leads",
+    ["mql_id"],
+    [
+        "mql_id",
+        f"CAST(CAST({_duck_time('first_contact_date')} AS DATE) AS TIMESTAMP) AS first_contact_date",
+        "landing_page_id",
+        "trim(replace(origin, '_', ' ')) AS origin",
+    ],
+)
+
+CLEAN_REVIEWS_SQL = _duck_silver(
+    "order_reviews",
+    ["review_id", "order_id"],
+    [
+        "review_id",
+        "order_id",
+        f"{_duck_int('review_score')} AS review_score",
+        "review_comment_title",
+        "review_comment_message",
+        f"CAST(CAST({_duck_time('review_creation_date')} AS DATE) AS TIMESTAMP) AS review_creation_date",
+        f"{_duck_time('review_answer_timestamp')} AS review_answer_timestamp",
+    ],
+)
