@@ -6,9 +6,11 @@ from vitrine.plans.analytics import LATE_ARRIVALS_SQL
 from vitrine.plans.previews import CANONICAL_CITY_SQL, COERCE_FLAGS_SQL, COERCE_WHOLE_NUMBERS_SQL
 from vitrine.plans.silver import (
     CLEAN_CATEGORY_TRANSLATION_SQL,
+    CLEAN_CUSTOMERS_SQL,
     CLEAN_LEADS_SQL,
     CLEAN_PRODUCTS_SQL,
     CLEAN_REVIEWS_SQL,
+    CLEAN_SELLERS_SQL,
 )
 from vitrine.sources.feeds import FEEDS
 
@@ -21,6 +23,8 @@ CASES = [
     (Q.clean_products, CLEAN_PRODUCTS_SQL),
     (Q.clean_leads, CLEAN_LEADS_SQL),
     (Q.clean_reviews, CLEAN_REVIEWS_SQL),
+    (Q.clean_sellers, CLEAN_SELLERS_SQL),
+    (Q.clean_customers, CLEAN_CUSTOMERS_SQL),
 ]
 
 

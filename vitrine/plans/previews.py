@@ -216,8 +216,14 @@ def _duck_lit(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def _duck_city_sql() -> str:
-    x = "n"
+def duck_normalized_city(x: str) -> str:
+    """DuckDB text of the customer and seller city normalization."""
+    return (f"trim(translate(translate(trim(lower({x})), {_duck_lit(X.ACCENTED)}, {_duck_lit(X.UNACCENTED)}), "
+            "chr(13) || chr(10), ''))")
+
+
+def duck_city_sql(x: str = "n") -> str:
+    """DuckDB text of the city correction rules applied to the normalized city ``x``."""
     parts = [f"CASE WHEN {x} IS NULL THEN NULL",
              "WHEN " + x + " IN (" + ", ".join(_duck_lit(j) for j in X.JUNK_CITIES) + ") THEN 'unknown'"]
     for endings, replacements in X.APOSTROPHE_SUFFIX_RULES:
@@ -237,9 +243,8 @@ CANONICAL_CITY_SQL = f"""
 WITH c AS (SELECT customer_city AS raw_city FROM shoppers UNION SELECT seller_city FROM merchants),
 n AS (
     SELECT raw_city,
-           trim(translate(translate(trim(lower(raw_city)), {_duck_lit(X.ACCENTED)}, {_duck_lit(X.UNACCENTED)}),
-                          chr(13) || chr(10), '')) AS n
+           {duck_normalized_city("raw_city")} AS n
     FROM c
 )
-SELECT raw_city, {_duck_city_sql()} AS canonical_city FROM n
+SELECT raw_city, {duck_city_sql()} AS canonical_city FROM n
 """

@@ -369,7 +369,9 @@ def _duck_int(x: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS INTEGER) END"
 
 
-def _duck_silver(feed: str, keys: list[str], cleaned: list[str], clean_keys: list[str] | None = None) -> str:
+def _duck_silver(
+    feed: str, keys: list[str], cleaned: list[str], clean_keys: list[str] | None = None, required: tuple = ()
+) -> str:
     """DuckDB text: first-arrival Bronze rows of a feed, cleaned, repeats collapsed, conflicts set aside."""
     clean_keys = clean_keys or keys
     cols = ", ".join(cleaned)
@@ -384,7 +386,7 @@ firsts AS (SELECT {key_list}, min(run_date) AS first_run FROM b WHERE {not_null}
 bronze AS (SELECT b.* FROM b LEFT JOIN firsts ON {on} WHERE {any_null} OR b.run_date = firsts.first_run),
 c AS (SELECT DISTINCT {cols} FROM bronze),
 counted AS (SELECT *, count(*) OVER (PARTITION BY {", ".join(clean_keys)}) AS n FROM c WHERE {clean_not_null})
-SELECT * EXCLUDE (n) FROM counted WHERE n = 1
+SELECT * EXCLUDE (n) FROM counted WHERE n = 1{"".join(f" AND {r} IS NOT NULL" for r in required)}
 """
 
 
@@ -429,3 +431,26 @@ CLEAN_REVIEWS_SQL = _duck_silver(
         f"{_duck_time('review_answer_timestamp')} AS review_answer_timestamp",
     ],
 )
+
+
+def _duck_city(raw: str) -> str:
+    from vitrine.plans.previews import duck_city_sql, duck_normalized_city
+
+    return duck_city_sql(f"({duck_normalized_city(raw)})")
+
+
+CLEAN_SELLERS_SQL = _duck_silver(
+    "merchants",
+    ["seller_id"],
+    ["trim(seller_id) AS seller_id", "seller_zip_code_prefix", f"{_duck_city('seller_city')} AS seller_city",
+     "upper(trim(seller_state)) AS seller_state"],
+    clean_keys=["seller_id"],
+)
+
+CLEAN_CUSTOMERS_SQL = _duck_silver(
+    "shoppers",
+    ["customer_id"],
+    ["customer_id", "customer_unique_id", "customer_zip_code_prefix", f"{_duck_city('customer_city')} AS customer_city",
+     "upper(trim(customer_state)) AS customer_state"],
+    required=("customer_unique_id",),
+)
