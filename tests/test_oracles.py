@@ -8,6 +8,7 @@ from vitrine.plans.silver import (
     CLEAN_CATEGORY_TRANSLATION_SQL,
     CLEAN_CUSTOMERS_SQL,
     CLEAN_LEADS_SQL,
+    CLEAN_ORDERS_SQL,
     CLEAN_PRODUCTS_SQL,
     CLEAN_REVIEWS_SQL,
     CLEAN_SELLERS_SQL,
@@ -25,6 +26,7 @@ CASES = [
     (Q.clean_reviews, CLEAN_REVIEWS_SQL),
     (Q.clean_sellers, CLEAN_SELLERS_SQL),
     (Q.clean_customers, CLEAN_CUSTOMERS_SQL),
+    (Q.clean_orders, CLEAN_ORDERS_SQL),
 ]
 
 

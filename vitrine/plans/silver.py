@@ -370,7 +370,8 @@ def _duck_int(x: str) -> str:
 
 
 def _duck_silver(
-    feed: str, keys: list[str], cleaned: list[str], clean_keys: list[str] | None = None, required: tuple = ()
+    feed: str, keys: list[str], cleaned: list[str], clean_keys: list[str] | None = None, required: tuple = (),
+    refs: tuple = (),
 ) -> str:
     """DuckDB text: first-arrival Bronze rows of a feed, cleaned, repeats collapsed, conflicts set aside."""
     clean_keys = clean_keys or keys
@@ -387,6 +388,7 @@ bronze AS (SELECT b.* FROM b LEFT JOIN firsts ON {on} WHERE {any_null} OR b.run_
 c AS (SELECT DISTINCT {cols} FROM bronze),
 counted AS (SELECT *, count(*) OVER (PARTITION BY {", ".join(clean_keys)}) AS n FROM c WHERE {clean_not_null})
 SELECT * EXCLUDE (n) FROM counted WHERE n = 1{"".join(f" AND {r} IS NOT NULL" for r in required)}
+{"".join(f" AND ({c} IS NULL OR {c} IN (SELECT {pc} FROM ({psql})))" for c, psql, pc in refs)}
 """
 
 
@@ -454,3 +456,12 @@ CLEAN_CUSTOMERS_SQL = _duck_silver(
      "upper(trim(customer_state)) AS customer_state"],
     required=("customer_unique_id",),
 )
+
+CLEAN_ORDERS_SQL = _duck_silver(
+    "shop_orders",
+    ["order_id"],
+    ["order_id", "customer_id", "trim(order_status) AS order_status"]
+    + [f"{_duck_time(t)} AS {t}" for t in ORDER_TIMES],
+    required=("customer_id",),
+    refs=(("customer_id", CLEAN_CUSTOMERS_SQL, "customer_id"),),
+)
