@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import duckdb
 import pytest
 
@@ -9,6 +11,7 @@ from vitrine.plans.silver import (
     CLEAN_CUSTOMERS_SQL,
     CLEAN_LEADS_SQL,
     CLEAN_ORDERS_SQL,
+    CLEAN_PAYMENTS_SQL,
     CLEAN_PRODUCTS_SQL,
     CLEAN_REVIEWS_SQL,
     CLEAN_SELLERS_SQL,
@@ -27,12 +30,15 @@ CASES = [
     (Q.clean_sellers, CLEAN_SELLERS_SQL),
     (Q.clean_customers, CLEAN_CUSTOMERS_SQL),
     (Q.clean_orders, CLEAN_ORDERS_SQL),
+    (Q.clean_payments, CLEAN_PAYMENTS_SQL),
 ]
 
 
 def _value(v):
     if v is None or isinstance(v, (bool, str)):
         return v
+    if isinstance(v, Decimal):
+        return str(v)
     if isinstance(v, (int, float)) or hasattr(v, "as_integer_ratio"):
         return int(v)
     return str(v)

@@ -465,3 +465,18 @@ CLEAN_ORDERS_SQL = _duck_silver(
     required=("customer_id",),
     refs=(("customer_id", CLEAN_CUSTOMERS_SQL, "customer_id"),),
 )
+
+CLEAN_PAYMENTS_SQL = _duck_silver(
+    "order_payments",
+    ["order_id", "payment_sequential"],
+    [
+        "order_id",
+        f"{_duck_int('payment_sequential')} AS payment_sequential",
+        "trim(replace(payment_type, '_', ' ')) AS payment_type",
+        f"{_duck_int('payment_installments')} AS payment_installments",
+        "CASE WHEN regexp_full_match(trim(payment_value), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        "THEN TRY_CAST(trim(payment_value) AS DECIMAL(12,2)) END AS payment_value",
+    ],
+    clean_keys=["order_id", "payment_sequential"],
+    refs=(("order_id", CLEAN_ORDERS_SQL, "order_id"),),
+)
