@@ -10,6 +10,7 @@ from vitrine.plans.silver import (
     CLEAN_CATEGORY_TRANSLATION_SQL,
     CLEAN_CUSTOMERS_SQL,
     CLEAN_LEADS_SQL,
+    CLEAN_ORDER_ITEMS_SQL,
     CLEAN_ORDERS_SQL,
     CLEAN_PAYMENTS_SQL,
     CLEAN_PRODUCTS_SQL,
@@ -31,6 +32,7 @@ CASES = [
     (Q.clean_customers, CLEAN_CUSTOMERS_SQL),
     (Q.clean_orders, CLEAN_ORDERS_SQL),
     (Q.clean_payments, CLEAN_PAYMENTS_SQL),
+    (Q.clean_order_items, CLEAN_ORDER_ITEMS_SQL),
 ]
 
 

@@ -480,3 +480,26 @@ CLEAN_PAYMENTS_SQL = _duck_silver(
     clean_keys=["order_id", "payment_sequential"],
     refs=(("order_id", CLEAN_ORDERS_SQL, "order_id"),),
 )
+
+CLEAN_ORDER_ITEMS_SQL = _duck_silver(
+    "order_lines",
+    ["order_id", "order_item_id"],
+    [
+        "trim(order_id) AS order_id",
+        f"{_duck_int('order_item_id')} AS order_item_number",
+        "trim(product_id) AS product_id",
+        "trim(seller_id) AS seller_id",
+        f"{_duck_time('shipping_limit_date')} AS shipping_limit_date",
+        "CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        "THEN TRY_CAST(trim(price) AS DECIMAL(12,2)) END AS price",
+        "CASE WHEN regexp_full_match(trim(freight_value), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        "THEN TRY_CAST(trim(freight_value) AS DECIMAL(12,2)) END AS freight_value",
+    ],
+    clean_keys=["order_id", "order_item_number"],
+    required=("product_id", "seller_id"),
+    refs=(
+        ("order_id", CLEAN_ORDERS_SQL, "order_id"),
+        ("product_id", CLEAN_PRODUCTS_SQL, "product_id"),
+        ("seller_id", CLEAN_SELLERS_SQL, "seller_id"),
+    ),
+)
