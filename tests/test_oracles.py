@@ -8,6 +8,7 @@ from vitrine.plans.analytics import LATE_ARRIVALS_SQL
 from vitrine.plans.previews import CANONICAL_CITY_SQL, COERCE_FLAGS_SQL, COERCE_WHOLE_NUMBERS_SQL
 from vitrine.plans.silver import (
     CLEAN_CATEGORY_TRANSLATION_SQL,
+    CLEAN_CLOSED_DEALS_SQL,
     CLEAN_CUSTOMERS_SQL,
     CLEAN_LEADS_SQL,
     CLEAN_ORDER_ITEMS_SQL,
@@ -33,6 +34,7 @@ CASES = [
     (Q.clean_orders, CLEAN_ORDERS_SQL),
     (Q.clean_payments, CLEAN_PAYMENTS_SQL),
     (Q.clean_order_items, CLEAN_ORDER_ITEMS_SQL),
+    (Q.clean_closed_deals, CLEAN_CLOSED_DEALS_SQL),
 ]
 
 

@@ -503,3 +503,29 @@ CLEAN_ORDER_ITEMS_SQL = _duck_silver(
         ("seller_id", CLEAN_SELLERS_SQL, "seller_id"),
     ),
 )
+
+
+def _duck_flag(x: str) -> str:
+    t = f"lower(trim({x}))"
+    return (f"CASE WHEN {t} = 'true' THEN true WHEN {t} = 'false' THEN false "
+            f"WHEN regexp_full_match({t}, '[+-]?0+') THEN false WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN true END")
+
+
+CLEAN_CLOSED_DEALS_SQL = _duck_silver(
+    "won_deals",
+    ["mql_id"],
+    [
+        "mql_id", "seller_id", "sdr_id", "sr_id", f"{_duck_time('won_date')} AS won_date",
+        "trim(replace(business_segment, '_', ' ')) AS business_segment",
+        "trim(replace(lead_type, '_', ' ')) AS lead_type",
+        "CASE WHEN trim(lead_behaviour_profile) = '' OR lower(trim(lead_behaviour_profile)) = 'invalid' THEN NULL "
+        "ELSE trim(lead_behaviour_profile) END AS lead_behaviour_profile",
+        f"{_duck_flag('has_company')} AS has_company",
+        f"{_duck_flag('has_gtin')} AS has_gtin",
+        "CASE WHEN lower(trim(average_stock)) = 'unknown' THEN NULL ELSE trim(average_stock) END AS average_stock",
+        "trim(business_type) AS business_type",
+        f"{_duck_whole('declared_product_catalog_size')} AS declared_product_catalog_size",
+        f"{_duck_whole('declared_monthly_revenue')} AS declared_monthly_revenue",
+    ],
+    required=("seller_id",),
+)
