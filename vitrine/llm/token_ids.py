@@ -6,6 +6,8 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import is_
 
 import numpy as np
 
@@ -13,6 +15,9 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Pieces that pre-tokenizers never join with what precedes them: a word up to its punctuation, a line break
 #: before a word, and otherwise all up to the next white space.
 _PIECE = re.compile(rf" ?[{_LETTERS}]+(?=[\s.,!?;:|$#%&*]|$)|\n(?=[{_LETTERS}])|\s*\S+|\s+")
+#: The same for files that drop case and white space: plain words, and otherwise all up to the next white space.
+_FOLDED = re.compile(rf"[{_LETTERS}]+(?=[\s.,!?;:|$#%&*]|$)|\S+")
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 _SLICE_CHARS = 2_000_000
 
 
@@ -27,27 +32,49 @@ class IdEncoder:
 
     def __init__(self, path: str, memo: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join(["[\x1c-\x1f]", *map(re.escape, special)]))
+        self.plain = None
+        if self.tokenizer.encode(" A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids:
+            # Words of lower-case Latin letters pass normalising and splitting unchanged, so both can be left out for them.
+            self.plain = Tokenizer.from_file(path)
+            self.plain.normalizer = normalizers.Sequence([])
+            self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.memo = memo
         self.known: dict[str, bytes] = {}
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _library(self, texts: list[str], plain: bool = False) -> list[bytes]:
+        tokenizer = self.plain if plain else self.tokenizer
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.whole.search(text):
+            return []
+        if not self.plain:
+            return _PIECE.findall(text)
+        try:
+            text.encode("latin-1")  # in these letters, lower case doesn't depend on what surrounds them
+        except UnicodeEncodeError:
+            return _FOLDED.findall(text)
+        return _FOLDED.findall(text.lower())
 
     def _slice(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.memo:
             self.known = {}
-        pieces = [[] if self.whole.search(t) else _PIECE.findall(t) for t in texts]
+        pieces = list(map(self._pieces, texts))
         found = [list(map(self.known.get, p)) for p in pieces]
-        missing = list({w for p, f in zip(pieces, found, strict=True) if None in f for w, ids in zip(p, f, strict=True) if ids is None})
-        self.known.update(zip(missing, self._library(missing), strict=True))
+        missing: set[str] = set()
+        for p, f in zip(pieces, found, strict=True):
+            missing.update(compress(p, map(is_, f, repeat(None))))
+        for plain in (False, True):
+            words = [w for w in missing if bool(self.plain and _PLAIN.fullmatch(w)) is plain]
+            self.known.update(zip(words, self._library(words, plain) if words else [], strict=True))
         get = self.known.__getitem__
         return [
-            b"".join(map(get, p) if None in f else f) if p or not t else self._library([t])[0]
+            b"".join(map(get, p) if None in f else f) if p else self._library([t])[0]
             for t, p, f in zip(texts, pieces, found, strict=True)
         ]
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
