@@ -83,3 +83,17 @@ def test_growth_label(spark):
     )
     got = [r[0] for r in df.select(C.growth_label("cur", "prev")).collect()]
     assert got == ["0%", "150%", "-20%", "123457000%", "-66.67%"]
+
+
+def test_readers_reject_a_final_line_break(spark):
+    df = spark.createDataFrame([("40\n", "true\n", "2018-01-01\n"), (" 40 ", "0", "2018-01-01")], "n string, f string, t string")
+    bad, good = df.select(C.read_int("n"), C.read_money("n"), C.read_whole_number("n"), C.read_flag("f"), C.read_time("t")).collect()
+    assert list(bad) == [None] * 5
+    assert list(good)[:4] == [40, 40, 40, False] and good[4] is not None
+
+
+def test_growth_keeps_six_digits_at_any_size(spark):
+    df = spark.createDataFrame([(1234567.0, 1.0), (1e30, 1.0), (12346.678, 1.0)], "cur double, prev double")
+    got = [r[0] for r in df.select(C.growth_label("cur", "prev")).collect()]
+    assert got[0] == "123457000%" and got[2] == "1234570%"
+    assert got[1].startswith("1") and len(got[1]) == 34

@@ -83,6 +83,54 @@ def test_gold_reload_keeps_keys_and_counts_updates(spark, tiny):
         assert log[("g2", t)]["rows_updated"] == log[("g1", t)]["rows_inserted"]
 
 
+def test_facts_and_quarantine_hold_every_silver_row(spark, small):
+    w = Warehouse(spark, small)
+    store = _store(spark, "whole")
+    J.ingest(spark, w.raw, store)
+    J.silver_rebuild(spark, store, "b", w.clock)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else one task suffices for so few rows
+    try:
+        for _ in range(2):
+            J.gold_load(spark, store, "b", w.clock)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    left = {r["fact"]: r["count"] for r in J.read_quarantine(store, "gold").groupBy("fact").count().collect()}
+    assert left["fact_orders"] > 0
+    for fact, table in (("fact_orders", "orders"), ("fact_order_items", "order_items"), ("fact_reviews", "reviews"),
+                        ("fact_marketing_funnel", "leads")):
+        assert store.read_latest("gold", fact).count() + left.get(fact, 0) == store.read_latest("silver", table).count(), fact
+
+    part = J.read_fact_between(store, "fact_order_items", dt.date(2017, 11, 1), dt.date(2017, 12, 31))
+    whole = store.read_latest("gold", "fact_order_items")
+    assert part.count() == whole.where("purchase_date_key BETWEEN 20171101 AND 20171231").count() > 0
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "(purchase_range" in plan[plan.index("PartitionFilters"):].split("]")[0]
+    ranges = [f for f in whole.inputFiles() if "purchase_range=20170101" in f]
+    assert len(ranges) > 1
+    for f in ranges:
+        keys = [r[0] for r in spark.read.parquet(f).select("purchase_date_key").toLocalIterator()]
+        assert keys == sorted(keys)
+
+
+def test_days_in_a_row_and_a_repeated_one(spark, tiny):
+    raw = read_raw_feeds(spark, tiny)
+    days = J.run_dates(raw)[-2:]
+    store = _store(spark, "daily")
+    sizes = []
+    for day in (*days, days[-1]):
+        batch = f"daily-{day:%Y%m%d}"
+        J.daily_run(spark, raw, store, day, batch, dt.datetime.combine(day, dt.time(23)))
+        tables = [("bronze", name, store.read_all("bronze", name)) for name in FEEDS]
+        tables += [("gold", name, df) for name, df in J.read_gold(store).items()]
+        tables += [(layer, "quarantine", J.read_quarantine(store, layer).where(F.col("batch_id") == batch)) for layer in ("silver", "gold")]
+        sizes.append({(a, b): df.count() for a, b, df in tables})
+    assert sizes[2] == sizes[1]
+    for name, df in raw.items():
+        assert store.read_all("bronze", name).count() == bronze_history(raw)[name].count(), name
+    log = read_log(store).where(F.col("batch_id") == f"daily-{days[0]:%Y%m%d}").collect()
+    assert {r["layer_name"] for r in log} >= {"Silver", "Gold"} and len({r["batch_end_time"] for r in log}) == 1
+
+
 def test_failed_gold_write_keeps_previous_tables(spark, tiny):
     w = Warehouse(spark, tiny)
     store = _store(spark, "fail")

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# \z ends the text; $ would also match before a final line break. SQL text needs the backslash twice.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\\z"
 
 
 def read_int_sql(x: str) -> str:
@@ -43,7 +44,7 @@ def read_flag_sql(x: str) -> str:
     t = f"lower(trim({x}))"
     return (
         f"CASE WHEN {t} = 'true' THEN true WHEN {t} = 'false' THEN false "
-        f"WHEN {t} RLIKE '^[+-]?0+$' THEN false WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN true END"
+        f"WHEN {t} RLIKE '^[+-]?0+\\\\z' THEN false WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN true END"
     )
 
 
@@ -114,10 +115,8 @@ def growth_label_sql(current: str, previous: str) -> str:
     trailing zeros, trailing point or exponent.
     """
     pct = f"round((CAST({current} AS DOUBLE) - {previous}) * 100.0 / {previous}, 2)"
-    cases = [f"WHEN abs({pct}) < 1e4 THEN {pct}"]
-    for exp in range(4, 20):
-        cases.append(f"WHEN abs({pct}) < 1e{exp + 1} THEN round({pct}, {5 - exp})")
-    six = "CASE " + " ".join(cases) + f" ELSE {pct} END"
+    step = f"pow(10.0D, floor(log10(abs({pct}))) - 5)"
+    six = f"CASE WHEN abs({pct}) < 1e4 THEN {pct} ELSE round({pct} / {step}) * {step} END"
     text = f"format_number(({six}) + 0.0D, '0.##')"
     return f"CASE WHEN {previous} = 0 THEN '0%' ELSE concat(CASE WHEN {text} = '-0' THEN '0' ELSE {text} END, '%') END"
 

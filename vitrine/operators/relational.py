@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the row count is within ``max_rows``.
-
-    Above the bound the DataFrame is returned unhinted and the planner (with
-    adaptive execution) picks a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def resolve_key(
     df: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str, out: str, current_only: bool = True
 ) -> DataFrame:

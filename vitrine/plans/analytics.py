@@ -7,12 +7,14 @@ task rather than a hot task, and none drops or caps a group.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import coerce as C
+from vitrine.plans.gold import calendar
 from vitrine.plans.silver import data_only
 
 
@@ -56,6 +58,63 @@ def seller_scorecard(gold) -> DataFrame:
     )
 
 
+def delivery_sla_by_seller_state(gold) -> DataFrame:
+    """Delivered orders and late ones per lane from seller state to customer state; an order counts once in each lane."""
+    sellers = gold["dim_seller"].select("seller_key", "seller_state")
+    buyers = gold["dim_customer"].select("customer_key", "customer_state")
+    lanes = gold["fact_order_items"].join(sellers, "seller_key").select("order_id", "seller_state").distinct()
+    orders = _delivered_orders(gold["fact_orders"]).join(buyers, "customer_key")
+    late = F.col("delivered_date_key") > F.col("estimated_delivery_date_key")
+    return (
+        lanes.join(orders, "order_id").groupBy("seller_state", "customer_state")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count(late).alias("measured_orders"), F.count_if(late).alias("late_orders"))
+        .withColumn("late_share", F.try_divide(F.col("late_orders").cast("double"), F.col("measured_orders")))
+    )
+
+
+def categories_bought_together(gold) -> DataFrame:
+    """Category pairs that share an order, with shares and lift. An order's pairs are bounded by its own categories."""
+    products = gold["dim_product"].where("product_key <> -1 AND category_name_en IS NOT NULL")
+    baskets = (
+        gold["fact_order_items"].join(products.select("product_key", "category_name_en"), "product_key")
+        .groupBy("order_id").agg(F.array_sort(F.collect_set("category_name_en")).alias("c"))
+    )
+    # One pass counts every category (as a pair with itself) and every pair.
+    found = baskets.select(F.explode(F.flatten(F.transform("c", lambda a, i: F.transform(
+        F.slice("c", i + 1, F.size("c") - i), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"))
+    counts = found.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n"))
+    alone = counts.where("a = b")
+    total = baskets.agg(F.count(F.lit(1)).alias("all"))
+    return (
+        counts.where("a <> b").join(alone.select("a", F.col("n").alias("n_a")), "a")
+        .join(alone.select("b", F.col("n").alias("n_b")), "b").crossJoin(F.broadcast(total))  # one row
+        .select(
+            F.col("a").alias("category_a"), F.col("b").alias("category_b"), F.col("n").alias("orders_together"),
+            (F.col("n") / F.col("n_a")).alias("share_of_a"), (F.col("n") / F.col("n_b")).alias("share_of_b"),
+            (F.col("n").cast("double") * F.col("all") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+        )
+    )
+
+
+def daily_sales(items: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Eligible sales per calendar day, and the mean revenue of the seven days up to it.
+
+    ``items`` must reach back six days before ``first_day``. Days without sales count as 0.
+    """
+    sold = items.where("is_revenue_eligible").groupBy(F.col("purchase_date_key").alias("date_key")).agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    days = calendar(items.sparkSession, first_day - dt.timedelta(days=6), last_day).select("date_key", "full_date")
+    zero = F.lit(0)
+    week = Window.orderBy("full_date").rowsBetween(-6, 0)  # one row per day of the period
+    return (
+        days.join(sold, "date_key", "left").select(
+            F.col("full_date").alias("sale_date"), F.coalesce("orders", zero).alias("orders"), F.coalesce("items", zero).alias("items"),
+            F.coalesce("revenue", zero).cast("decimal(38,2)").alias("revenue"), "full_date")
+        .withColumn("revenue_7_days", F.sum("revenue").over(week).cast("double") / 7)
+        .where(F.col("full_date") >= F.lit(first_day)).drop("full_date")
+    )
+
+
 def state_delivery_performance(gold) -> DataFrame:
     """Per customer state: delivered orders, mean delivery days and share delivered after the estimate."""
     o = _delivered_orders(gold["fact_orders"])

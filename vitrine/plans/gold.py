@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -343,6 +344,26 @@ def load_fact_marketing_funnel(existing, leads, deals, dim_seller, stamp=None) -
     return _upsert_fact(existing, funnel_source(leads, deals, dim_seller), "fact_marketing_funnel", None, stamp)
 
 
+def left_out(silver: dict[str, DataFrame], fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``fact``, ``row_key`` and ``reason`` of each Silver row that no fact takes; payments are always taken."""
+    outside = lambda c: F.coalesce(~F.to_date(c).between(F.lit(start), F.lit(end)), F.lit(False))
+    dates = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    parts = [
+        ("fact_orders", silver["orders"], F.when(F.col(dates[0]).isNull(), "null_purchase_time")
+         .when(outside(dates[0]) | outside(dates[1]) | outside(dates[2]), "date_outside_calendar")),
+        ("fact_order_items", silver["order_items"].join(fact_orders.select("order_id"), "order_id", "left_anti"),
+         F.lit("order_not_loaded")),
+        ("fact_reviews", silver["reviews"], F.when(F.col("review_creation_date").isNull(), "null_creation_date")
+         .when(outside("review_creation_date"), "date_outside_calendar")),
+        ("fact_marketing_funnel", silver["leads"], F.when(F.col("first_contact_date").isNull(), "null_first_contact")),
+    ]
+    rows = [
+        df.select(F.lit(fact).alias("fact"), F.concat_ws("|", *FACT_KEYS[fact]).alias("row_key"), reason.alias("reason"))
+        .where("reason IS NOT NULL") for fact, df, reason in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 GOLD_ORDER = (
     "dim_date", "dim_product", "dim_seller", "dim_customer",
     "fact_orders", "fact_order_items", "fact_payments", "fact_reviews", "fact_marketing_funnel",

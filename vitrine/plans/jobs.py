@@ -75,38 +75,38 @@ def ingest(
     chunks: int = 1,
     resume: bool = False,
     interrupt=None,
+    batch_id: str | None = None,
+    log: AuditBatch | None = None,
 ) -> list[dict]:
     """Ingest the given arrival days (default: all) into append-only Bronze tables.
 
     The days are processed in ``chunks`` consecutive groups; each group of
     each feed is one committed append holding the rows an in-order, one-day-
     at-a-time ingest would store: rows whose key is neither stored nor seen on
-    an earlier day of the group. With ``resume`` the job skips feed groups
-    that this ``job_id`` already committed, so a restart neither loses nor
-    doubles rows. ``interrupt(feed, days, path)`` may raise between the data
+    an earlier day of the group. With ``resume`` the job skips the days of a
+    feed that any job already committed, so a restart neither loses nor
+    doubles rows. Rows carry ``batch_id``, or by default a batch of their own
+    for each day. With ``log`` the entries are left to the caller's batch. ``interrupt(feed, days, path)`` may raise between the data
     write and its commit. Returns the audit entries.
     """
     days = days if days is not None else run_dates(raw)
-    audit = AuditBatch("Bronze", "ingest")
+    audit = log.part("Bronze", "ingest") if log else AuditBatch("Bronze", "ingest")
     try:
         for group in _chunks(days, chunks):
-            lo, hi = group[0], group[-1]
             for name, feed in FEEDS.items():
                 if name not in raw:
                     continue
-                done = [
-                    m for m in store.commits("bronze", name)
-                    if m.get("job") == job_id and m.get("last_run") and m["last_run"] >= hi.isoformat()
-                ]
-                if resume and done:
-                    continue
-                _ingest_feed(spark, raw[name], name, store, lo, hi, job_id, batch_prefix, clock, audit, interrupt)
+                spans = [(m["first_run"], m["last_run"]) for m in store.commits("bronze", name)] if resume else []
+                todo = [d for d in group if not any(a <= d.isoformat() <= b for a, b in spans)]
+                if todo:
+                    _ingest_feed(spark, raw[name], name, store, todo[0], todo[-1], job_id, batch_prefix, clock, audit,
+                                 interrupt, batch_id)
     finally:
         audit.flush(store)
     return audit.entries
 
 
-def _ingest_feed(spark, raw_df, name, store, lo, hi, job_id, batch_prefix, clock, audit, interrupt):
+def _ingest_feed(spark, raw_df, name, store, lo, hi, job_id, batch_prefix, clock, audit, interrupt, batch_id):
     feed = FEEDS[name]
     start = now()
     day_rows = with_run(raw_df).where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
@@ -123,7 +123,7 @@ def _ingest_feed(spark, raw_df, name, store, lo, hi, job_id, batch_prefix, clock
         candidates = cand.join(known, names, "left_anti").drop(*names)
     new = first_arrivals(candidates, keys, names, key_is_null(feed))
     load_ts = F.lit(clock).cast("timestamp_ntz") if clock else F.col("received_at")
-    new = new.withColumn("batch_id", run_batch_id(batch_prefix)).withColumn("load_timestamp", load_ts)
+    new = new.withColumn("batch_id", F.lit(batch_id) if batch_id else run_batch_id(batch_prefix)).withColumn("load_timestamp", load_ts)
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         appended = {r["run_date"]: r["n"] for r in new.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -133,21 +133,21 @@ def _ingest_feed(spark, raw_df, name, store, lo, hi, job_id, batch_prefix, clock
                                   "last_run": hi.isoformat()}, before_commit=hook,
         )
     except Exception as exc:
-        audit.add(table_name=name, batch_id=f"{batch_prefix}-{lo:%Y%m%d}", run_date=lo, load_start_time=start,
+        audit.add(table_name=name, batch_id=batch_id or f"{batch_prefix}-{lo:%Y%m%d}", run_date=lo, load_start_time=start,
                   load_end_time=now(), status="FAILED", **error_fields(exc))
         raise
     finally:
         new.unpersist()
-    stored_now = spark.read.parquet(marker["path"]).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    stored_by_batch = {r["batch_id"]: r["n"] for r in stored_now}
+    stored_now = spark.read.parquet(marker["path"]).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    stored_by_day = {r["run_date"]: r["n"] for r in stored_now}
     end = now()
     for day in sorted(read_counts):
-        bid = f"{batch_prefix}-{day:%Y%m%d}"
+        bid = batch_id or f"{batch_prefix}-{day:%Y%m%d}"
         got = int(appended.get(day, 0))
         audit.add(
             table_name=name, batch_id=bid, run_date=day, source_row_count=int(read_counts[day]), rows_inserted=got,
             load_start_time=start, load_end_time=end,
-            status="SUCCESS" if got == int(stored_by_batch.get(bid, 0)) else "WARNING",
+            status="SUCCESS" if got == int(stored_by_day.get(day, 0)) else "WARNING",
         )
 
 
@@ -178,11 +178,15 @@ def _check_table(spark: SparkSession, path: str, keys: tuple[str, ...], required
 
 
 def silver_rebuild(
-    spark: SparkSession, store: TableStore, batch_id: str, clock: dt.datetime, fail_table: str | None = None
+    spark: SparkSession, store: TableStore, batch_id: str, clock: dt.datetime, fail_table: str | None = None,
+    log: AuditBatch | None = None,
 ) -> list[dict]:
-    """Rebuild every Silver table from all of Bronze, parents first, each replaced only once valid."""
+    """Rebuild every Silver table from all of Bronze, parents first, each replaced only once valid.
+
+    With ``log`` the entries are left to the caller's batch.
+    """
     bronze = read_bronze(store)
-    audit = AuditBatch("Silver", "silver_rebuild")
+    audit = log.part("Silver", "silver_rebuild") if log else AuditBatch("Silver", "silver_rebuild")
     parents: dict[str, DataFrame] = {}
     try:
         for spec in SILVER_SPECS:
@@ -213,7 +217,7 @@ def silver_rebuild(
                         F.lit(batch_id).alias("batch_id"), F.to_json(F.struct(*data)).alias("row"),
                         "_received_at", "_source_file",
                     )
-                    qm = store.write(q.coalesce(1), "silver", "quarantine", {"batch": batch_id, "table": spec.table})
+                    qm = store.write(q, "silver", "quarantine", {"batch": batch_id, "table": spec.table})
                     q_rows = spark.read.parquet(qm["path"]).count()
                 marker = store.write(stamped, "silver", spec.table, {"batch": batch_id}, before_commit=before_commit)
                 written = spark.read.parquet(marker["path"])
@@ -234,6 +238,11 @@ def silver_rebuild(
     return audit.entries
 
 
+def read_quarantine(store: TableStore, layer: str) -> DataFrame | None:
+    """Rows that the loads of ``layer`` set aside, once for each batch however often it was repeated."""
+    return store.read_newest(layer, "quarantine", ("batch", "table"))
+
+
 def range_start(key: F.Column) -> F.Column:
     """Start bound of the purchase-year range holding a date key (0 for the open first range)."""
     e = F.when(key < RANGE_BOUNDS[0], F.lit(0))
@@ -242,6 +251,21 @@ def range_start(key: F.Column) -> F.Column:
     return e.otherwise(F.lit(RANGE_BOUNDS[-1])).cast("int")
 
 
+def by_range(table: DataFrame) -> tuple[DataFrame, dict]:
+    """A large fact dealt over tasks by purchase date, and how to write it: ranges as folders, files in date order."""
+    table = table.withColumn("purchase_range", range_start(F.col("purchase_date_key")))
+    order = ["purchase_range", "purchase_date_key"]
+    return table.repartitionByRange(*order), {"partition_by": ["purchase_range"], "sort_within": order}
+
+
+def read_fact_between(store: TableStore, name: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows of a stored large fact bought from ``first`` to ``last``, reading only the ranges that can hold them."""
+    low, high = (int(d.strftime("%Y%m%d")) for d in (first, last))
+    ranges = [a for a, b in zip((0, *RANGE_BOUNDS), (*RANGE_BOUNDS, 1 << 31)) if a <= high and low < b]
+    rows = store.read_latest("gold", name).where(F.col("purchase_range").isin(ranges))
+    return rows.where(F.col("purchase_date_key").between(low, high)).drop("purchase_range")
+
+
 def read_silver(store: TableStore) -> dict[str, DataFrame]:
     return {s.table: store.read_latest("silver", s.table) for s in SILVER_SPECS}
 
@@ -270,16 +294,21 @@ def gold_load(
     start: dt.date = G.CALENDAR_START,
     end: dt.date = G.CALENDAR_END,
     fail_table: str | None = None,
+    log: AuditBatch | None = None,
 ) -> list[dict]:
-    """Load the star schema from the stored Silver tables into stored Gold, dimensions first."""
+    """Load the star schema from the stored Silver tables into stored Gold, dimensions first.
+
+    Silver rows that no fact takes go to the Gold quarantine. With ``log`` the entries are left to the caller's batch.
+    """
     silver = read_silver(store)
     existing = read_gold(store)
     silver_batches = {}
     for t in MAIN_SOURCE.values():
         c = store.commits("silver", t)
         silver_batches[t] = c[-1].get("batch") if c else None
-    audit = AuditBatch("Gold", "gold_load")
+    audit = log.part("Gold", "gold_load") if log else AuditBatch("Gold", "gold_load")
     state = {"start": now()}
+    waiting = [*G.GOLD_ORDER, "quarantine"]
 
     def on_table(name: str, res: G.LoadResult) -> DataFrame:
         t0 = state["start"]
@@ -294,23 +323,16 @@ def gold_load(
                 table = tagged.drop("_action")
         else:
             ins, upd = res.counts()
-        part, sort = None, None
+        how = {}
         if name in PARTITIONED_FACTS:
-            table = table.withColumn("purchase_range", range_start(F.col("purchase_date_key")))
-            table = table.repartition("purchase_range")
-            part, sort = ["purchase_range"], ["purchase_date_key"]
+            table, how = by_range(table)
 
         def before_commit(path):
             if name == fail_table:
                 raise RuntimeError(f"write of {name} aborted")
 
         try:
-            marker = store.write(table, "gold", name, {"batch": batch_id}, partition_by=part, sort_within=sort,
-                                 before_commit=before_commit)
-        except Exception as exc:
-            audit.add(table_name=name, batch_id=batch_id, load_start_time=t0, load_end_time=now(), status="FAILED",
-                      **error_fields(exc))
-            raise
+            marker = store.write(table, "gold", name, {"batch": batch_id}, before_commit=before_commit, **how)
         finally:
             if tagged is not None:
                 tagged.unpersist()
@@ -323,10 +345,17 @@ def gold_load(
             load_start_time=t0, load_end_time=now(), status="SUCCESS",
         )
         state["start"] = now()
+        waiting.remove(name)
         return written.drop("purchase_range") if "purchase_range" in written.columns else written
 
     try:
-        G.load_gold(silver, clock, existing=existing, start=start, end=end, on_table=on_table, batch_id=batch_id)
+        gold = G.load_gold(silver, clock, existing=existing, start=start, end=end, on_table=on_table, batch_id=batch_id)
+        left = G.left_out(silver, gold["fact_orders"], start, end).withColumn("batch_id", F.lit(batch_id))
+        store.write(left, "gold", "quarantine", {"batch": batch_id})
+    except Exception as exc:
+        audit.add(table_name=waiting[0], batch_id=batch_id, load_start_time=state["start"], load_end_time=now(),
+                  status="FAILED", **error_fields(exc))
+        raise
     finally:
         audit.flush(store)
     return audit.entries
@@ -344,9 +373,10 @@ def daily_run(
 ) -> DailyRun:
     """Ingest the files received on ``run_date``, rebuild Silver, load Gold and refresh the four reports.
 
-    Bronze is first brought up to the day before ``run_date`` (resuming the
-    catch-up ingest if it was cut short); the layers then run strictly in
-    order and stop at the first failure.
+    Bronze is first brought up to the day before ``run_date``, reading only
+    days that no job has stored yet; the layers then run strictly in order
+    and stop at the first failure. All their log rows share one batch, and
+    repeating a run leaves every table as it was.
     """
     from vitrine.plans import reports as R
 
@@ -354,11 +384,14 @@ def daily_run(
     earlier = [d for d in days if d < run_date]
     if earlier:
         ingest(spark, raw, store, earlier, job_id="catch-up", resume=True)
-    entries = ingest(spark, raw, store, [d for d in days if d == run_date], job_id=batch_id, batch_prefix=batch_id,
-                     clock=clock)
-    entries = list(entries)
-    entries += silver_rebuild(spark, store, batch_id, clock)
-    entries += gold_load(spark, store, batch_id, clock)
+    log = AuditBatch("Daily", "daily_run")
+    try:
+        ingest(spark, raw, store, [d for d in days if d == run_date], job_id=batch_id, clock=clock, resume=True,
+               batch_id=batch_id, log=log)
+        silver_rebuild(spark, store, batch_id, clock, log=log)
+        gold_load(spark, store, batch_id, clock, log=log)
+    finally:
+        log.flush(store)
     gold = read_gold(store)
     reports = {
         "yoy_category_growth": R.yoy_category_growth(gold),
@@ -367,5 +400,5 @@ def daily_run(
         "review_score_by_delay": R.review_score_by_delay(gold),
     }
     for name, df in reports.items():
-        store.write(df.coalesce(1), "reports", name, {"batch": batch_id})
-    return DailyRun(entries, {n: store.read_latest("reports", n) for n in reports})
+        store.write(df, "reports", name, {"batch": batch_id})
+    return DailyRun(log.entries, {n: store.read_latest("reports", n) for n in reports})

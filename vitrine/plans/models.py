@@ -132,6 +132,8 @@ def rfm_kmeans(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFrame:
     cols = ["z_recency", "z_frequency", "z_monetary"]
     ranked, n = global_positions(z, [F.col("customer_key").asc()], "_pos")
     z = ranked.drop("_pos").persist()
+    if not n:
+        return z.select("customer_key", F.lit(0).alias("cluster"), *cols)
     picks = [(2 * i + 1) * n // (2 * k) + 1 for i in range(k)]
     rows = {r["_pos"]: r for r in ranked.where(F.col("_pos").isin(picks)).collect()}
     centers = [[float(rows[p][c]) for c in cols] for p in picks]

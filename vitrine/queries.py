@@ -475,9 +475,8 @@ def partitioned_fact_items(spark, feed_dir):
     store = _store(spark, "partitioned")
     parts = []
     for name in J.PARTITIONED_FACTS:
-        table = g[name].withColumn("purchase_range", J.range_start(F.col("purchase_date_key")))
-        store.write(table.repartition("purchase_range"), "gold", name, partition_by=["purchase_range"],
-                    sort_within=["purchase_date_key"])
+        table, how = J.by_range(g[name])
+        store.write(table, "gold", name, **how)
         back = store.read_latest("gold", name)
         parts.append(back.groupBy("purchase_range").agg(
             F.count(F.lit(1)).cast("long").alias("row_count"),
@@ -488,6 +487,33 @@ def partitioned_fact_items(spark, feed_dir):
     return reduce(DataFrame.unionByName, parts)
 
 
+def gold_quarantine(spark, feed_dir):
+    """Every Silver row that the star schema leaves out, with the reason, as stored by the Gold load."""
+    _, store = _full_load(spark, feed_dir, "gold-quarantine")
+    return J.read_quarantine(store, "gold").select("fact", "row_key", "reason")
+
+
+def daily_sales_in_period(spark, feed_dir, first_day=dt.date(2017, 11, 15), last_day=dt.date(2018, 1, 15)):
+    """Orders, items and revenue of each day of a period, read from the stored ranges that hold it."""
+    gold = Warehouse(spark, feed_dir).gold({"fact_order_items"})
+    store = _store(spark, "daily-sales")
+    table, how = J.by_range(gold["fact_order_items"])
+    store.write(table, "gold", "fact_order_items", **how)
+    items = J.read_fact_between(store, "fact_order_items", first_day - dt.timedelta(days=6), last_day)
+    return A.daily_sales(items, first_day, last_day)
+
+
+def delivery_sla_by_seller_state(spark, feed_dir):
+    """Share of late deliveries from each seller state to each customer state."""
+    return A.delivery_sla_by_seller_state(
+        _gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_seller", "dim_customer"}))
+
+
+def categories_bought_together(spark, feed_dir):
+    """Pairs of product categories in the same order, and how much more often than chance."""
+    return A.categories_bought_together(_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
+
+
 def customer_history_replay(spark, feed_dir):
     """Customer dimension history after one load per arrival month."""
     return H.customer_history_replay(spark, feed_dir)

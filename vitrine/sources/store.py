@@ -108,6 +108,14 @@ class TableStore:
             return None
         return self.spark.read.parquet(c[-1]["path"])
 
+    def read_newest(self, layer: str, table: str, by: tuple[str, ...]) -> DataFrame | None:
+        """Union of the newest committed unit for each combination of the markers ``by``, or None.
+
+        A repeated batch thus replaces what it wrote before.
+        """
+        newest = {tuple(m.get(k) for k in by): m["path"] for m in self.commits(layer, table)}
+        return self.spark.read.parquet(*newest.values()) if newest else None
+
     def read_all(self, layer: str, table: str, schema=None) -> DataFrame | None:
         """Union of every committed unit of an append table, or None."""
         c = self.commits(layer, table)
