@@ -18,21 +18,24 @@ from vitrine.llm.simhash import near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules. Of rows that share an id, all go if one fails."""
-    judged = judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    failed = judged.where("not kept").select(F.col("doc_id").alias("_failed")).distinct()
-    return docs.join(failed, F.col("doc_id").eqNullSafe(F.col("_failed")), "left_anti")
+    """Documents that pass the quality rules. Rows that share an id are judged each by its own text."""
+    judged = judge(docs, spark.read.parquet(f"{folder}/labels.parquet"), whole_rows=True)
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once if its row is repeated.
 
-    Documents without an id are in no group of their own and stay.
+    Documents without an id are in no group of their own and stay. Copies are a steady share of
+    a corpus, too many to broadcast from a large one, so the texts are shuffled once at every size.
     """
     found = near_duplicates(docs.where("doc_id is not null"), shingle=3, distance=2)
-    groups = stored(found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")))
+    groups = stored(
+        found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .where("first < doc_id or rows > 1")
+    )
     dropped = groups.where("first < doc_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("rows > 1 and first = doc_id").select("doc_id")
     if repeated.isEmpty():
         return kept
@@ -42,7 +45,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
+    found = stored(contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct())
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -126,16 +126,21 @@ def choose_cutoffs(labelled: DataFrame, risk: float = 0.02, error: float = 0.05)
     return cutoffs
 
 
-def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05, whole_rows: bool = False) -> DataFrame:
     """Add the counts of each text, ``base_failed`` and ``kept`` to ``doc_id`` and ``lang`` of each row.
 
     Strata are languages; a null language is one of its own. A null text counts as empty, and fails the base
     rules as any text of under ten words. Labels that contradict each other count as bad. Repeated rows are
-    judged each. Documents that fail the base rules take no part in choosing the cutoffs.
+    judged each. Documents that fail the base rules take no part in choosing the cutoffs. With ``whole_rows``, the
+    struct ``row`` holds all columns of ``docs``, so that a filter needn't join the verdicts to the texts.
     """
+    carried = ["doc_id", "stratum", *(["row"] if whole_rows else [])]
     measured = stored(
-        docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), F.coalesce("text", F.lit("")).cast("binary").alias("t"))
-        .select("doc_id", "stratum", text_counts("t").alias("c")).select("doc_id", "stratum", "c.*")
+        docs.select(
+            "doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), F.coalesce("text", F.lit("")).cast("binary").alias("t"),
+            *([F.struct("*").alias("row")] if whole_rows else []),
+        )
+        .select(*carried, text_counts("t").alias("c")).select(*carried, "c.*")
         .withColumn("base_failed", F.expr(BASE_FAILED))
     )
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
