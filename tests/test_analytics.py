@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.plans import analytics as A
+from vitrine.plans import reports as R
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,17 @@ def test_daily_sales_fill_empty_days(gold):
     rows = A.daily_sales(gold["fact_order_items"], dt.date(2018, 1, 1), dt.date(2018, 1, 4)).orderBy("sale_date").collect()
     assert [(r["sale_date"].day, r["orders"], r["items"], float(r["revenue"])) for r in rows] == [(1, 1, 3, 15), (2, 0, 0, 0), (3, 1, 2, 8), (4, 0, 0, 0)]
     assert [r["revenue_7_days"] for r in rows] == [pytest.approx(x / 7) for x in (22, 22, 30, 30)]
+
+
+def test_seller_scorecard_weighs_each_order_once(spark, gold):
+    reviews = spark.createDataFrame([("a", 5), ("a", 2), ("b", 4), ("c", None)], "order_id string, review_score int")
+    items = gold["fact_order_items"].withColumn("freight_value", F.lit(1).cast("decimal(12,2)"))
+    rows = A.seller_scorecard(gold | {"fact_order_items": items, "fact_reviews": reviews}).collect()
+    assert {r[0]: tuple(r)[1:] for r in rows} == {
+        1: (2, 4, 23, 4, pytest.approx(11 / 3), 0.5), 2: (2, 2, 7, 2, 3.5, 1.0), -1: (1, 1, 0, 1, None, None)}
+
+
+def test_recency_frequency_and_spend(gold):
+    orders = gold["fact_orders"].withColumn("purchase_date_key", F.lit(20180103))
+    rows = R.rfm_base(gold | {"fact_orders": orders}, dt.date(2018, 1, 10)).collect()
+    assert {r[0]: tuple(r)[1:] for r in rows} == {1: (7, 2, 23), 2: (7, 1, 7)}

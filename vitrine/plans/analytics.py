@@ -27,34 +27,28 @@ def _days(later_key: str, earlier_key: str):
 
 
 def seller_scorecard(gold) -> DataFrame:
-    """Per seller: delivered orders, items, revenue, freight, mean review score and late share."""
-    o = _delivered_orders(gold["fact_orders"]).select(
-        F.col("order_id").alias("_oid"), "delivered_date_key", "estimated_delivery_date_key"
-    )
-    i = gold["fact_order_items"]
-    lines = i.join(o, i["order_id"] == o["_oid"], "inner")
-    base = lines.groupBy("seller_key").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("items"),
-        F.sum("price").cast("decimal(38,2)").alias("revenue"),
-        F.sum("freight_value").cast("decimal(38,2)").alias("freight"),
-    )
-    pairs = lines.select("seller_key", "order_id", "delivered_date_key", "estimated_delivery_date_key").distinct()
-    both = F.col("delivered_date_key").isNotNull() & F.col("estimated_delivery_date_key").isNotNull()
-    late = pairs.groupBy("seller_key").agg(
-        F.avg(
-            F.when(both, (F.col("delivered_date_key") > F.col("estimated_delivery_date_key")).cast("double"))
-        ).alias("late_share")
+    """Per seller: delivered orders, items, revenue, freight, mean review score and late share.
+
+    Lines are summed to one row per seller and order first, so every measure comes from a single join of the
+    facts, all on the order's partitioning.
+    """
+    late = (F.col("delivered_date_key") > F.col("estimated_delivery_date_key")).cast("double")
+    orders = _delivered_orders(gold["fact_orders"]).select("order_id", late.alias("late"))
+    scores = gold["fact_reviews"].groupBy("order_id").agg(
+        F.sum("review_score").alias("score_sum"), F.count("review_score").alias("scores")
     )
-    r = gold["fact_reviews"].select(F.col("order_id").alias("_roid"), "review_score")
-    scores = (
-        pairs.join(r, pairs["order_id"] == r["_roid"], "inner")
-        .groupBy("seller_key")
-        .agg(F.avg(F.col("review_score").cast("double")).alias("avg_review_score"))
+    sold = gold["fact_order_items"].select("order_id", "seller_key", "price", "freight_value").join(orders, "order_id")
+    per_order = sold.groupBy("order_id", "seller_key").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"),
+        F.max("late").alias("late"),
     )
-    return base.join(scores, "seller_key", "left").join(late, "seller_key", "left").select(
-        F.col("seller_key").cast("long"), F.col("orders").cast("long"), F.col("items").cast("long"), "revenue",
-        "freight", "avg_review_score", "late_share",
+    return per_order.join(scores, "order_id", "left").groupBy(F.col("seller_key").cast("long").alias("seller_key")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("items").alias("items"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("freight").cast("decimal(38,2)").alias("freight"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("scores")).alias("avg_review_score"),
+        F.avg("late").alias("late_share"),
     )
 
 

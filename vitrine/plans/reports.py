@@ -18,9 +18,9 @@ from vitrine.operators.ranking import global_positions, ntile_of
 RFM_AS_OF = dt.date(2018, 10, 17)
 
 
-def _delivered_lines(fact_order_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+def _delivered_lines(fact_order_items: DataFrame, fact_orders: DataFrame, *order_columns: str) -> DataFrame:
     o = fact_orders.where(C.is_delivered(F.col("order_status"))).select(
-        F.col("order_id").alias("_oid"), F.col("purchase_date_key").alias("_order_date_key")
+        F.col("order_id").alias("_oid"), F.col("purchase_date_key").alias("_order_date_key"), *order_columns
     )
     i = fact_order_items
     return i.join(o, i["order_id"] == o["_oid"], "inner").drop("_oid")
@@ -77,9 +77,7 @@ def monthly_revenue_trend(gold, month_order: str = "name") -> DataFrame:
 
 def rfm_base(gold, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Recency, frequency and price-only spend per customer key over delivered orders with items."""
-    lines = _delivered_lines(gold["fact_order_items"], gold["fact_orders"])
-    o = gold["fact_orders"].select(F.col("order_id").alias("_o2"), "customer_key")
-    lines = lines.join(o, lines["order_id"] == o["_o2"], "inner")
+    lines = _delivered_lines(gold["fact_order_items"], gold["fact_orders"], "customer_key")
     return lines.groupBy("customer_key").agg(
         F.datediff(F.lit(as_of), F.max(C.key_to_date(F.col("_order_date_key")))).alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),
