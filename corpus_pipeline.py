@@ -14,7 +14,7 @@ from vitrine.llm.decontamination import contaminated
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.personal_data import redacted, train, with_personal_data
 from vitrine.llm.quality import judge
-from vitrine.llm.simhash import near_duplicates
+from vitrine.llm.simhash import fingerprints, near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,23 +24,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once if its row is repeated.
+    """One document of each group of near duplicates: the one with the smallest id, once if its row is repeated.
 
-    Documents without an id are in no group of their own and stay. Copies are a steady share of
-    a corpus, too many to broadcast from a large one, so the texts are shuffled once at every size.
+    Different texts that share an id are judged each by its own text. Documents without an id are in no group of their
+    own and stay. Copies are a steady share of a corpus, too many to broadcast from a large one, so the texts are
+    shuffled once at every size.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), shingle=3, distance=2)
-    groups = stored(
+    found = stored(near_duplicates(docs.where("doc_id is not null"), shingle=3, distance=2))
+    ids = stored(
         found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows"))
         .where("first < doc_id or rows > 1")
     )
-    dropped = groups.where("first < doc_id").select("doc_id")
-    kept = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("rows > 1 and first = doc_id").select("doc_id")
-    if repeated.isEmpty():
+    kept = docs.join(ids.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    shared = ids.where("rows > 1").select("doc_id")
+    if shared.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    first = found.where("component_id = doc_id").join(shared, "doc_id", "left_semi").select("doc_id", "fingerprint", "root").distinct()
+    once = (
+        docs.join(shared, "doc_id", "left_semi").select("doc_id", fingerprints(F.col("text"), 3).alias("fingerprint"), F.struct(*docs.columns).alias("row"))
+        .join(first, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "root"]).select("row.*")
+    )
+    return kept.unionByName(once)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -293,6 +293,17 @@ def test_language_model_scores(docs):
         assert r["score"] == pytest.approx(sum(math.log10(p(h, x)) for h, x in pairs(w)))
 
 
+def test_one_text_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    a, b, c = (prose(80, seed) for seed in (1, 2, 3))
+    rows = [(1, a), (2, a), (3, b), (3, b), (4, a), (4, c), (5, b), (6, c), (7, None), (7, ""), (8, " "), (None, a)]
+    docs = common.stored(spark.createDataFrame([(i, t, "en", "k") for i, t in rows], SCHEMA))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"] or "") for r in kept.collect()) == Counter([(1, a), (3, b), (4, c), (7, ""), (None, a)])
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 

@@ -11,7 +11,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import documents, stored
@@ -35,6 +35,16 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
+def fingerprints(text: Column, shingle: int) -> Column:
+    """The fingerprint of each text as a long; a null text counts as empty."""
+
+    @F.arrow_udf("long")
+    def codes(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle) for t in texts.to_pylist()], np.uint64).view(np.int64))
+
+    return codes(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def gray_rank(codes: np.ndarray) -> np.ndarray:
     """Place of each code in the order where neighbours differ in one bit."""
     rank = codes.copy()
@@ -138,24 +148,20 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (a long) and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``fingerprint`` (a long), ``component_id`` and ``root`` for each row of ``docs``.
 
     Documents are linked if their fingerprints differ in at most ``distance`` bits; a component's id is its smallest
-    ``doc_id``. A null text counts as empty; texts without words have fingerprint 0 and are
+    ``doc_id`` and its root its smallest fingerprint, which tells components apart where different texts share an id.
+    A null text counts as empty; texts without words have fingerprint 0 and are
     linked like any others. Rows with a null id take part and get their component's id. Repeated rows stay.
     """
-
-    @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t, shingle) for t in texts.to_pylist()], np.uint64).view(np.int64))
-
-    rows = stored(docs.select("doc_id", fingerprints(F.coalesce("text", F.lit("")).cast("binary")).alias("fingerprint")))
+    rows = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")))
     codes = stored(rows.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("first")))
     roots = components(near_links(codes, distance))
     grouped = codes.join(roots, codes["code"] == roots["node"], "left").select("code", "first", F.coalesce("root", "code").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_code = grouped.join(ids, "root").select(F.col("code").alias("fingerprint"), "component_id")
-    return rows.join(by_code, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    by_code = grouped.join(ids, "root").select(F.col("code").alias("fingerprint"), "component_id", "root")
+    return rows.join(by_code, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
