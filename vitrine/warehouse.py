@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from vitrine.plans.bronze import bronze_history
 from vitrine.plans.gold import GOLD_SILVER_INPUTS, Gold, gold_closure, load_gold
+from vitrine.plans.jobs import scratch_root
 from vitrine.plans.silver import Silver, build_silver
 from vitrine.sources.feeds import FEEDS, read_raw_feeds
+from vitrine.sources.store import TableStore
 
 
 def load_clock(raw: dict[str, DataFrame]) -> dt.datetime:
@@ -61,19 +63,25 @@ class Warehouse:
         return build_silver(self.bronze, only)
 
     def materialized_silver(self, only: set[str] | None = None) -> Silver:
-        """Silver tables (``only`` and their parents), each checkpointed once to reliable storage.
+        """Silver tables (``only`` and their parents), each written once to the shared checkpoint folder.
 
         Gold reads a Silver table several times (key ranking, joins), so each
-        is computed once and read back from the checkpoint directory, which
-        also cuts the lineage a lost executor would otherwise replay.
+        is computed once. As Parquet tables they let every reader open only the
+        columns that it needs and give the planner their sizes, and a lost
+        executor has no lineage to replay.
         """
         def keep(name: str, df: DataFrame) -> DataFrame:
             if name not in self._silver_done:
-                self._silver_done[name] = df.checkpoint(eager=True)
+                self._scratch.write(df, "silver", name)
+                self._silver_done[name] = self._scratch.read_latest("silver", name)
             return self._silver_done[name]
 
         return build_silver(self.bronze, only, on_table=keep)
 
+    @cached_property
+    def _scratch(self) -> TableStore:
+        return TableStore(self.spark, scratch_root(self.spark, "silver"))
+
     @cached_property
     def _silver_done(self) -> dict[str, DataFrame]:
         return {}
