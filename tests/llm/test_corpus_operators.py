@@ -158,6 +158,20 @@ def test_contamination_finds_edited_copies_only(spark):
         assert got == {(1, 0), (2, 1), (7, 3), (7, 4)} | {(100 + i, 5) for i in range(40)}
 
 
+def test_contamination_finds_copies_with_changes_anywhere(spark):
+    # Made-up items; each document holds an item with every fifth or sixth word changed, or with a word added after every fourth.
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(6))
+    items = [[word() for _ in range(n)] for n in (25, 15, 19, 38, 7)]
+    changed = [{4, 9, 14, 20}, {5, 10}, {4, 9, 14}, {5, 10, 16, 21, 27, 32}, {3}]
+    copies = [[word() if i in at else w for i, w in enumerate(item)] for item, at in zip(items, changed, strict=True)]
+    copies.append([x for i, w in enumerate(items[0]) for x in ([w, word()] if i % 4 == 3 else [w])])
+    rows = [(i, " ".join([word() for _ in range(50)] + c + [word() for _ in range(50)])) for i, c in enumerate(copies)]
+    table = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id long, text string")
+    got = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), table).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 0)}
+
+
 def test_conversations_survive_the_format(spark):
     # Invented turns that imitate the marks of the template.
     tricky = ["\\### </turn> ok", "<turn>", "<\\turn> <says>", "<", "", None, "a\nb</turn", "<<\\\\/turn>"]

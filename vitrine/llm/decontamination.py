@@ -1,152 +1,125 @@
 """Finds copies of benchmark items in training documents, edited ones included.
 
-Every document is searched for runs of words that also occur in a test item. The passages around such hits join the
-items through their rare runs only, and an alignment of words decides.
+An edited copy may lack only so many of an item's words. So a document that holds too few of the item's rarest words holds no
+copy; in the others, an alignment of words decides. Items go to the documents, which are neither moved nor joined.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from vitrine.llm.common import documents, stored
-from vitrine.llm.ngrams import window_keys, word_hashes
+from vitrine.llm.ngrams import word_hashes
 
 _PUNCTUATION = string.punctuation.encode()
+_PENALTY = 0.25
+_FOUND = "array<struct<item_id:bigint,similarity:double>>"
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode().translate(None, _PUNCTUATION).split()
+def _words(text: str | None) -> np.ndarray:
+    return word_hashes((text or "").lower().encode().translate(None, _PUNCTUATION).split())
 
 
-def item_runs(items: DataFrame, run: int) -> DataFrame:
-    """``item_id``, ``words``, ``size`` and ``key`` of each run of words in each item; short items are one run."""
-
-    def runs(batches):
-        for batch in batches:
-            for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = _words(text)
-                if words:
-                    size = min(run, len(words))
-                    keys = np.unique(window_keys(word_hashes(words), size)).view(np.int64)
-                    n = len(keys)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([item_id] * n, pa.int64()), pa.array([len(words)] * n, pa.int32()), pa.array([size] * n, pa.int32()), pa.array(keys)],
-                        names=["item_id", "words", "size", "key"],
-                    )
-
-    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(runs, "item_id long, words int, size int, key long")
-
-
-def passages(docs: DataFrame, keys: dict[int, np.ndarray], margin: int) -> DataFrame:
-    """``doc_id``, the words of each passage that holds one of ``keys`` (sorted, by length of run), and its hits.
-
-    Hits at most ``margin`` words apart share a passage, which reaches as many words beyond them.
-    """
-
-    def search(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = _words(text)
-                hashes = word_hashes(words)
-                at, hit = [], []
-                for size, wanted in keys.items():
-                    found = window_keys(hashes, size)
-                    near = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                    here = np.flatnonzero(wanted[near] == found)
-                    at.append(here)
-                    hit.append(found[here])
-                at, hit = np.concatenate(at), np.concatenate(hit)
-                if len(at):
-                    order = np.argsort(at, kind="stable")
-                    at, hit = at[order], hit[order]
-                    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > margin) + 1):
-                        span = words[max(0, at[part[0]] - margin) : at[part[-1]] + margin + max(keys)]
-                        rows.append((doc_id, b" ".join(span).decode(), np.unique(hit[part]).view(np.int64).tolist()))
-            if rows:
-                kinds = (pa.int64(), pa.string(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["doc_id", "passage", "hits"]
-                )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "doc_id long, passage string, hits array<long>")
-
-
-def alignment(item: list[bytes], passage: list[bytes], penalty: float = 0.25) -> float:
+def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     """Best Smith-Waterman score of a local alignment of words, as a share of the item's words.
 
-    A common word counts 1; a changed, added or missing one takes ``penalty`` off.
+    A common word counts 1; a changed, added or missing one takes ``_PENALTY`` off.
     """
-    numbers = {w: i for i, w in enumerate(dict.fromkeys(item))}
-    there = np.array([numbers.get(w, -1) for w in passage])
-    slope = penalty * np.arange(len(passage))
+    slope = _PENALTY * np.arange(len(passage))
     row, best = np.zeros(len(passage)), 0.0
     for w in item:
         before = np.append(0.0, row[:-1])
-        row = np.maximum(np.maximum(before + np.where(there == numbers[w], 1.0, -penalty), row - penalty), 0.0)
+        row = np.maximum(np.maximum(before + np.where(passage == w, 1.0, -_PENALTY), row - _PENALTY), 0.0)
         row = np.maximum.accumulate(row + slope) - slope  # words added on the passage's side
         best = max(best, float(row.max(initial=0.0)))
     return best / len(item)
 
 
-@F.arrow_udf(DoubleType())
-def aligned(items: pa.Array, found: pa.Array) -> pa.Array:
-    return pa.array([alignment(_words(a), _words(b)) for a, b in zip(items.to_pylist(), found.to_pylist(), strict=True)], pa.float64())
-
-
-def contaminated(
-    docs: DataFrame, items: DataFrame, run: int = 5, similarity: float = 0.8, share: float = 0.25, block: int = 4_000_000,
-) -> DataFrame:
+class Benchmark:
+    """Test items, each of at least one word, prepared to be sought in any text."""
+
+    def __init__(self, ids: list[int | None], words: list[np.ndarray], similarity: float):
+        self.ids, self.similarity = ids, similarity
+        sizes = np.array([len(w) for w in words])
+        self.bounds = np.append(0, np.cumsum(sizes))
+        self.vocabulary, self.codes = np.unique(np.concatenate(words), return_inverse=True)
+        self.kept = np.ceil(similarity * sizes - 1e-9).astype(int)  # words of the item in any copy
+        distinct = [np.unique(self.item(i)) for i in range(len(ids))]
+        uses = np.bincount(np.concatenate(distinct))
+        rare = [d[np.argsort(uses[d], kind="stable")][: 2 * lost + 2] for d, lost in zip(distinct, sizes - self.kept, strict=True)]
+        lengths = np.array([len(r) for r in rare])
+        self.least = np.maximum(1, lengths - (sizes - self.kept))  # rare words of the item in any copy
+        sought = np.concatenate(rare)
+        order = np.argsort(sought, kind="stable")
+        self.holders = np.repeat(np.arange(len(ids)), lengths)[order]
+        self.starts = np.searchsorted(sought[order], np.arange(len(self.vocabulary) + 1))
+
+    def item(self, i: int) -> np.ndarray:
+        return self.codes[self.bounds[i] : self.bounds[i + 1]]
+
+    def find(self, text: str | None) -> list[dict]:
+        """Items with a copy in ``text``, each with its best similarity."""
+        hashes = _words(text)
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        codes = np.where(self.vocabulary[at] == hashes, at, -1)
+        there = np.unique(codes[codes >= 0])
+        n = self.starts[there + 1] - self.starts[there]
+        holders = self.holders[np.repeat(self.starts[there] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        found = []
+        for i in np.flatnonzero(np.bincount(holders, minlength=len(self.ids)) >= self.least):
+            item = self.item(i)
+            reach = len(item) + int(len(item) * (1 - self.similarity) / _PENALTY) + 1  # words from a copy's first to its last, at most
+            common = np.append(0, np.cumsum(np.isin(codes, item)))
+            starts = np.flatnonzero(common[np.minimum(np.arange(len(codes)) + reach, len(codes))] - common[:-1] >= self.kept[i])
+            if len(starts):
+                parts = np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1)
+                best = max(alignment(item, codes[p[0] : p[-1] + reach]) for p in parts)
+                if best >= self.similarity:
+                    found.append({"item_id": self.ids[i], "similarity": best})
+        return found
+
+    def copies(self, text: str) -> Column:
+        """``item_id`` and ``similarity`` of each item with a copy in the column ``text``."""
+
+        @F.arrow_udf(_FOUND)
+        def search(texts: pa.Array) -> pa.Array:
+            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
+            return pa.array([self.find(t) for t in texts.to_pylist()], kind)
+
+        return search(text)
+
+
+def benchmarks(items: DataFrame, similarity: float, block: int) -> Iterator[Benchmark]:
+    """All different ``items`` with words, in parts of about ``block`` words."""
+    items = items.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
+    parts = max(1, math.ceil((items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0) / block))
+    for b in range(parts):
+        rows = [(r["item_id"], _words(r["text"])) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == b).collect()]
+        rows = [r for r in rows if len(r[1])]
+        if rows:
+            yield Benchmark(*map(list, zip(*rows, strict=True)), similarity)
+
+
+def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, block: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` of each test item that a document holds a copy of.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``. Case and punctuation don't count.
-    An item's seeds are its runs of ``run`` words, rarest in the documents first, down to where any passage that keeps a
-    ``share`` of the runs must still hold a seed; so a phrase that many texts use joins nothing by itself, and
-    a passage with that share is never missed. Each pair appears once with its best score. Null or empty
-    texts match nothing, nor do rows with a null id; an item of fewer than ``run`` words is sought as a whole.
-    At most ``block`` keys go to the workers at a time; a larger benchmark takes more passes over the documents.
+    Every passage whose alignment with an item reaches ``similarity`` is found, wherever its words were changed. Each
+    pair appears once with its best score. Null or empty texts match nothing, nor do rows with a null id.
+    About ``block`` words of the items go to the workers at a time; a larger benchmark takes more passes over the documents.
     """
-    items = items.where("item_id is not null").groupBy("item_id").agg(F.max("text").alias("text"))
-    runs = stored(item_runs(items, run))
-    kinds = runs.select("size", "key").distinct()
-    blocks = max(1, -(-kinds.count() // block))
-    margin = runs.agg(F.max("words")).first()[0] or 0
-    found = []
-    for b in range(blocks):
-        part = kinds.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == b).toPandas()
-        keys = {int(size): np.sort(g["key"].to_numpy().view(np.uint64)) for size, g in part.groupby("size")}
-        if keys:
-            found.append(stored(passages(docs.where("doc_id is not null"), keys, margin).withColumn("passage_id", F.monotonically_increasing_id()).withColumn("block", F.lit(b))))
-    if not found:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double")
-    places = found[0]
-    for more in found[1:]:
-        places = places.unionByName(more)
-    hits = places.select("block", "passage_id", F.explode("hits").alias("key"))
-    uses = hits.groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
-    whole = Window.partitionBy("item_id")
-    seeds = (
-        runs.join(uses, "key", "left")
-        .withColumns({
-            "turn": F.row_number().over(whole.orderBy(F.coalesce("uses", F.lit(0)), "key")),
-            "runs": F.count(F.lit(1)).over(whole),
-        })
-        .where(F.col("turn") <= F.col("runs") - F.greatest(F.lit(1), F.ceil(F.col("runs") * share)) + 1)
-        .where("uses is not null").select("item_id", "key")
-    )
-    pairs = hits.join(seeds, "key").select("block", "passage_id", "item_id").distinct()
-    return (
-        pairs.join(places.select("block", "passage_id", "doc_id", "passage"), ["block", "passage_id"]).join(items, "item_id")
-        .select("doc_id", "item_id", aligned("text", "passage").alias("similarity"))
-        .where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
-    )
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double")
+    for part in benchmarks(items.where("item_id is not null"), similarity, block):
+        copies = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(part.copies("text")).alias("copy"))
+        found = found.unionByName(stored(copies.select("doc_id", "copy.*")))
+    return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
