@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import stored, tokenizer_file
-from vitrine.llm.decontamination import contaminated
+from vitrine.llm.decontamination import without_copies
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.personal_data import redacted, train, with_personal_data
 from vitrine.llm.quality import judge
@@ -48,9 +48,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = stored(contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item, each row judged by its own text."""
+    return without_copies(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

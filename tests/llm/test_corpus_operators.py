@@ -172,6 +172,17 @@ def test_contamination_finds_copies_with_changes_anywhere(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 0)}
 
 
+@pytest.mark.parametrize("block", [4_000_000, 30])
+def test_only_rows_with_benchmark_items_are_dropped(spark, block):
+    # Made-up items and documents.
+    items = [prose(30, 1), prose(30, 2)]
+    rows = [(1, f"so {items[0]} it is"), (1, "clean"), (None, items[1]), (None, "clean too"), (2, None), (2, "")]
+    table = spark.createDataFrame([(1, items[0]), (1, items[1]), (2, None), (3, "")], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.without_copies(docs, table, block=block).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "clean"), (None, "clean too"), (2, None), (2, "")])
+
+
 def test_conversations_survive_the_format(spark):
     # Invented turns that imitate the marks of the template.
     tricky = ["\\### </turn> ok", "<turn>", "<\\turn> <says>", "<", "", None, "a\nb</turn", "<<\\\\/turn>"]

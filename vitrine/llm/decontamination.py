@@ -122,6 +122,13 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, blo
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
+def without_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.8, block: int = 4_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds a copy of none of the ``items``; ids decide nothing, and may be null."""
+    for n, part in enumerate(benchmarks(items, similarity, block)):
+        docs = (stored(docs) if n else docs).where(F.size(part.copies("text")) == 0)
+    return docs
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
