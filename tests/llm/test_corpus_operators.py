@@ -283,6 +283,21 @@ def test_personal_data_base_spans(spark):
     assert clean[0]["t"] == "[email][email], é [email]" and clean[8]["t"] is None
 
 
+@pytest.mark.parametrize("trained", [False, True])
+def test_disguised_addresses_and_local_numbers_are_found(spark, trained):
+    # Invented addresses, numbers and credentials, with lookalikes.
+    cases = {
+        "write to jane (at) example.org.": ["jane (at) example.org"], "or jane[at]mail.example.org now": ["jane[at]mail.example.org"],
+        "ring 415-555-0199 today": ["415-555-0199"], "(415) 555-0199": ["(415) 555-0199"], "call me on 415 555 0199": ["415 555 0199"],
+        "we met (at) noon": [], "rows 250 300 4000": [], "order 415-555-0199": [], "115-055-0199": [], "415-555-0199-22": [],
+        "token = abcdefghij0123456789": ["abcdefghij0123456789"],
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "doc_id long, text string")
+    model = personal_data.train(docs) if trained else None
+    for r, (text, spans) in zip(personal_data.with_personal_data(docs, model).orderBy("doc_id").collect(), cases.items(), strict=True):
+        assert [text[s["start"] : s["end"]] for s in r["personal"]] == spans
+
+
 def test_trained_trees_find_unlisted_secrets(spark):
     # Invented credentials; lookalikes are long words.
     code = lambda i: hashlib.sha1(str(i).encode()).hexdigest()

@@ -1,15 +1,15 @@
 """Finds personal data with patterns and boosted trees, all in Spark's own expressions.
 
 Strict patterns give the spans that always count. Looser generators propose further, overlapping ones, and boosted trees
-score these by their format and surroundings. The trees are trained on a sample in which checksums, number ranges and
-assignments such as ``token = ...`` tell real data from lookalikes, and are then written out as one expression, so
+score these by their format and surroundings. The trees are trained on a sample in which checksums, number ranges, domains
+and the words before a span tell real data from lookalikes, and are then written out as one expression, so
 scoring needs no join and no second pass.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -30,11 +30,17 @@ BASE = {
 #: Generators without a strict form of their own.
 LOOSE = {
     "secret": r"(?:\G|(?<![A-Za-z0-9_]))(?=[A-Za-z_]{0,80}[0-9])[A-Za-z0-9_]{20,}+",
-    "address": r"(?:\G|(?<![A-Za-z0-9._]))[A-Za-z0-9._]{2,64}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9.-]++",
+    "address": r"(?:\G|(?<![A-Za-z0-9._]))[A-Za-z0-9._]{2,64}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+",
     "local_phone": r"(?<![0-9+(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
-_NEEDS = {"email": "@", "ip": ".", "phone": "+", "address": "("}
+#: A text without any of these characters has no match.
+_NEEDS = {"email": "@", "ip": ".", "phone": "+", "address": "(["}
 _ASSIGNED = r"(?i)(token|key|secret|password)\W{1,5}$"
+_DOMAIN = r"[)\]] ?(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}$"
+#: Area codes and exchanges start with 2 to 9. Numbers set apart by spaces alone need a word such as "call" before them.
+_DIALLED = r"^(?:\([2-9][0-9]{2}\)[ .-]|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}$"
+_CONTACT = r"(?i)\b(?:phone|telephone|telefon|tel|call|fax|mobile|cell|dial|contact|reach)\b[^0-9+]{0,16}$"
+_NOT_DIALLED = r"(?i)(?:\+[0-9 ().-]*|[0-9]{2}[.-]|[02-9][.-]|\b(?:order|invoice|part|sku|ref|ticket|item|serial|isbn|id)\b[^0-9+]{0,8})$"
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -52,7 +58,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         ),
         lambda done: done["spans"],
     )
-    possible = F.contains(text, F.lit(_NEEDS[kind])) if kind in _NEEDS else text.rlike("[0-9]")
+    possible = reduce(or_, [F.contains(text, F.lit(c)) for c in _NEEDS[kind]]) if kind in _NEEDS else text.rlike("[0-9]")
     return F.when(possible & text.rlike(pattern), placed).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,match:string>>"))
 
 
@@ -78,6 +84,19 @@ def _strict(span: Column) -> Column:
     )
 
 
+def _real(span: Column, text: Column) -> Column:
+    """Whether a span is surely personal data: by the strict rules, or for a loose generator by its form and the words before it."""
+    kind, match = span["kind"], span["match"]
+    before = F.substring(text, F.greatest(F.lit(1), span["start"] - 31), F.least(F.lit(32), span["start"]))
+    return (
+        F.when(kind == "secret", before.rlike(_ASSIGNED))
+        .when(kind == "address", match.rlike(_DOMAIN))
+        .when(kind == "local_phone", (match.rlike(_DIALLED) | before.rlike(_CONTACT)) & ~before.rlike(_NOT_DIALLED)
+              & ~F.substring(text, span["end"] + 1, F.lit(2)).rlike("^[.-][0-9]"))
+        .otherwise(span["strict"])
+    )
+
+
 def _features(span: Column, text: Column) -> Column:
     """Format and surroundings of a span as numbers."""
     match, size = span["match"], F.length(span["match"])
@@ -133,8 +152,7 @@ def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98, rounds
 
     Trained on the candidates in about ``sample`` documents. Two thirds fit the trees; on the others, each kind gets the
     lowest threshold above which a share ``precision`` of the candidates is real. A kind that never reaches it
-    gets none. The label of a generator without strict rules is whether its span is assigned to a name such as
-    ``token``, which the trees don't see. None if the sample lacks real or false candidates.
+    gets none. Labels follow the rules for spans that are surely real, which the trees don't see. None if the sample lacks real or false candidates.
     """
     share = min(1.0, sample / max(1, docs.count()))
     text = F.coalesce("text", F.lit(""))
@@ -142,8 +160,7 @@ def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98, rounds
         docs.sample(share, seed=1).select(text.alias("text")).select("text", F.explode(candidates(F.col("text"))).alias("s"))
         .select(
             "s.kind", _features(F.col("s"), F.col("text")).alias("f"), F.xxhash64("s.match").alias("part"),
-            (F.col("s.strict") | (~F.col("s.kind").isin(*BASE) & F.substring(
-                "text", F.greatest(F.lit(1), F.col("s.start") - 11), F.least(F.lit(12), F.col("s.start"))).rlike(_ASSIGNED))).cast("double").alias("label"),
+            _real(F.col("s"), F.col("text")).cast("double").alias("label"),
         )
     )
     fitted = F.pmod("part", F.lit(3)) < 2
@@ -168,7 +185,8 @@ def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98, rounds
 def with_personal_data(docs: DataFrame, model: Model | None) -> DataFrame:
     """Add ``personal``: spans with ``start``, ``end`` (code points, end exclusive), ``kind`` and ``strict``, by start.
 
-    Spans that meet the strict rules always count; ``model`` selects among the others, and without one none of them counts.
+    Spans that are surely real by the rules of their kind always count; ``model`` selects among the others, and without one
+    none of them counts.
     Spans of different kinds may overlap. Null and empty texts have no spans. Rows aren't joined or moved, so repeated rows
     and ids are harmless; a column with the name of the result is replaced.
     """
@@ -176,10 +194,10 @@ def with_personal_data(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def chosen(span: Column) -> Column:
         if not model or not model.thresholds:
-            return span["strict"]
+            return _real(span, text)
         least = F.create_map(*[F.lit(x) for item in model.thresholds.items() for x in item])
         score = F.transform(F.array(_features(span, text)), model.score)[0]  # computes the features once
-        return span["strict"] | F.coalesce(score >= F.try_element_at(least, span["kind"]), F.lit(False))
+        return _real(span, text) | F.coalesce(score >= F.try_element_at(least, span["kind"]), F.lit(False))
 
     rank = F.create_map(*[F.lit(x) for i, kind in enumerate(BASE | LOOSE) for x in (kind, i)])
     return docs.withColumn("personal", F.array_sort(F.transform(F.filter(candidates(text), chosen), lambda s: F.struct(
