@@ -309,6 +309,13 @@ def test_trained_trees_find_unlisted_secrets(spark):
     assert "secret" in {s["kind"] for s in found} and "secret" in model.thresholds
 
 
+def test_rare_kinds_are_counted_over_all_documents(spark):
+    # Invented credentials, in one of twenty texts; the numbers are made up too.
+    code = lambda i: f'token = "{hashlib.sha1(str(i).encode()).hexdigest()}"' if i % 20 == 0 else ""
+    rows = [(i, f"word {code(i)} more 10.0.0.{i % 250} and 4111 1111 1111 {i:04} end") for i in range(2000)]
+    assert "secret" in personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"), sample=300).thresholds
+
+
 def test_language_model_scores(docs):
     got = {(r["doc_id"], r["n_tokens"]): r for r in language_model.score_documents(docs, F.col("doc_id") % 5 == 0, shards=3).collect()}
     rows = [(i, i is None or i % 5 == 0, [*t.encode().lower().split(), None]) for i, t in texts(docs)]

@@ -150,27 +150,28 @@ class Model(NamedTuple):
 def train(docs: DataFrame, sample: int = 20_000, precision: float = 0.98, rounds: int = 10) -> Model | None:
     """Boosted trees with a threshold for each kind of span.
 
-    Trained on the candidates in about ``sample`` documents. Two thirds fit the trees; on the others, each kind gets the
+    Two thirds of the candidates in about ``sample`` documents fit the trees. On all others in ``docs``, each kind gets the
     lowest threshold above which a share ``precision`` of the candidates is real. A kind that never reaches it
     gets none. Labels follow the rules for spans that are surely real, which the trees don't see. None if the sample lacks real or false candidates.
     """
     share = min(1.0, sample / max(1, docs.count()))
     text = F.coalesce("text", F.lit(""))
     found = stored(
-        docs.sample(share, seed=1).select(text.alias("text")).select("text", F.explode(candidates(F.col("text"))).alias("s"))
+        docs.select(text.alias("text"), (F.rand(1) < share).alias("sampled"))
+        .select("text", "sampled", F.explode(candidates(F.col("text"))).alias("s"))
         .select(
-            "s.kind", _features(F.col("s"), F.col("text")).alias("f"), F.xxhash64("s.match").alias("part"),
+            "s.kind", _features(F.col("s"), F.col("text")).alias("f"),
+            (F.col("sampled") & (F.pmod(F.xxhash64("s.match"), F.lit(3)) < 2)).alias("fitted"),
             _real(F.col("s"), F.col("text")).cast("double").alias("label"),
         )
     )
-    fitted = F.pmod("part", F.lit(3)) < 2
-    if found.where(fitted).select("label").distinct().count() < 2:
+    if found.where("fitted").select("label").distinct().count() < 2:
         return None
-    rows = found.where(fitted).select("label", array_to_vector("f").alias("features"))
+    rows = found.where("fitted").select("label", array_to_vector("f").alias("features"))
     fit = GBTClassifier(maxIter=rounds, maxDepth=3, seed=1).fit(rows)
     model = Model([(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(fit.treeWeights, fit.trees, strict=True)], {})
     scored = (
-        found.where(~fitted).withColumn("score", F.round(model.score(F.col("f")), 2)).groupBy("kind", "score")
+        found.where("not fitted").withColumn("score", F.round(model.score(F.col("f")), 2)).groupBy("kind", "score")
         .agg(F.sum("label").alias("real"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("score")).collect()  # rounded scores
     )
     sums: dict[str, tuple[float, int]] = {}
