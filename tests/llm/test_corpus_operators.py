@@ -340,6 +340,12 @@ def test_language_model_scores(docs):
         assert r["score"] == pytest.approx(sum(math.log10(p(h, x)) for h, x in pairs(w)))
 
 
+def test_lists_of_documents_are_spread(spark):
+    rows = spark.range(40, numPartitions=4).select("id", F.lit(False), F.lit("a b").cast("binary"))
+    dealt = rows.mapInArrow(lambda batches: language_model._blocks(batches, 4, language_model.word_hashes([])), language_model._DEALT)
+    assert {r["shard"] for r in dealt.where("ids is not null").collect()} == {4, 5, 6, 7}
+
+
 def test_one_text_of_each_group_stays(spark):
     import corpus_pipeline
 

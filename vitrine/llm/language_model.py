@@ -56,7 +56,7 @@ def frequent_words(docs: DataFrame, share: float = 0.01, sample: int = 10_000) -
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], shards: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of the documents, sorted and counted by shard, and a list of the documents in a shard of its own."""
+    """Pairs of the documents, sorted and counted by shard, and a list of the documents, dealt over as many further shards."""
     block = TaskContext.get().partitionId() << 32
     held: list[tuple] = []
 
@@ -81,7 +81,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], shards: int, frequent: np.ndarray
             end = starts[b] if b < len(starts) else len(pair)
             rows.append({"shard": int(s), "block": block, "words": words.tobytes(), "first": _pack(at[: b - a]), "second": _pack(at[b - a :]),
                          "uses": _pack(uses[a:b]), "places": _pack(places[here[0] : end])})
-        rows.append({"shard": shards, "block": block, "ids": [i for i, *_ in held], "held": [out for _, out, _ in held], "tokens": tokens.tolist()})
+        rows.append({"shard": shards + ((block >> 32) + (block & 0xFFFFFFFF)) % shards, "block": block, "ids": [i for i, *_ in held], "held": [out for _, out, _ in held], "tokens": tokens.tolist()})
         return _table(_DEALT, rows).combine_chunks().to_batches()[0]
 
     size = 0
@@ -121,7 +121,7 @@ def _ask(shards: int):
     """Counts of a shard's words, dealt by word: occurrences, pairs it ends; as a first word occurrences and pairs seen 1, 2, 3 or more times."""
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        if key[0].as_py() == shards:
+        if key[0].as_py() >= shards:
             return _table(_ASKED, [])
         shard = _Shard(table)
         n, seen = len(shard.words), shard.counts > 0
@@ -190,7 +190,7 @@ def _score(shards: int):
     """A shard's share of the scores of each block's documents."""
 
     def score(key: tuple, dealt: pa.Table, told: pa.Table) -> pa.Table:
-        if key[0].as_py() == shards:
+        if key[0].as_py() >= shards:
             return _table(_PARTIAL, dealt.select(["block", "ids", "held", "tokens"]).to_pylist())
         shard = _Shard(dealt)
         n, to = len(shard.words), shard.word_shards(shards)
