@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.relational import first_arrivals
@@ -29,7 +29,7 @@ from vitrine.plans.silver import (
     collapse_repeats,
     validate,
 )
-from vitrine.sources.feeds import FEEDS, key_columns, key_is_null
+from vitrine.sources.feeds import FEEDS, MALFORMED, key_columns, key_is_null, read_deliveries
 from vitrine.sources.store import TableStore
 
 # Bounds of the purchase-year ranges the two large facts are stored by; a bound opens its range.
@@ -82,82 +82,174 @@ def ingest(
 
     The days are processed in ``chunks`` consecutive groups; each group of
     each feed is one committed append holding the rows an in-order, one-day-
-    at-a-time ingest would store: rows whose key is neither stored nor seen on
-    an earlier day of the group. With ``resume`` the job skips the days of a
-    feed that any job already committed, so a restart neither loses nor
-    doubles rows. Rows carry ``batch_id``, or by default a batch of their own
-    for each day. With ``log`` the entries are left to the caller's batch. ``interrupt(feed, days, path)`` may raise between the data
-    write and its commit. Returns the audit entries.
+    at-a-time ingest would store: rows whose key is neither stored by another
+    day nor seen on an earlier day of the group. Each commit also lists the
+    delivery files it read. With ``resume`` the job reads only files that no
+    commit lists, so a restart neither loses nor doubles rows, and a file that
+    comes late on a day already stored still enters. Days that were withdrawn
+    stay out. Rows carry ``batch_id``, or by default a batch of their own for
+    each day. Malformed lines, where ``raw`` marks any, go to a quarantine.
+    With ``log`` the entries are left to the caller's batch.
+    ``interrupt(feed, days, path)`` may raise between the data write and its
+    commit. Returns the audit entries.
     """
     days = days if days is not None else run_dates(raw)
     audit = log.part("Bronze", "ingest") if log else AuditBatch("Bronze", "ingest")
     try:
         for group in _chunks(days, chunks):
-            for name, feed in FEEDS.items():
-                if name not in raw:
-                    continue
-                spans = [(m["first_run"], m["last_run"]) for m in store.commits("bronze", name)] if resume else []
-                todo = [d for d in group if not any(a <= d.isoformat() <= b for a, b in spans)]
-                if todo:
-                    _ingest_feed(spark, raw[name], name, store, todo[0], todo[-1], job_id, batch_prefix, clock, audit,
-                                 interrupt, batch_id)
+            for name in FEEDS:
+                if name in raw:
+                    _ingest_feed(spark, raw[name], name, store, group, job_id, batch_prefix, clock, audit, interrupt,
+                                 batch_id, resume)
     finally:
         audit.flush(store)
     return audit.entries
 
 
-def _ingest_feed(spark, raw_df, name, store, lo, hi, job_id, batch_prefix, clock, audit, interrupt, batch_id):
+def finished_files(store: TableStore, name: str) -> DataFrame | None:
+    """The delivery files (``source_file``, ``received_at``) of a feed that Bronze has taken in, or None."""
+    paths = [m["files"] for m in store.commits("bronze", name) if m.get("files")]
+    return store.spark.read.parquet(*paths).select("source_file", "received_at") if paths else None
+
+
+def withdrawn_days(store: TableStore, name: str) -> list[dt.date]:
+    return [dt.date.fromisoformat(m["withdrawn"]) for m in store.commits("bronze", name) if m.get("withdrawn")]
+
+
+def read_history(store: TableStore, name: str) -> DataFrame | None:
+    """Every raw row ever stored for a feed, with ``withdrawn`` true for those of recalled days, or None."""
+    df = store.read_all("bronze", name)
+    return None if df is None else df.withColumn("withdrawn", F.col("run_date").isin(withdrawn_days(store, name)))
+
+
+def read_feed_bronze(store: TableStore, name: str) -> DataFrame | None:
+    """The Bronze rows of a feed that count, or None."""
+    df = read_history(store, name)
+    return None if df is None else df.where("NOT withdrawn").drop("withdrawn")
+
+
+def read_malformed(store: TableStore) -> DataFrame | None:
+    """Malformed delivery lines that ingests set aside: feed, whole line, file, arrival time and batch; or None."""
+    paths = [m["malformed"] for name in FEEDS for m in store.commits("bronze", name) if m.get("malformed")]
+    return store.spark.read.parquet(*paths) if paths else None
+
+
+def _not_stored_elsewhere(rows: DataFrame, stored: DataFrame | None, feed) -> DataFrame:
+    """Rows whose key no other arrival day has brought into Bronze; NULL keys match nothing and aren't shuffled."""
+    if stored is None:
+        return rows
+    keys = key_columns(feed)
+    names = [f"_k{i}" for i in range(len(keys))]
+    known = stored.where(~key_is_null(feed)).select(*keys, "run_date").groupBy(*names).agg(
+        F.min("run_date").alias("_first"), F.max("run_date").alias("_last"))
+    keyed = rows.where(~key_is_null(feed)).select("*", *keys).join(known, names, "left")
+    new = keyed.where("_first IS NULL OR (_first = run_date AND _last = run_date)")
+    return new.select(*rows.columns).unionByName(rows.where(key_is_null(feed)))
+
+
+def _ingest_feed(spark, raw_df, name, store, days, job_id, batch_prefix, clock, audit, interrupt, batch_id, resume):
     feed = FEEDS[name]
     start = now()
-    day_rows = with_run(raw_df).where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
-    read_counts = {r["run_date"]: r["n"] for r in day_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    lo, hi = days[0], days[-1]
+    rows = with_run(raw_df).where(F.col("run_date").isin(days) if len(days) < 3 else F.col("run_date").between(lo, hi))
+    if withdrawn := withdrawn_days(store, name):
+        rows = rows.where(~F.col("run_date").isin(withdrawn))
+    malformed = F.col(MALFORMED).isNotNull() if MALFORMED in rows.columns else F.lit(False)
+    files = rows.groupBy("run_date", "source_file", "received_at").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(malformed, 1)).alias("malformed"))
+    done = finished_files(store, name) if resume else None
+    if done is not None:
+        files = files.join(done, ["source_file", "received_at"], "left_anti")
+    files_path = f"{store.table_dir('bronze', name)}/files-{uuid.uuid4().hex}"
+    files.write.parquet(files_path)
+    files = spark.read.schema(files.schema).parquet(files_path)
+    read_counts = {
+        r["run_date"]: r for r in files.groupBy("run_date").agg(F.sum("n").alias("n"), F.sum("malformed").alias("malformed")).collect()
+    }
     if not read_counts:
         return
-    keys = key_columns(feed)
-    names = [f"_k{i}" for i in range(len(keys))]
-    stored = store.read_all("bronze", name)
-    candidates = day_rows
-    if stored is not None:
-        known = stored.where(~key_is_null(feed)).select(*keys).distinct()
-        cand = day_rows.select("*", *keys)
-        candidates = cand.join(known, names, "left_anti").drop(*names)
-    new = first_arrivals(candidates, keys, names, key_is_null(feed))
-    load_ts = F.lit(clock).cast("timestamp_ntz") if clock else F.col("received_at")
-    new = new.withColumn("batch_id", F.lit(batch_id) if batch_id else run_batch_id(batch_prefix)).withColumn("load_timestamp", load_ts)
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    if done is not None:
+        rows = rows.join(files.select("source_file", "received_at"), ["source_file", "received_at"], "left_semi")
+    batch = F.lit(batch_id) if batch_id else run_batch_id(batch_prefix)
+    marker = {"kind": "bronze", "job": job_id, "feed": name, "first_run": lo.isoformat(), "last_run": hi.isoformat(),
+              "files": files_path}
     try:
-        appended = {r["run_date"]: r["n"] for r in new.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if any(r["malformed"] for r in read_counts.values()):
+            marker["malformed"] = f"{store.table_dir('bronze', name)}/malformed-{uuid.uuid4().hex}"
+            rows.where(malformed).select(
+                F.lit(name).alias("feed"), F.col(MALFORMED).alias("line"), "source_file", "received_at", batch.alias("batch_id"),
+            ).write.parquet(marker["malformed"])
+        rows = rows.where(~malformed).drop(MALFORMED)
+        keys = key_columns(feed)
+        new = first_arrivals(_not_stored_elsewhere(rows, read_feed_bronze(store, name), feed), keys,
+                             [f"_k{i}" for i in range(len(keys))], key_is_null(feed))
+        load_ts = F.lit(clock).cast("timestamp_ntz") if clock else F.col("received_at")
+        new = new.withColumn("batch_id", batch).withColumn("load_timestamp", load_ts)
+        seen = Observation()
         hook = (lambda path: interrupt(name, (lo, hi), path)) if interrupt else None
-        marker = store.write(
-            new, "bronze", name, {"kind": "bronze", "job": job_id, "feed": name, "first_run": lo.isoformat(),
-                                  "last_run": hi.isoformat()}, before_commit=hook,
-        )
+        marker = store.write(new.observe(seen, F.count(F.lit(1)).alias("rows")), "bronze", name, marker, before_commit=hook)
     except Exception as exc:
         audit.add(table_name=name, batch_id=batch_id or f"{batch_prefix}-{lo:%Y%m%d}", run_date=lo, load_start_time=start,
                   load_end_time=now(), status="FAILED", **error_fields(exc))
         raise
-    finally:
-        new.unpersist()
-    stored_now = spark.read.parquet(marker["path"]).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    stored_by_day = {r["run_date"]: r["n"] for r in stored_now}
+    stored = spark.read.parquet(marker["path"]).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    appended = {r["run_date"]: r["n"] for r in stored}
+    whole = seen.get["rows"] == sum(appended.values())
     end = now()
     for day in sorted(read_counts):
-        bid = batch_id or f"{batch_prefix}-{day:%Y%m%d}"
-        got = int(appended.get(day, 0))
+        counts = read_counts[day]
         audit.add(
-            table_name=name, batch_id=bid, run_date=day, source_row_count=int(read_counts[day]), rows_inserted=got,
-            load_start_time=start, load_end_time=end,
-            status="SUCCESS" if got == int(stored_by_day.get(day, 0)) else "WARNING",
+            table_name=name, batch_id=batch_id or f"{batch_prefix}-{day:%Y%m%d}", run_date=day,
+            source_row_count=int(counts["n"]), rows_inserted=int(appended.get(day, 0)), quarantined_rows=int(counts["malformed"]),
+            load_start_time=start, load_end_time=end, status="SUCCESS" if whole and not counts["malformed"] else "WARNING",
         )
 
 
+def ingest_deliveries(spark: SparkSession, folder: str, store: TableStore, days: list[dt.date] | None = None, **options) -> list[dict]:
+    """Ingest the CSV delivery files under ``folder`` (see :func:`vitrine.sources.feeds.read_deliveries`).
+
+    The files of ``days`` are parsed once into staging tables, from which :func:`ingest` reads; it takes the other options.
+    """
+    staged = {}
+    for name, feed in FEEDS.items():
+        rows = read_deliveries(spark, folder, feed)
+        if days is not None:
+            rows = rows.where(F.to_date("received_at").isin(days))
+        store.write(rows, "staging", name)
+        staged[name] = store.read_latest("staging", name)
+    return ingest(spark, staged, store, days, **options)
+
+
+def withdraw_day(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore, day: dt.date) -> None:
+    """Recall every file received on ``day``: Bronze then counts as if they had never arrived.
+
+    Their rows stay in the history, marked as withdrawn. Keys that they had
+    brought in are looked up among the later files that Bronze has read, so a
+    copy or newer state that was turned away takes their place. Repeating
+    this for the same day changes nothing.
+    """
+    for name, feed in FEEDS.items():
+        active = read_feed_bronze(store, name)
+        if active is None or day in withdrawn_days(store, name):
+            continue
+        keys = key_columns(feed)
+        names = [f"_k{i}" for i in range(len(keys))]
+        gone = active.where((F.col("run_date") == day) & ~key_is_null(feed)).select(*keys).distinct()
+        later = with_run(raw[name]).where((F.col("run_date") > day) & ~key_is_null(feed))
+        if MALFORMED in later.columns:
+            later = later.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+        if earlier := withdrawn_days(store, name):
+            later = later.where(~F.col("run_date").isin(earlier))
+        later = later.join(finished_files(store, name).distinct(), ["source_file", "received_at"], "left_semi").select(*later.columns)
+        turned_away = later.select("*", *keys).join(gone, names, "left_semi").select(*later.columns)
+        new = first_arrivals(turned_away, keys, names, key_is_null(feed))
+        new = new.withColumn("batch_id", F.lit(f"withdraw-{day:%Y%m%d}")).withColumn("load_timestamp", F.col("received_at"))
+        store.write(new, "bronze", name, {"kind": "withdrawal", "feed": name, "withdrawn": day.isoformat()})
+
+
 def read_bronze(store: TableStore) -> dict[str, DataFrame]:
-    out = {}
-    for name in FEEDS:
-        df = store.read_all("bronze", name)
-        if df is not None:
-            out[name] = df
-    return out
+    tables = {name: read_feed_bronze(store, name) for name in FEEDS}
+    return {name: df for name, df in tables.items() if df is not None}
 
 
 def _latest_batch(df: DataFrame, time_col: str) -> str | None:

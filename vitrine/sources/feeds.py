@@ -21,6 +21,7 @@ class Feed:
     keys: tuple[str, ...]
     silver_table: str
     null_key_is_empty: bool = False
+    quoted: bool = False  # its CSV files quote fields that hold commas, quotes or line breaks
 
     @property
     def schema(self) -> T.StructType:
@@ -51,6 +52,7 @@ FEEDS: dict[str, Feed] = {
             ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
             ("seller_id",),
             "sellers",
+            quoted=True,
         ),
         Feed(
             "category_names",
@@ -83,6 +85,7 @@ FEEDS: dict[str, Feed] = {
             ),
             ("mql_id",),
             "closed_deals",
+            quoted=True,
         ),
         Feed(
             "shop_orders",
@@ -114,6 +117,7 @@ FEEDS: dict[str, Feed] = {
             ),
             ("review_id", "order_id"),
             "reviews",
+            quoted=True,
         ),
     ]
 }
@@ -140,24 +144,46 @@ def read_feed_table(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return bind_by_position(spark.read.parquet(path), feed)
 
 
+# Column that holds a malformed line whole; it is NULL in well-formed rows.
+MALFORMED = "_corrupt_record"
+
+
+def _csv_reader(spark: SparkSession, schema: T.StructType, quoted: bool):
+    """Spark's CSV reader for one feed: only LF ends a line, and a wrong number of fields makes it malformed.
+
+    Column pruning is off, as the reader would otherwise not notice missing or surplus fields.
+    """
+    reader = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField(MALFORMED, T.StringType())])).option("header", True)
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False)
+        .option("lineSep", "\n")
+    )
+    if quoted:
+        return reader.option("quote", '"').option("escape", '"').option("multiLine", True)
+    return reader.option("quote", "")
+
+
+def read_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """All CSV delivery files of a feed, with their lineage and with malformed lines kept whole in ``_corrupt_record``.
+
+    Files lie in ``folder``/<feed>/received_at=<time>/source_file=<name>/, so a filter on the arrival time opens
+    only the files of that time.
+    """
+    lineage = [T.StructField("source_file", T.StringType()), T.StructField("received_at", T.TimestampNTZType())]
+    return _csv_reader(spark, T.StructType([*feed.schema.fields, *lineage]), feed.quoted).csv(f"{folder}/{feed.name}")
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed, quoted: bool, received_at=None) -> DataFrame:
     """Read CSV delivery files of one feed with its declared all-string schema.
 
     ``quoted`` honours double quotes (embedded commas, doubled quotes and line
     breaks); otherwise quotes are plain characters, so a quoted comma splits a
-    field and shifts the rest (Spark drops surplus tokens). Rows the parser
-    cannot read at all land in ``_corrupt_record``. The source
+    field and shifts the rest (Spark drops surplus tokens). Such lines also land
+    whole in ``_corrupt_record``. The source
     file name comes from the file metadata, and ``received_at`` is stamped
     from the argument when the files do not carry it.
     """
-    schema = feed.schema.add("_corrupt_record", T.StringType(), True)
-    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    if quoted:
-        reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
-    else:
-        reader = reader.option("quote", "")
-    df = reader.csv(path)
+    df = _csv_reader(spark, feed.schema, quoted).csv(path)
     df = df.withColumn("source_file", F.col("_metadata.file_path"))
     if received_at is not None:
         df = df.withColumn("received_at", F.lit(received_at).cast("timestamp_ntz"))
