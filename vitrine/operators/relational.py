@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,3 +82,22 @@ def first_arrivals(
     firsts = keyed.groupBy(*key_names).agg(F.min(run_col).alias(run_col))
     kept = keyed.join(firsts, key_names + [run_col], "left_semi").select(*df.columns)
     return kept.unionByName(nulls)
+
+
+def compare_states(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Every key of two states of a table with ``change``: added, removed, changed or same.
+
+    Keys must be unique within each state. NULL equals NULL, in keys too. One full outer join on the keys.
+    """
+    rest = [c for c in before.columns if c not in keys]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.struct(F.lit(True), *rest).alias(name))
+
+    same_key = [F.col(f"_b_{k}").eqNullSafe(F.col(f"_a_{k}")) for k in keys]
+    j = side(before, "_b").join(side(after, "_a"), reduce(lambda x, y: x & y, same_key), "full_outer")
+    change = (
+        F.when(F.col("_b").isNull(), "added").when(F.col("_a").isNull(), "removed")
+        .when(F.col("_b").eqNullSafe(F.col("_a")), "same").otherwise("changed")
+    )
+    return j.select(*[F.coalesce(f"_b_{k}", f"_a_{k}").alias(k) for k in keys], change.alias("change"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -205,14 +206,18 @@ def _ingest_feed(spark, raw_df, name, store, days, job_id, batch_prefix, clock,
         )
 
 
-def ingest_deliveries(spark: SparkSession, folder: str, store: TableStore, days: list[dt.date] | None = None, **options) -> list[dict]:
+def ingest_deliveries(
+    spark: SparkSession, folder: str, store: TableStore, days: list[dt.date] | None = None,
+    feeds: Iterable[str] = tuple(FEEDS), **options,
+) -> list[dict]:
     """Ingest the CSV delivery files under ``folder`` (see :func:`vitrine.sources.feeds.read_deliveries`).
 
     The files of ``days`` are parsed once into staging tables, from which :func:`ingest` reads; it takes the other options.
+    ``feeds`` names those that have a folder.
     """
     staged = {}
-    for name, feed in FEEDS.items():
-        rows = read_deliveries(spark, folder, feed)
+    for name in feeds:
+        rows = read_deliveries(spark, folder, FEEDS[name])
         if days is not None:
             rows = rows.where(F.to_date("received_at").isin(days))
         store.write(rows, "staging", name)
@@ -229,7 +234,7 @@ def withdraw_day(spark: SparkSession, raw: dict[str, DataFrame], store: TableSto
     this for the same day changes nothing.
     """
     for name, feed in FEEDS.items():
-        active = read_feed_bronze(store, name)
+        active = read_feed_bronze(store, name) if name in raw else None
         if active is None or day in withdrawn_days(store, name):
             continue
         keys = key_columns(feed)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans import analytics as A
+from vitrine.plans import arrivals as AR
 from vitrine.plans import previews as P
 from vitrine.plans import quality as DQ
 from vitrine.plans import reports as R
@@ -541,6 +542,34 @@ def stream_daily_orders_watermarked(spark, feed_dir):
                                        J.scratch_root(spark, "stream-daily"))
 
 
+def stream_orders_ready(spark, feed_dir):
+    """When each order, its lines and its payments had all arrived, and which feed came last."""
+    return SJ.orders_ready(spark, Warehouse(spark, feed_dir).raw, J.scratch_root(spark, "stream-ready"))
+
+
+def seller_sales_by_address(spark, feed_dir):
+    """Sales of each seller address, credited by the time of purchase."""
+    w = Warehouse(spark, feed_dir)
+    return AR.seller_sales_by_address(w.raw["merchants"], w.materialized_silver({"orders", "order_items"}))
+
+
+def early_order_lines(spark, feed_dir):
+    """Order lines held back for want of a parent, and the monthly load that let them in, from the stored quarantine."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "early-lines")
+    store.write(AR.early_order_lines(w.bronze), "silver", "held_order_lines")
+    return store.read_latest("silver", "held_order_lines")
+
+
+def withdraw_delivery_day(spark, feed_dir, day=None):
+    """What changes in each Silver table when one day's files (default: those with most order lines) are recalled."""
+    w = Warehouse(spark, feed_dir)
+    store = _store(spark, "withdraw")
+    J.ingest(spark, w.raw, store)
+    J.silver_rebuild(spark, store, "silver-1", w.clock)
+    return AR.withdraw_delivery_day(spark, w.raw, store, day or AR.busiest_day(w.raw["order_lines"]), w.clock)
+
+
 def stream_low_review_alerts(spark, feed_dir):
     """One alert per new review scoring 1 or 2."""
     return SJ.low_review_alerts(spark, Warehouse(spark, feed_dir).raw["order_reviews"],

@@ -81,6 +81,8 @@ class KeyedSink:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         if batch_id in self.committed_batches():
+            # Its rows are stored already, but the stream's own state still has to take in the repeated batch.
+            df.write.format("noop").mode("overwrite").save()
             return
         self.store.write(df.withColumn("_batch", F.lit(batch_id).cast("long")), "stream", self.table,
                          {"batch": batch_id})
