@@ -108,6 +108,12 @@ def revenue_eligible(status: Column) -> Column:
     return F.when(F.lower(F.trim(status)).isin("canceled", "unavailable"), F.lit(False)).otherwise(F.lit(True))
 
 
+def mean_to_cents_sql(total: str, count: str) -> str:
+    """``total`` / ``count`` rounded half away from zero to 2 places, in whole numbers, so that it is rounded once only."""
+    cents = f"(abs({total}) * 200 + {count}) div (2 * {count})"
+    return f"CASE WHEN {count} > 0 THEN CAST(CAST(sign({total}) AS INT) * ({cents}) * 0.01BD AS DECIMAL(38,2)) END"
+
+
 def growth_label_sql(current: str, previous: str) -> str:
     """Percentage change with a '%' suffix; '0%' when the previous value is 0.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import coerce as C
@@ -52,6 +52,34 @@ def seller_scorecard(gold) -> DataFrame:
     )
 
 
+EARTH_RADIUS_KM = 6371
+
+
+def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance in km; NULL if a coordinate is missing or not on the globe."""
+    known = lambda x, limit: F.when(F.abs(x) <= limit, F.radians(x.cast("double")))
+    a, b, c, d = known(lat1, 90), known(lng1, 180), known(lat2, 90), known(lng2, 180)
+    half = F.sin((c - a) / 2) ** 2 + F.cos(a) * F.cos(c) * F.sin((d - b) / 2) ** 2
+    # Opposite points can come out a trifle above 1. A NULL must stay one, which least() would drop.
+    return F.when(half.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+
+
+def freight_by_distance(gold, band_km: int = 100) -> DataFrame:
+    """Items, mean freight and mean days to delivery for each band of distance between seller and customer."""
+    place = lambda dim, who: gold[dim].select(
+        f"{who}_key", F.col("geolocation_lat").alias(f"{who}_lat"), F.col("geolocation_lng").alias(f"{who}_lng"))
+    orders = gold["fact_orders"].select(
+        "order_id", "customer_key", _days("delivered_date_key", "purchase_date_key").alias("days"))
+    km = distance_km(*[F.col(c) for c in ("seller_lat", "seller_lng", "customer_lat", "customer_lng")])
+    return (
+        gold["fact_order_items"].select("order_id", "seller_key", "freight_value").join(orders, "order_id")
+        .join(place("dim_seller", "seller"), "seller_key", "left").join(place("dim_customer", "customer"), "customer_key", "left")
+        .groupBy((F.floor(km / band_km) * band_km).cast("int").alias("distance_from_km"))
+        .agg(F.count(F.lit(1)).alias("items"), F.try_divide(F.sum("freight_value").cast("double"), F.count("freight_value")).alias("mean_freight"),
+             F.avg("days").alias("mean_delivery_days"))
+    )
+
+
 def delivery_sla_by_seller_state(gold) -> DataFrame:
     """Delivered orders and late ones per lane from seller state to customer state; an order counts once in each lane."""
     sellers = gold["dim_seller"].select("seller_key", "seller_state")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.relational import first_arrivals
 from vitrine.plans import gold as G
-from vitrine.plans.audit import AuditBatch, error_fields, now
+from vitrine.plans.audit import AuditBatch, error_fields, now, record_sources
 from vitrine.plans.bronze import run_batch_id, with_run
 from vitrine.plans.silver import (
     LINEAGE,
@@ -320,6 +320,8 @@ def silver_rebuild(
                 written = spark.read.parquet(marker["path"])
                 parents[spec.table] = written
                 inserted = written.count()
+                record_sources(store, "Silver", spec.table, batch_id, "Bronze",
+                               b.select(F.lit(spec.feed).alias("source_table"), F.col("batch_id").alias("source_batch_id")))
                 status = "SUCCESS" if spec.table == "geolocation" or inserted == source_rows else "WARNING"
                 audit.add(
                     table_name=spec.table, batch_id=batch_id, source_batch_id=source_batch, source_row_count=source_rows,
@@ -441,6 +443,10 @@ def gold_load(
             target_row_count=None if name in ("dim_seller", "dim_customer") else size,
             load_start_time=t0, load_end_time=now(), status="SUCCESS",
         )
+        source = MAIN_SOURCE.get(name)
+        if source:
+            record_sources(store, "Gold", name, batch_id, "Silver", spark.range(1).select(
+                F.lit(source).alias("source_table"), F.lit(silver_batches[source]).alias("source_batch_id")))
         state["start"] = now()
         waiting.remove(name)
         return written.drop("purchase_range") if "purchase_range" in written.columns else written

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.sql import in_list
 from vitrine.plans.silver import LINEAGE, SILVER_SPECS, SPECS_BY_TABLE, Silver, cleaned_rows, collapse_repeats
+from vitrine.sources.feeds import FEEDS
 
 REQUIRED_CHECKS = {
     "customers": ("customer_unique_id",),
@@ -126,3 +127,43 @@ def quarantine_by_reason(silver: Silver) -> DataFrame:
         for t, q in silver.quarantine.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Declared widths of the raw text columns that differ from 50 characters; None means that any length is allowed.
+DECLARED_WIDTHS = {
+    **dict.fromkeys((
+        "customer_state", "seller_state", "geolocation_state", "review_score", "has_company", "has_gtin", "order_item_id",
+        "payment_sequential", "payment_installments", "product_name_length", "product_description_length", "product_photos_qty",
+    ), 10),
+    **dict.fromkeys((
+        "customer_zip_code_prefix", "seller_zip_code_prefix", "geolocation_zip_code_prefix", "product_weight_g",
+        "product_length_cm", "product_height_cm", "product_width_cm",
+    ), 20),
+    **dict.fromkeys((
+        "customer_city", "seller_city", "geolocation_city", "business_segment", "lead_type", "lead_behaviour_profile",
+        "product_category_name",
+    ), 100),
+    "review_comment_title": None,
+    "review_comment_message": None,
+}
+
+
+def declared_width_check(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per raw text column: its declared width, greatest length and rows beyond the width, one pass per feed.
+
+    Length counts UTF-16 units of the untrimmed value, as the warehouse's text types do.
+    """
+    parts = []
+    for name, df in raw.items():
+        widths = {c: DECLARED_WIDTHS.get(c, 50) for c in FEEDS[name].columns}
+        widths = {c: w for c, w in widths.items() if w and name != "category_names"}
+        if not widths:
+            continue
+        units = df.select(*[(F.octet_length(F.encode(F.col(c), "UTF-16BE")) / 2).cast("int").alias(c) for c in widths])
+        row = units.agg(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(w).alias("declared_width"), F.max(c).alias("longest"),
+                     F.count(F.when(F.col(c) > w, 1)).alias("too_long_rows")).alias(c)
+            for c, w in widths.items()
+        ])
+        parts.append(row.select(F.lit(name).alias("table_name"), F.inline(F.array(*widths))))
+    return reduce(DataFrame.unionByName, parts)

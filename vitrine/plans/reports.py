@@ -130,7 +130,7 @@ def review_score_by_delay(gold) -> DataFrame:
     agg = j.groupBy(bucket.alias("delay_bucket")).agg(
         F.sum("review_score").alias("_s"), F.count("review_score").alias("_n"), F.count(F.lit(1)).alias("order_count")
     )
-    avg = F.round(F.col("_s").cast("decimal(38,0)") / F.col("_n").cast("decimal(20,0)"), 2).cast("double")
+    avg = F.expr(C.mean_to_cents_sql("_s", "_n")).cast("double")
     return agg.select("delay_bucket", avg.alias("avg_review_score"), F.col("order_count").cast("long")).orderBy(
         F.col("avg_review_score").desc_nulls_last(), "delay_bucket"
     )
@@ -147,10 +147,7 @@ def sales_kpis(gold) -> DataFrame:
         F.sum("price").cast("decimal(38,2)").alias("eligible_revenue"),
         F.count_distinct("order_id").alias("eligible_orders"),
     )
-    aov = F.when(
-        F.col("eligible_orders") > 0,
-        F.round(F.col("eligible_revenue") / F.col("eligible_orders").cast("decimal(20,0)"), 2),
-    ).cast("decimal(38,2)")
+    aov = F.expr(C.mean_to_cents_sql("eligible_revenue", "eligible_orders"))
     return orders.crossJoin(items).select(
         F.col("total_orders").cast("long"), "eligible_revenue", F.col("eligible_orders").cast("long"),
         aov.alias("avg_order_value"),

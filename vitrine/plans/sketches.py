@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import coerce as C
@@ -45,6 +45,24 @@ def buyers_between(sketches: DataFrame, start: dt.date, end: dt.date) -> DataFra
     return rng.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("buyers"))
 
 
+def buyers_of_all_ranges(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct buyers for every pair of months with orders, merged from stored month sketches.
+
+    Each month's sketch goes to every month that a range holding it can start in; a running union from each start then
+    answers all ranges. The work depends on the number of months, not on that of orders.
+    """
+    months = sketches.where("purchase_month IS NOT NULL")
+    first = months.agg(F.min("purchase_month")).first()[0]
+    starts = F.explode(F.sequence(F.lit(first), "purchase_month", F.expr("INTERVAL 1 MONTH")))
+    running = Window.partitionBy("from_month").orderBy("purchase_month")
+    return (
+        months.withColumn("from_month", starts)
+        .join(months.select(F.col("purchase_month").alias("from_month")), "from_month", "left_semi")
+        .select("from_month", F.col("purchase_month").alias("to_month"),
+                F.hll_sketch_estimate(F.hll_union_agg("sketch").over(running)).cast("long").alias("buyers"))
+    )
+
+
 def approx_delivery_days_quantiles(gold, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per customer state."""
     o = gold["fact_orders"].where(C.is_delivered(F.col("order_status")))

@@ -21,7 +21,7 @@ from vitrine.plans.silver import data_only, geolocation_variants
 from vitrine.plans import jobs as J
 from vitrine.plans import models as M
 from vitrine.plans import sketches as SK
-from vitrine.plans.audit import read_log
+from vitrine.plans.audit import read_log, trace_to_files
 from vitrine.plans.audit import source_batches as audit_source_batches
 from vitrine.plans.audit import unhealthy_loads as audit_unhealthy
 from vitrine.plans import history as H
@@ -458,15 +458,9 @@ def merge_action_counts(spark, feed_dir):
 
 
 def trace_lineage(spark, feed_dir):
-    """Delivery file and arrival time of the raw row behind each order-line fact row."""
-    w = Warehouse(spark, feed_dir)
-    fact = w.gold({"fact_order_items"})["fact_order_items"].select("order_id", "order_item_number")
-    items = w.materialized_silver({"order_items"})["order_items"].select(
-        F.col("order_id").alias("_o"), F.col("order_item_number").alias("_n"),
-        F.col("_source_file").alias("source_file"), F.col("_received_at").alias("received_at"),
-    )
-    j = fact.join(items, (fact["order_id"] == items["_o"]) & (fact["order_item_number"] == items["_n"]), "left")
-    return j.select("order_id", "order_item_number", "source_file", "received_at")
+    """Delivery file and arrival time behind each order-line fact row, followed through the stored loads."""
+    _, store = _full_load(spark, feed_dir, "lineage")
+    return trace_to_files(store, "fact_order_items", "order_items", ["order_id", "order_item_number"])
 
 
 def partitioned_fact_items(spark, feed_dir):
@@ -581,6 +575,24 @@ def approx_distinct_buyers_by_month(spark, feed_dir):
     return SK.approx_distinct_buyers_by_month(_silver_all(spark, feed_dir, {"orders", "customers"}))
 
 
+def buyers_between_months(spark, feed_dir):
+    """Estimated distinct buyers of every range of months, from stored monthly sketches."""
+    store = _store(spark, "buyer-sketches")
+    store.write(SK.monthly_buyer_sketches(_silver_all(spark, feed_dir, {"orders", "customers"})), "gold", "buyer_sketches")
+    return SK.buyers_of_all_ranges(store.read_latest("gold", "buyer_sketches"))
+
+
+def freight_by_distance(spark, feed_dir):
+    """Items, mean freight and mean delivery days by distance between seller and customer."""
+    return A.freight_by_distance(
+        _gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_seller", "dim_customer"}))
+
+
+def declared_width_check(spark, feed_dir):
+    """Longest value and number of overlong values of each raw text column with a declared width."""
+    return DQ.declared_width_check(Warehouse(spark, feed_dir).raw)
+
+
 def approx_delivery_days_quantiles(spark, feed_dir):
     """Approximate median and 90th percentile of delivery days per state."""
     return SK.approx_delivery_days_quantiles(_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
