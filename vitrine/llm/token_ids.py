@@ -6,8 +6,6 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import compress, repeat
-from operator import is_
 
 import numpy as np
 
@@ -21,22 +19,33 @@ _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 _SLICE_CHARS = 2_000_000
 
 
+class _Memo(dict):
+    """Ids by word; a lookup of an unknown word gives none and notes the word."""
+
+    def __init__(self) -> None:
+        self.wanted: set[str] = set()
+
+    def __missing__(self, word: str) -> None:
+        self.wanted.add(word)
+
+
 class IdEncoder:
     """Encodes whole texts as the library does, with ``add_special_tokens=False``.
 
     A corpus repeats most of its words, and a byte-pair encoding treats each word on its own, so the ids of
     each word are looked up before the library is asked. Texts that hold a special token, or one of the
     separator characters that regular expression engines classify differently, go to the library whole.
-    ``memo`` bounds the number of remembered words; it changes speed, never ids.
+    ``memo`` bounds the number of words remembered from one slice of texts to the next, about 200 bytes each. Those met
+    first are kept, as common words come early. It changes speed, never ids.
     """
 
-    def __init__(self, path: str, memo: int = 1_500_000):
+    def __init__(self, path: str, memo: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["[\x1c-\x1f]", *map(re.escape, special)]))
+        self.whole = ["\x1c", "\x1d", "\x1e", "\x1f", *special]
         self.plain = None
         if self.tokenizer.encode(" A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids:
             # Words of lower-case Latin letters pass normalising and splitting unchanged, so both can be left out for them.
@@ -44,14 +53,14 @@ class IdEncoder:
             self.plain.normalizer = normalizers.Sequence([])
             self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.memo = memo
-        self.known: dict[str, bytes] = {}
+        self.known = _Memo()
 
     def _library(self, texts: list[str], plain: bool = False) -> list[bytes]:
         tokenizer = self.plain if plain else self.tokenizer
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _pieces(self, text: str) -> list[str]:
-        if self.whole.search(text):
+        if any(map(text.__contains__, self.whole)):
             return []
         if not self.plain:
             return _PIECE.findall(text)
@@ -62,21 +71,21 @@ class IdEncoder:
         return _FOLDED.findall(text.lower())
 
     def _slice(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.memo:
-            self.known = {}
+        known = self.known
         pieces = list(map(self._pieces, texts))
-        found = [list(map(self.known.get, p)) for p in pieces]
-        missing: set[str] = set()
-        for p, f in zip(pieces, found, strict=True):
-            missing.update(compress(p, map(is_, f, repeat(None))))
+        found = [list(map(known.__getitem__, p)) for p in pieces]
         for plain in (False, True):
-            words = [w for w in missing if bool(self.plain and _PLAIN.fullmatch(w)) is plain]
-            self.known.update(zip(words, self._library(words, plain) if words else [], strict=True))
-        get = self.known.__getitem__
-        return [
-            b"".join(map(get, p) if None in f else f) if p else self._library([t])[0]
+            words = [w for w in known.wanted if bool(self.plain and _PLAIN.fullmatch(w)) is plain]
+            known.update(zip(words, self._library(words, plain) if words else [], strict=True))
+        known.wanted.clear()
+        ids = [
+            b"".join(map(known.__getitem__, p) if None in f else f) if p else self._library([t])[0]
             for t, p, f in zip(texts, pieces, found, strict=True)
         ]
+        while len(known) > self.memo:
+            known.popitem()
+        return ids
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a null text has none."""
         out: list[np.ndarray] = []
