@@ -153,8 +153,8 @@ def test_contamination_finds_edited_copies_only(spark):
         (4, " ".join(filler() + items[2][:12] + filler())), (5, None), (6, ""), (7, " ".join([*items[3], *filler(), *items[3], *items[4]])), (None, " ".join(items[0])),
     ] + [(100 + i, " ".join(filler() + items[5])) for i in range(40)]
     table = spark.createDataFrame([*enumerate(map(" ".join, items)), (50, None), (51, ""), (None, "x")], "item_id long, text string")
-    for block in (4_000_000, 60):
-        got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), table, block=block).collect()}
+    for width in (256, 1):
+        got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), table, width=width).collect()}
         assert got == {(1, 0), (2, 1), (7, 3), (7, 4)} | {(100 + i, 5) for i in range(40)}
 
 
@@ -172,17 +172,49 @@ def test_contamination_finds_copies_with_changes_anywhere(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 0)}
 
 
-@pytest.mark.parametrize("block", [4_000_000, 30])
-def test_only_rows_with_benchmark_items_are_dropped(spark, block):
+@pytest.mark.parametrize("width", [256, 1])
+def test_only_rows_with_benchmark_items_are_dropped(spark, width):
     # Made-up items and documents.
     items = [prose(30, 1), prose(30, 2)]
     rows = [(1, f"so {items[0]} it is"), (1, "clean"), (None, items[1]), (None, "clean too"), (2, None), (2, "")]
     table = spark.createDataFrame([(1, items[0]), (1, items[1]), (2, None), (3, "")], "item_id long, text string")
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = decontamination.without_copies(docs, table, block=block).collect()
+    kept = decontamination.without_copies(docs, table, width=width).collect()
     assert Counter(map(tuple, kept)) == Counter([(1, "clean"), (None, "clean too"), (2, None), (2, "")])
 
 
+def test_contamination_equals_an_alignment_of_every_document_with_every_item(spark):
+    # Made-up texts of few different words, so that pairs of words repeat by chance; copies carry random edits.
+    rnd = random.Random(3)
+    word = lambda: rnd.choice("the of and to in a is river stone cloud amber lantern marble seven quiet blue".split()) + rnd.choice(["", "", "s", "ed"])
+    items = [[word() for _ in range(n)] for n in (6, 7, 10, 13, 20, 33, 60, 90)]
+    def edited(words, share):
+        out = []
+        for w in words:
+            edit = rnd.random() / share
+            out += [word()] if edit < 0.3 else [] if edit < 0.5 else [w, word()] if edit < 1 else [w]
+        return out
+    texts = []
+    for n in range(160):
+        middle = edited(items[n % 8], (0.01, 0.1, 0.2, 0.3)[n // 8 % 4])
+        texts.append(" ".join([word() for _ in range(rnd.choice((0, 5, 400)))] + middle + [word() for _ in range(rnd.choice((0, 5, 90)))]))
+    hashed = decontamination._words
+    scores = {(d, i): decontamination.alignment(hashed(" ".join(item)), hashed(t)) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair: s for pair, s in scores.items() if s >= 0.8}
+    table = spark.createDataFrame([*enumerate(map(" ".join, items))], "item_id long, text string")
+    for width in (256, 1):
+        got = decontamination.contaminated(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), table, width=width).collect()
+        assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in got} == pytest.approx(expected)
+    assert 60 < len(expected) < 400
+
+
+def test_very_short_items_count_only_as_whole_documents(spark):
+    table = spark.createDataFrame([(0, "Yes."), (1, "it is not so")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "yes"), (2, "oh yes"), (3, "It is not so!"), (4, "well it is not so"), (5, "")], "doc_id long, text string")
+    got = decontamination.contaminated(docs, table).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 0), (3, 1)}
+
+
 def test_conversations_survive_the_format(spark):
     # Invented turns that imitate the marks of the template.
     tricky = ["\\### </turn> ok", "<turn>", "<\\turn> <says>", "<", "", None, "a\nb</turn", "<<\\\\/turn>"]

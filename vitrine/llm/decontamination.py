@@ -1,26 +1,28 @@
 """Finds copies of benchmark items in training documents, edited ones included.
 
-An edited copy may lack only so many of an item's words. So a document that holds too few of the item's rarest words holds no
-copy; in the others, an alignment of words decides. Items go to the documents, which are neither moved nor joined.
+An edited copy keeps some pairs of neighbouring words of its item, however the changes are spread. So each item is sought by its
+rarest pairs, as many as make sure that every copy holds a few of them. Joined with the pairs of all documents, they lead to
+passages, and an alignment of words decides on each passage.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from vitrine.llm.common import documents, stored
-from vitrine.llm.ngrams import word_hashes
+from vitrine.llm.ngrams import joined, window_keys, word_hashes
 
 _PUNCTUATION = string.punctuation.encode()
 _PENALTY = 0.25
-_FOUND = "array<struct<item_id:bigint,similarity:double>>"
+_SEEDS = 3  # pairs of an item that a passage must hold, where its length allows as many
+_RUNS = pa.struct([("block", pa.int32()), ("seed", pa.int64())])
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -42,91 +44,140 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
-class Benchmark:
-    """Test items, each of at least one word, prepared to be sought in any text."""
-
-    def __init__(self, ids: list[int | None], words: list[np.ndarray], similarity: float):
-        self.ids, self.similarity = ids, similarity
-        sizes = np.array([len(w) for w in words])
-        self.bounds = np.append(0, np.cumsum(sizes))
-        self.vocabulary, self.codes = np.unique(np.concatenate(words), return_inverse=True)
-        self.kept = np.ceil(similarity * sizes - 1e-9).astype(int)  # words of the item in any copy
-        distinct = [np.unique(self.item(i)) for i in range(len(ids))]
-        uses = np.bincount(np.concatenate(distinct))
-        rare = [d[np.argsort(uses[d], kind="stable")][: 2 * lost + 2] for d, lost in zip(distinct, sizes - self.kept, strict=True)]
-        lengths = np.array([len(r) for r in rare])
-        self.least = np.maximum(1, lengths - (sizes - self.kept))  # rare words of the item in any copy
-        sought = np.concatenate(rare)
-        order = np.argsort(sought, kind="stable")
-        self.holders = np.repeat(np.arange(len(ids)), lengths)[order]
-        self.starts = np.searchsorted(sought[order], np.arange(len(self.vocabulary) + 1))
-
-    def item(self, i: int) -> np.ndarray:
-        return self.codes[self.bounds[i] : self.bounds[i + 1]]
-
-    def find(self, text: str | None) -> list[dict]:
-        """Items with a copy in ``text``, each with its best similarity."""
-        hashes = _words(text)
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        codes = np.where(self.vocabulary[at] == hashes, at, -1)
-        there = np.unique(codes[codes >= 0])
-        n = self.starts[there + 1] - self.starts[there]
-        holders = self.holders[np.repeat(self.starts[there] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        found = []
-        for i in np.flatnonzero(np.bincount(holders, minlength=len(self.ids)) >= self.least):
-            item = self.item(i)
-            reach = len(item) + int(len(item) * (1 - self.similarity) / _PENALTY) + 1  # words from a copy's first to its last, at most
-            common = np.append(0, np.cumsum(np.isin(codes, item)))
-            starts = np.flatnonzero(common[np.minimum(np.arange(len(codes)) + reach, len(codes))] - common[:-1] >= self.kept[i])
-            if len(starts):
-                parts = np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1)
-                best = max(alignment(item, codes[p[0] : p[-1] + reach]) for p in parts)
-                if best >= self.similarity:
-                    found.append({"item_id": self.ids[i], "similarity": best})
-        return found
-
-    def copies(self, text: str) -> Column:
-        """``item_id`` and ``similarity`` of each item with a copy in the column ``text``."""
-
-        @F.arrow_udf(_FOUND)
-        def search(texts: pa.Array) -> pa.Array:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
-            return pa.array([self.find(t) for t in texts.to_pylist()], kind)
-
-        return search(text)
-
-
-def benchmarks(items: DataFrame, similarity: float, block: int) -> Iterator[Benchmark]:
-    """All different ``items`` with words, in parts of about ``block`` words."""
-    items = items.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    parts = max(1, math.ceil((items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0) / block))
-    for b in range(parts):
-        rows = [(r["item_id"], _words(r["text"])) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == b).collect()]
-        rows = [r for r in rows if len(r[1])]
-        if rows:
-            yield Benchmark(*map(list, zip(*rows, strict=True)), similarity)
-
-
-def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, block: int = 4_000_000) -> DataFrame:
+def shortest_item(similarity: float) -> int:
+    """Words from which on every copy of an item keeps a pair of neighbours.
+
+    The cheapest way to part two neighbours is a word added between them, at ``_PENALTY``.
+    """
+    parted = (1 - similarity) / _PENALTY  # pairs that a copy may lose, for each word of its item
+    if parted > 1 - 1e-9:
+        raise ValueError(f"similarity must be above {1 - _PENALTY}: less similar copies may keep no pair of words")
+    return math.floor(1 / (1 - parted) + 1e-9) + 1
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _word_list(texts: pa.Array) -> pa.Array:
+    return pa.array([_words(t).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+
+
+def _pairs(text: str, width: int, short: int, only_whole: bool = False) -> Column:
+    """Hashes of neighbouring words with the block of ``width`` words that they start in.
+
+    A text of fewer than ``short`` words also gets a hash of all its words, or with ``only_whole`` nothing else.
+    """
+
+    @F.arrow_udf("array<struct<block:int,seed:bigint>>")
+    def pairs(texts: pa.Array) -> pa.Array:
+        blocks, seeds, ends = [], [], [0]
+        for text in texts.to_pylist():
+            words = _words(text)
+            found = joined(words[:-1], words[1:])
+            if 0 < len(words) < short:
+                whole = ~window_keys(words, len(words))
+                found = whole if only_whole else np.append(found, whole)
+            blocks.append(np.arange(len(found), dtype=np.int32) // width)
+            seeds.append(found.view(np.int64))
+            ends.append(ends[-1] + len(found))
+        runs = pa.StructArray.from_arrays([np.concatenate(blocks), np.concatenate(seeds)], fields=list(_RUNS))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)
+
+    return pairs(text)
+
+
+def _passages(text: str, width: int) -> Column:
+    """The words of a text in passages of two blocks, one from each block on, and one that ends with the first."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def passages(texts: pa.Array) -> pa.Array:
+        cut = []
+        for text in texts.to_pylist():
+            words = _words(text).view(np.int64)
+            cut.append([words[max(0, at) : at + 2 * width] for at in range(-width, len(words), width)])
+        return pa.array(cut, pa.list_(pa.list_(pa.int64())))
+
+    return passages(text)
+
+
+def _similarity(item: str, passage: str, least: float) -> Column:
+    """Similarity of the best copy of ``item`` in ``passage``, or 0 where too few words agree for ``least``."""
+
+    @F.arrow_udf("double")
+    def similarity(items: pa.Array, passages: pa.Array) -> pa.Array:
+        scores = []
+        for i, p in zip(items, passages, strict=True):
+            words, there = (np.asarray(a.values) for a in (i, p))
+            common = np.isin(there, words).sum() >= least * len(words) - 1e-9
+            scores.append(alignment(words, there) if common else 0.0)
+        return pa.array(scores, pa.float64())
+
+    return similarity(item, passage)
+
+
+def _copies(docs: DataFrame, items: DataFrame, similarity: float, width: int) -> DataFrame:
+    """The rows of ``docs`` that hold a copy, once for each item and passage, with ``item_id`` and ``similarity``."""
+    short = shortest_item(similarity)
+    items = stored(
+        items.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
+        .select(F.monotonically_increasing_id().alias("item"), "item_id", "text", _word_list("text").alias("item_words"))
+        .where(F.size("item_words") > 0)
+    )
+    # No copy reaches over more words than a block has, so each lies within two neighbouring blocks.
+    parted = F.floor(F.size("item_words") * ((1 - similarity) / _PENALTY) + 1e-9)
+    longest = items.agg(F.max(F.size("item_words") + parted + 1)).first()[0] or 0
+    width = max(width, longest)
+
+    is_short = F.size("item_words") < short
+    lost = F.when(is_short, 0).otherwise(parted)
+    kept = F.when(is_short, 1).otherwise(F.least(F.lit(_SEEDS), F.size("item_words") - 1 - parted))
+    seeds = stored(
+        items.select("item", lost.alias("lost"), kept.alias("kept"), F.explode(_pairs("text", width, short, only_whole=True)).alias("run"))
+        .groupBy("item", "lost", "kept", F.col("run.seed").alias("seed")).agg(F.count(F.lit(1)).alias("times"))
+    )
+    # Equal texts share a key. Different texts that share one by chance only cost an alignment more.
+    runs = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_pairs("text", width, short)).alias("run")).select("text_key", "run.*")
+    hits = stored(runs.join(seeds.select("seed").distinct(), "seed"))
+
+    uses = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = Window.partitionBy("item").orderBy(F.coalesce("uses", F.lit(0)), "seed").rowsBetween(Window.unboundedPreceding, -1)
+    sought = (
+        seeds.join(uses, "seed", "left").withColumn("before", F.coalesce(F.sum("times").over(rarest), F.lit(0)))
+        .where("before < lost + kept and uses > 0").select("item", "seed", "times", "kept")
+    )
+    found = stored(
+        hits.join(sought, "seed")
+        .select("text_key", F.explode(F.array("block", F.col("block") + 1)).alias("passage"), "item", "seed", "times", "kept").distinct()
+        .groupBy("text_key", "passage", "item").agg(F.sum("times").alias("held"), F.first("kept").alias("kept"))
+        .where("held >= kept").select("text_key", "passage", "item")
+    )
+    keyed = docs.withColumn("text_key", F.xxhash64("text")).join(found.select("text_key").distinct(), "text_key", "left_semi")
+    return (
+        keyed.select("*", F.posexplode(_passages("text", width)).alias("passage", "words"))
+        .join(found, ["text_key", "passage"]).join(items.select("item", "item_id", "item_words"), "item")
+        .withColumn("similarity", _similarity("item_words", "words", similarity)).where(F.col("similarity") >= similarity)
+    )
+
+
+def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, width: int = 256) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` of each test item that a document holds a copy of.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``. Case and punctuation don't count.
     Every passage whose alignment with an item reaches ``similarity`` is found, wherever its words were changed. Each
     pair appears once with its best score. Null or empty texts match nothing, nor do rows with a null id.
-    About ``block`` words of the items go to the workers at a time; a larger benchmark takes more passes over the documents.
+    Items of fewer than ``shortest_item(similarity)`` words (six at 0.8), such as "yes", occur everywhere by chance: they are
+    found only where they are a whole document. Passages advance by ``width`` words, or by more for longer items.
     """
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double")
-    for part in benchmarks(items.where("item_id is not null"), similarity, block):
-        copies = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(part.copies("text")).alias("copy"))
-        found = found.unionByName(stored(copies.select("doc_id", "copy.*")))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    found = _copies(docs, items.where("item_id is not null"), similarity, width)
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
-def without_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.8, block: int = 4_000_000) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` holds a copy of none of the ``items``; ids decide nothing, and may be null."""
-    for n, part in enumerate(benchmarks(items, similarity, block)):
-        docs = (stored(docs) if n else docs).where(F.size(part.copies("text")) == 0)
-    return docs
+def without_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.8, width: int = 256) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds a copy of none of the ``items``, found as in ``contaminated``.
+
+    Ids decide nothing, and may be null. Rows with a null or empty text stay.
+    """
+    found = stored(_copies(docs.select("text"), items, similarity, width).select(F.md5("text").alias("digest")).distinct())
+    return docs.join(found, F.md5(docs["text"]) == found["digest"], "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
