@@ -22,7 +22,6 @@ from vitrine.llm.ngrams import joined, window_keys, word_hashes
 _PUNCTUATION = string.punctuation.encode()
 _PENALTY = 0.25
 _SEEDS = 3  # pairs of an item that a passage must hold, where its length allows as many
-_RUNS = pa.struct([("block", pa.int32()), ("seed", pa.int64())])
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -60,42 +59,40 @@ def _word_list(texts: pa.Array) -> pa.Array:
     return pa.array([_words(t).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
 
-def _pairs(text: str, width: int, short: int, only_whole: bool = False) -> Column:
-    """Hashes of neighbouring words with the block of ``width`` words that they start in.
+def _pairs(text: str, short: int, only_whole: bool = False) -> Column:
+    """Hashes of neighbouring words, in the order of the text.
 
-    A text of fewer than ``short`` words also gets a hash of all its words, or with ``only_whole`` nothing else.
+    After them comes a hash of all words if they are fewer than ``short``, with ``only_whole`` in their place.
     """
 
-    @F.arrow_udf("array<struct<block:int,seed:bigint>>")
+    @F.arrow_udf(ArrayType(LongType()))
     def pairs(texts: pa.Array) -> pa.Array:
-        blocks, seeds, ends = [], [], [0]
+        seeds, ends = [], [0]
         for text in texts.to_pylist():
             words = _words(text)
             found = joined(words[:-1], words[1:])
             if 0 < len(words) < short:
                 whole = ~window_keys(words, len(words))
                 found = whole if only_whole else np.append(found, whole)
-            blocks.append(np.arange(len(found), dtype=np.int32) // width)
             seeds.append(found.view(np.int64))
             ends.append(ends[-1] + len(found))
-        runs = pa.StructArray.from_arrays([np.concatenate(blocks), np.concatenate(seeds)], fields=list(_RUNS))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(seeds))
 
     return pairs(text)
 
 
-def _passages(text: str, width: int) -> Column:
-    """The words of a text in passages of two blocks, one from each block on, and one that ends with the first."""
+def _passages(text: str, numbers: str, width: int) -> Column:
+    """Words of the passages ``numbers`` of a text, in that order; each has two blocks of ``width`` words, from its number's on."""
 
-    @F.arrow_udf("array<array<bigint>>")
-    def passages(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(ArrayType(ArrayType(LongType())))
+    def passages(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         cut = []
-        for text in texts.to_pylist():
+        for text, wanted in zip(texts.to_pylist(), numbers.to_pylist(), strict=True):
             words = _words(text).view(np.int64)
-            cut.append([words[max(0, at) : at + 2 * width] for at in range(-width, len(words), width)])
+            cut.append([words[n * width : (n + 2) * width] for n in wanted])
         return pa.array(cut, pa.list_(pa.list_(pa.int64())))
 
-    return passages(text)
+    return passages(text, numbers)
 
 
 def _similarity(item: str, passage: str, least: float) -> Column:
@@ -110,7 +107,7 @@ def _similarity(item: str, passage: str, least: float) -> Column:
             scores.append(alignment(words, there) if common else 0.0)
         return pa.array(scores, pa.float64())
 
-    return similarity(item, passage)
+    return similarity.asNondeterministic()(item, passage)  # so that a filter on the result doesn't align again
 
 
 def _copies(docs: DataFrame, items: DataFrame, similarity: float, width: int) -> DataFrame:
@@ -121,37 +118,39 @@ def _copies(docs: DataFrame, items: DataFrame, similarity: float, width: int) ->
         .select(F.monotonically_increasing_id().alias("item"), "item_id", "text", _word_list("text").alias("item_words"))
         .where(F.size("item_words") > 0)
     )
-    # No copy reaches over more words than a block has, so each lies within two neighbouring blocks.
     parted = F.floor(F.size("item_words") * ((1 - similarity) / _PENALTY) + 1e-9)
-    longest = items.agg(F.max(F.size("item_words") + parted + 1)).first()[0] or 0
-    width = max(width, longest)
+    reach = F.size("item_words") + parted + 1  # words from a copy's first to its last, at most
+    width = max(width, 2 * (items.agg(F.max(reach)).first()[0] or 0))
 
     is_short = F.size("item_words") < short
     lost = F.when(is_short, 0).otherwise(parted)
     kept = F.when(is_short, 1).otherwise(F.least(F.lit(_SEEDS), F.size("item_words") - 1 - parted))
     seeds = stored(
-        items.select("item", lost.alias("lost"), kept.alias("kept"), F.explode(_pairs("text", width, short, only_whole=True)).alias("run"))
-        .groupBy("item", "lost", "kept", F.col("run.seed").alias("seed")).agg(F.count(F.lit(1)).alias("times"))
+        items.select("item", reach.alias("reach"), lost.alias("lost"), kept.alias("kept"), F.explode(_pairs("text", short, only_whole=True)).alias("seed"))
+        .groupBy("item", "reach", "lost", "kept", "seed").agg(F.count(F.lit(1)).alias("times"))
     )
     # Equal texts share a key. Different texts that share one by chance only cost an alignment more.
-    runs = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_pairs("text", width, short)).alias("run")).select("text_key", "run.*")
-    hits = stored(runs.join(seeds.select("seed").distinct(), "seed"))
+    pairs = docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(_pairs("text", short)).alias("at", "seed"))
+    hits = stored(pairs.join(seeds.select("seed").distinct(), "seed"))
 
     uses = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("uses"))
     rarest = Window.partitionBy("item").orderBy(F.coalesce("uses", F.lit(0)), "seed").rowsBetween(Window.unboundedPreceding, -1)
     sought = (
         seeds.join(uses, "seed", "left").withColumn("before", F.coalesce(F.sum("times").over(rarest), F.lit(0)))
-        .where("before < lost + kept and uses > 0").select("item", "seed", "times", "kept")
+        .where("before < lost + kept and uses > 0").select("item", "seed", "times", "reach", "kept")
     )
+    # A copy lies within two neighbouring stretches of its item's reach, and these within one passage.
     found = stored(
         hits.join(sought, "seed")
-        .select("text_key", F.explode(F.array("block", F.col("block") + 1)).alias("passage"), "item", "seed", "times", "kept").distinct()
-        .groupBy("text_key", "passage", "item").agg(F.sum("times").alias("held"), F.first("kept").alias("kept"))
-        .where("held >= kept").select("text_key", "passage", "item")
+        .select("text_key", F.explode(F.expr("array(at div reach - 1, at div reach)")).alias("stretch"), "item", "seed", "times", "reach", "kept").distinct()
+        .groupBy("text_key", "stretch", "item", "reach", "kept").agg(F.sum("times").alias("held")).where("held >= kept")
+        .select("text_key", F.expr("cast(greatest(stretch, 0) * reach div %d as int)" % width).alias("passage"), "item").distinct()
     )
-    keyed = docs.withColumn("text_key", F.xxhash64("text")).join(found.select("text_key").distinct(), "text_key", "left_semi")
+    wanted = found.groupBy("text_key").agg(F.collect_set("passage").alias("numbers"))  # no more than the text has
     return (
-        keyed.select("*", F.posexplode(_passages("text", width)).alias("passage", "words"))
+        docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key")
+        .select("*", F.explode(F.arrays_zip("numbers", _passages("text", "numbers", width).alias("words"))).alias("cut"))
+        .select("text_key", *docs.columns, F.col("cut.numbers").alias("passage"), F.col("cut.words").alias("words"))
         .join(found, ["text_key", "passage"]).join(items.select("item", "item_id", "item_words"), "item")
         .withColumn("similarity", _similarity("item_words", "words", similarity)).where(F.col("similarity") >= similarity)
     )
@@ -176,7 +175,7 @@ def without_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.8, w
 
     Ids decide nothing, and may be null. Rows with a null or empty text stay.
     """
-    found = stored(_copies(docs.select("text"), items, similarity, width).select(F.md5("text").alias("digest")).distinct())
+    found = stored(_copies(docs.select("text", F.md5("text").alias("digest")), items, similarity, width).select("digest").distinct())
     return docs.join(found, F.md5(docs["text"]) == found["digest"], "left_anti")
 
 
