@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 
 def resolve_key(
-    df: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str, out: str, current_only: bool = True
+    df: DataFrame, dim: DataFrame | None, on: str, dim_on: str, key: str, out: str, current_only: bool = True
 ) -> DataFrame:
-    """Swap a business key for the dimension's surrogate key, or -1 when none matches."""
+    """Swap a business key for the dimension's surrogate key, or -1 when none matches.
+
+    Without a dimension (``None``) the key is NULL: its readers don't need it, so nothing is joined.
+    """
+    if dim is None:
+        return df.withColumn(out, F.lit(None).cast("long"))
     d = dim.where(F.col("is_current")) if current_only else dim
     d = d.where(F.col(key) != -1).select(F.col(dim_on).alias("_bk"), F.col(key).alias("_sk"))
     joined = df.join(d, df[on] == d["_bk"], "left")

@@ -251,7 +251,7 @@ def orders_source(orders: DataFrame, customers: DataFrame, dim_customer: DataFra
     """Order fact rows and the orders set aside (NULL purchase time or a date outside the calendar)."""
     o = data_only(orders)
     c = data_only(customers).select(F.col("customer_id").alias("_cid"), "customer_unique_id")
-    j = o.join(c, o["customer_id"] == c["_cid"], "left")
+    j = o.join(c, o["customer_id"] == c["_cid"], "left") if dim_customer is not None else o
     j = resolve_key(j, dim_customer, "customer_unique_id", "customer_unique_id", "customer_key", "customer_key")
     j = j.select(
         "order_id",
@@ -387,14 +387,20 @@ GOLD_SILVER_INPUTS = {
 }
 
 
-def gold_closure(only: set[str] | None) -> set[str]:
-    """``only`` (default: every table) plus the Gold tables they depend on."""
+KEYED_DIMENSIONS = {"dim_product", "dim_seller", "dim_customer"}
+
+
+def gold_closure(only: set[str] | None, all_keys: bool = True) -> set[str]:
+    """``only`` (default: every table) plus the Gold tables they depend on.
+
+    Without ``all_keys`` a fact doesn't ask for dimensions that only give it surrogate keys.
+    """
     wanted = set(only) if only else set(GOLD_ORDER)
     grow = True
     while grow:
         grow = False
         for t in list(wanted):
-            for d in GOLD_NEEDS[t]:
+            for d in GOLD_NEEDS[t] - (set() if all_keys else KEYED_DIMENSIONS):
                 if d not in wanted:
                     wanted.add(d)
                     grow = True
@@ -419,9 +425,12 @@ def load_gold(
     only: set[str] | None = None,
     on_table=None,
     batch_id: str | None = None,
+    all_keys: bool = True,
 ) -> Gold:
     """Load the star schema in dependency order.
 
+    Without ``all_keys``, facts have NULL for the keys of dimensions that ``only`` doesn't name; for reports, not for storage.
+
     ``existing`` holds the stored tables (absent for a first load).
     ``on_table(name, result)`` may persist a table and return the DataFrame
     later tables should read; by default the lazily computed table is used.
@@ -431,7 +440,7 @@ def load_gold(
     stamp = (
         {"batch_id": (batch_id, "string"), "load_date_timestamp": (clock, "timestamp_ntz")} if batch_id else None
     )
-    wanted = gold_closure(only)
+    wanted = gold_closure(only, all_keys)
     g = Gold()
     builders = {
         "dim_date": lambda: load_dim_date(existing.get("dim_date"), spark, start, end),
@@ -443,16 +452,16 @@ def load_gold(
             existing.get("dim_customer"), silver["customers"], silver["geolocation"], clock
         ),
         "fact_orders": lambda: load_fact_orders(
-            existing.get("fact_orders"), silver["orders"], silver["customers"], g["dim_customer"], g["dim_date"], stamp
+            existing.get("fact_orders"), silver["orders"], silver["customers"], g.tables.get("dim_customer"), g["dim_date"], stamp
         ),
         "fact_order_items": lambda: load_fact_order_items(
-            existing.get("fact_order_items"), silver["order_items"], g["fact_orders"], g["dim_product"], g["dim_seller"],
+            existing.get("fact_order_items"), silver["order_items"], g["fact_orders"], g.tables.get("dim_product"), g.tables.get("dim_seller"),
             stamp,
         ),
         "fact_payments": lambda: load_fact_payments(existing.get("fact_payments"), silver["payments"], stamp),
         "fact_reviews": lambda: load_fact_reviews(existing.get("fact_reviews"), silver["reviews"], g["dim_date"], stamp),
         "fact_marketing_funnel": lambda: load_fact_marketing_funnel(
-            existing.get("fact_marketing_funnel"), silver["leads"], silver["closed_deals"], g["dim_seller"], stamp
+            existing.get("fact_marketing_funnel"), silver["leads"], silver["closed_deals"], g.tables.get("dim_seller"), stamp
         ),
     }
     for name in GOLD_ORDER:

@@ -139,27 +139,39 @@ def preview_display(bronze: dict[str, DataFrame], strict: bool = False) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-# Draft rule differences by feed: junk values the drafts map elsewhere, and how the fallback treats spaces.
-DRAFT_JUNK_OVERRIDES = {"04482255": "sao paulo", "* cidade": "cidade"}
+# Misspellings that only the geolocation draft corrects; the customer and seller drafts correct all other aliases.
+GEO_DRAFT_ALIASES = (
+    "bh", "rj", "maceiao", "linharesl", "mogidascruzes", "embuguacu", "saopaulo", "vila bela da santssima trindade",
+    "bacaxa (saquarema)   distrito", "praia grande (fundao)   distrito", "vitorinos   alto rio doce",
+)
+# Values that a single draft treats in its own way.
+DRAFT_EXTRAS = {
+    "geo_points": {"sp": "sao paulo", "* cidade": "cidade"},
+    "merchants": {"vendas@creditparts.com.br": "unknown", "04482255": "sao paulo"},
+    "shoppers": {},
+}
+DRAFT_JUNK = ("bahia", "minas gerais", "santa catarina", "parana", "centro", "unknown")  # not in the geolocation draft
+
+
+def draft_corrections(feed: str) -> dict[str, str]:
+    """Normalized city values that the draft of ``feed`` replaces, each with its replacement."""
+    geo = feed == "geo_points"
+    fixed = {alias: city for aliases, city in reversed(X.CITY_ALIASES) for alias in aliases if (alias in GEO_DRAFT_ALIASES) == geo}
+    return fixed | ({} if geo else dict.fromkeys(DRAFT_JUNK, "unknown")) | DRAFT_EXTRAS[feed]
 
 
 def _draft_rule(x: str, feed: str) -> str:
-    junk = [j for j in X.JUNK_CITIES if j not in DRAFT_JUNK_OVERRIDES]
-    parts = [f"CASE WHEN {x} IS NULL THEN NULL", "WHEN " + x + " IN (" + ", ".join(lit(j) for j in junk) + ") THEN 'unknown'"]
-    for k, v in DRAFT_JUNK_OVERRIDES.items():
-        parts.append(f"WHEN {x} = {lit(k)} THEN {lit(v)}")
-    if feed == "geo_points":
-        for endings, replacements in X.APOSTROPHE_SUFFIX_RULES:
-            cond = " OR ".join(f"endswith({x}, {lit(e)})" for e in endings)
-            fixed = x
-            for find, repl in replacements:
-                fixed = f"replace({fixed}, {lit(find)}, {lit(repl)})"
-            parts.append(f"WHEN {cond} THEN {fixed}")
-        fallback = x
-    else:
-        fallback = f"replace(trim({x}), '  ', ' ')"
-    parts.append(f"ELSE coalesce(element_at({X._alias_map_sql()}, {x}), {fallback}) END")
-    return " ".join(parts)
+    """Suffix rules exist in the geolocation draft only, which also leaves spaces as they are."""
+    pairs = ", ".join(f"{lit(k)}, {lit(v)}" for k, v in draft_corrections(feed).items())
+    if feed != "geo_points":
+        return f"coalesce(element_at(map({pairs}), {x}), replace({x}, '  ', ' '))"
+    parts = ["CASE"]
+    for endings, replacements in X.APOSTROPHE_SUFFIX_RULES:
+        fixed = x
+        for find, repl in replacements:
+            fixed = f"replace({fixed}, {lit(find)}, {lit(repl)})"
+        parts.append("WHEN " + " OR ".join(f"endswith({x}, {lit(e)})" for e in endings) + f" THEN {fixed}")
+    return " ".join([*parts, f"ELSE coalesce(element_at(map({pairs}), {x}), {x}) END"])
 
 
 def preview_city_rules(bronze: dict[str, DataFrame]) -> DataFrame:

@@ -39,46 +39,51 @@ def _gold(spark: SparkSession, feed_dir: str, tables: set[str]):
     return Warehouse(spark, feed_dir).gold(only=tables)
 
 
+def _report_gold(spark: SparkSession, feed_dir: str, tables: set[str]):
+    """Facts with the keys of those dimensions that ``tables`` names, and no others."""
+    return Warehouse(spark, feed_dir).gold(only=tables, all_keys=False)
+
+
 def yoy_category_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Delivered revenue by English category and year with previous-year revenue and growth."""
-    return R.yoy_category_growth(_gold(spark, feed_dir, GOLD_FOR_REPORTS))
+    return R.yoy_category_growth(_report_gold(spark, feed_dir, GOLD_FOR_REPORTS))
 
 
 def monthly_revenue_trend_by_name(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly delivered revenue; running total and moving average ranked by year, then month name."""
-    return R.monthly_revenue_trend(_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_date"}), "name")
+    return R.monthly_revenue_trend(_report_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_date"}), "name")
 
 
 def monthly_revenue_trend_calendar(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly delivered revenue; chronological running total and three-month moving average."""
     return R.monthly_revenue_trend(
-        _gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_date"}), "calendar"
+        _report_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_date"}), "calendar"
     )
 
 
 def rfm_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores and segment per customer key."""
-    return R.rfm_segments(_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_customer", "dim_date"}))
+    return R.rfm_segments(_report_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_customer", "dim_date"}))
 
 
 def review_score_by_delay(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Mean review score and review count per delivery-delay bucket."""
-    return R.review_score_by_delay(_gold(spark, feed_dir, {"fact_orders", "fact_reviews", "dim_date"}))
+    return R.review_score_by_delay(_report_gold(spark, feed_dir, {"fact_orders", "fact_reviews", "dim_date"}))
 
 
 def sales_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order count, eligible revenue, eligible orders and average order value."""
-    return R.sales_kpis(_gold(spark, feed_dir, {"fact_orders", "fact_order_items"}))
+    return R.sales_kpis(_report_gold(spark, feed_dir, {"fact_orders", "fact_order_items"}))
 
 
 def revenue_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Eligible item revenue per purchase year."""
-    return R.revenue_by_year(_gold(spark, feed_dir, {"fact_order_items", "dim_date"}))
+    return R.revenue_by_year(_report_gold(spark, feed_dir, {"fact_order_items", "dim_date"}))
 
 
 def top_categories(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
     """The k categories with the most eligible item revenue."""
-    return R.top_categories(_gold(spark, feed_dir, {"fact_order_items", "dim_product"}), k)
+    return R.top_categories(_report_gold(spark, feed_dir, {"fact_order_items", "dim_product"}), k)
 
 
 def payment_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -196,22 +201,22 @@ def _silver_all(spark, feed_dir, tables: set[str]):
 
 def seller_scorecard(spark, feed_dir):
     """Per seller: delivered orders, items, revenue, freight, review score and late share."""
-    return A.seller_scorecard(_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "fact_reviews", "dim_seller"}))
+    return A.seller_scorecard(_report_gold(spark, feed_dir, {"fact_order_items", "fact_orders", "fact_reviews", "dim_seller"}))
 
 
 def state_delivery_performance(spark, feed_dir):
     """Per customer state: delivered orders, mean delivery days and late share."""
-    return A.state_delivery_performance(_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
+    return A.state_delivery_performance(_report_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
 
 
 def funnel_conversion_by_origin(spark, feed_dir):
     """Lead conversion per marketing origin."""
-    return A.funnel_conversion_by_origin(_gold(spark, feed_dir, {"fact_marketing_funnel"}))
+    return A.funnel_conversion_by_origin(_report_gold(spark, feed_dir, {"fact_marketing_funnel"}))
 
 
 def landing_page_conversion(spark, feed_dir):
     """Lead conversion and days to win per landing page."""
-    return A.landing_page_conversion(_gold(spark, feed_dir, {"fact_marketing_funnel", "dim_date"}))
+    return A.landing_page_conversion(_report_gold(spark, feed_dir, {"fact_marketing_funnel", "dim_date"}))
 
 
 def cohort_retention(spark, feed_dir):
@@ -231,7 +236,7 @@ def late_arrivals(spark, feed_dir):
 
 def freight_share_by_category(spark, feed_dir):
     """Freight share of eligible revenue per English category."""
-    return A.freight_share_by_category(_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
+    return A.freight_share_by_category(_report_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
 
 
 def category_seller_concentration(spark, feed_dir):
@@ -506,7 +511,7 @@ def delivery_sla_by_seller_state(spark, feed_dir):
 
 def categories_bought_together(spark, feed_dir):
     """Pairs of product categories in the same order, and how much more often than chance."""
-    return A.categories_bought_together(_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
+    return A.categories_bought_together(_report_gold(spark, feed_dir, {"fact_order_items", "dim_product"}))
 
 
 def customer_history_replay(spark, feed_dir):
@@ -595,7 +600,7 @@ def declared_width_check(spark, feed_dir):
 
 def approx_delivery_days_quantiles(spark, feed_dir):
     """Approximate median and 90th percentile of delivery days per state."""
-    return SK.approx_delivery_days_quantiles(_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
+    return SK.approx_delivery_days_quantiles(_report_gold(spark, feed_dir, {"fact_orders", "dim_customer", "dim_date"}))
 
 
 def approx_top_sellers(spark, feed_dir):

@@ -90,14 +90,13 @@ class Warehouse:
     def all_silver(self) -> Silver:
         return self.materialized_silver()
 
-    def gold(self, only: set[str] | None = None) -> Gold:
-        needed = set()
-        for t in gold_closure(only):
-            needed |= GOLD_SILVER_INPUTS[t]
-        silver = self.materialized_silver(needed)
+    def gold(self, only: set[str] | None = None, all_keys: bool = True) -> Gold:
+        """Gold tables ``only`` and those they need; without ``all_keys`` no dimension is built just for its keys."""
+        wanted = gold_closure(only, all_keys)
+        silver = self.materialized_silver(set().union(*(GOLD_SILVER_INPUTS[t] for t in wanted)))
         # Only the type 2 dimensions stamp the load clock; other tables skip the job that derives it.
-        dated = {"dim_seller", "dim_customer"} & gold_closure(only)
-        return load_gold(silver.tables, self.clock if dated else None, only=only)
+        dated = {"dim_seller", "dim_customer"} & wanted
+        return load_gold(silver.tables, self.clock if dated else None, only=only, all_keys=all_keys)
 
 
 __all__ = ["Warehouse", "load_clock", "FEEDS"]
