@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import analytics as A
 from vitrine.plans import arrivals as AR
+from vitrine.plans import dashboard as D
 from vitrine.plans import previews as P
 from vitrine.plans import quality as DQ
 from vitrine.plans import reports as R
@@ -633,3 +634,16 @@ def gold_first_load_counts(spark, feed_dir):
         for t in GOLD_ORDER
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def dashboard_sales_cube(spark, feed_dir):
+    """Sales totals for every choice of the dashboard's filters, stored as a table that answers each of them."""
+    gold = _gold(spark, feed_dir, {"fact_order_items", "fact_orders", "dim_product", "dim_customer", "dim_seller"})
+    store = TableStore(spark, J.scratch_root(spark, "dashboard"))
+    store.write(D.dashboard_sales_cube(gold), "gold", "sales_cube")
+    return store.read_latest("gold", "sales_cube")
+
+
+def seller_sales_by_lead_origin(spark, feed_dir):
+    """What sellers won through marketing went on to sell, per origin of the lead."""
+    return D.seller_sales_by_lead_origin(_report_gold(spark, feed_dir, {"fact_marketing_funnel", "fact_order_items", "dim_seller"}))
