@@ -1,5 +1,8 @@
 """The draft city rules of each feed, and reports that build only the keys they read."""
 
+import pytest
+from pyspark.errors import NumberFormatException
+
 from vitrine import queries as Q
 from vitrine.plans import previews as P
 from vitrine.plans import reports as R
@@ -25,3 +28,15 @@ def test_reports_are_the_same_without_unread_keys(spark, tiny):
     assert Q.yoy_category_growth(spark, tiny).collect() == R.yoy_category_growth(every_key).collect()
     light = Warehouse(spark, tiny).gold({"fact_order_items"}, all_keys=False)
     assert set(light.tables) == {"dim_date", "fact_orders", "fact_order_items"}
+
+
+def test_strict_drafts_fail_on_numbers_that_lenient_ones_leave_null(spark, tiny):
+    columns = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
+    rows = [("a", "1", "p", "s", "2018-01-02 03:04:05", " 2.50", "1"), ("b", "1", "p", "s", None, "27,94", "1")]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    feeds = lambda df: Warehouse(spark, tiny).raw | {"order_lines": df}
+    good = P.display_views(feeds(lines.limit(1)), strict=True)["order_lines"].first()
+    assert (good["order_item_id"], good["shipping_limit_date"], good["price"]) == (1, "02/01/2018 03:04:05", 2.5)
+    assert [r["price"] for r in P.display_views(feeds(lines))["order_lines"].collect()] == [2.5, None]
+    with pytest.raises(NumberFormatException):
+        P.display_views(feeds(lines), strict=True)["order_lines"].collect()

@@ -156,3 +156,30 @@ def canonical_city(c: Column | str) -> Column:
     if name is None:
         raise TypeError("canonical_city takes a column name")
     return F.expr(canonical_city_sql(f"`{name}`"))
+
+
+def _duck_lit(value: str) -> str:
+    """A DuckDB string literal: quotes doubled, backslashes kept as they are."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def duck_normalized_city(x: str) -> str:
+    """DuckDB text of the customer and seller city normalization."""
+    return (f"trim(translate(translate(trim(lower({x})), {_duck_lit(ACCENTED)}, {_duck_lit(UNACCENTED)}), "
+            "chr(13) || chr(10), ''))")
+
+
+def duck_city_sql(x: str = "n") -> str:
+    """DuckDB text of the city correction rules applied to the normalized city ``x``."""
+    parts = [f"CASE WHEN {x} IS NULL THEN NULL",
+             "WHEN " + x + " IN (" + ", ".join(_duck_lit(j) for j in JUNK_CITIES) + ") THEN 'unknown'"]
+    for endings, replacements in APOSTROPHE_SUFFIX_RULES:
+        cond = " OR ".join(f"suffix({x}, {_duck_lit(e)})" for e in endings)
+        fixed = x
+        for find, repl in replacements:
+            fixed = f"replace({fixed}, {_duck_lit(find)}, {_duck_lit(repl)})"
+        parts.append(f"WHEN {cond} THEN {fixed}")
+    for aliases, city in CITY_ALIASES:
+        parts.append("WHEN " + x + " IN (" + ", ".join(_duck_lit(a) for a in aliases) + f") THEN {_duck_lit(city)}")
+    parts.append(f"ELSE regexp_replace(trim({x}), ' {{2,}}', ' ', 'g') END")
+    return " ".join(parts)

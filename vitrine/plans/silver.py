@@ -436,7 +436,7 @@ CLEAN_REVIEWS_SQL = _duck_silver(
 
 
 def _duck_city(raw: str) -> str:
-    from vitrine.plans.previews import duck_city_sql, duck_normalized_city
+    from vitrine.functions.text import duck_city_sql, duck_normalized_city
 
     return duck_city_sql(f"({duck_normalized_city(raw)})")
 
