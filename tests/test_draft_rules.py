@@ -33,9 +33,9 @@ def test_reports_are_the_same_without_unread_keys(spark, tiny):
 def test_strict_drafts_fail_on_numbers_that_lenient_ones_leave_null(spark, tiny):
     columns = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
     rows = [("a", "1", "p", "s", "2018-01-02 03:04:05", " 2.50", "1"), ("b", "1", "p", "s", None, "27,94", "1")]
-    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    sound, lines = (spark.createDataFrame(r, ", ".join(f"{c} string" for c in columns)) for r in (rows[:1], rows))
     feeds = lambda df: Warehouse(spark, tiny).raw | {"order_lines": df}
-    good = P.display_views(feeds(lines.limit(1)), strict=True)["order_lines"].first()
+    good = P.display_views(feeds(sound), strict=True)["order_lines"].first()
     assert (good["order_item_id"], good["shipping_limit_date"], good["price"]) == (1, "02/01/2018 03:04:05", 2.5)
     assert [r["price"] for r in P.display_views(feeds(lines))["order_lines"].collect()] == [2.5, None]
     with pytest.raises(NumberFormatException):

@@ -436,9 +436,7 @@ CLEAN_REVIEWS_SQL = _duck_silver(
 
 
 def _duck_city(raw: str) -> str:
-    from vitrine.functions.text import duck_city_sql, duck_normalized_city
-
-    return duck_city_sql(f"({duck_normalized_city(raw)})")
+    return X.duck_city_sql(f"({X.duck_normalized_city(raw)})")
 
 
 CLEAN_SELLERS_SQL = _duck_silver(
