@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import coerce as C
 from vitrine.operators.ranking import global_positions
+from vitrine.plans.jobs import scratch_root
 
 LEAD_SPLIT = dt.date(2018, 3, 1)
 REVIEW_SPLIT = dt.date(2018, 1, 1)
@@ -34,7 +35,11 @@ def _fit_score(train: DataFrame, score: DataFrame, numeric: list[str], categoric
                                   handleInvalid="keep"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="_label", maxIter=100, regParam=0.01))
     model = Pipeline(stages=stages).fit(train.withColumn("_label", F.col(label).cast("double")))
-    scored = model.transform(score)
+    # A fitted model keeps its training summary, and with it the session, which can't be sent to tasks once it has
+    # observed a query. The stored model has no summary.
+    path = scratch_root(train.sparkSession, "model")
+    model.write().save(path)
+    scored = PipelineModel.load(path).transform(score)
     return scored.withColumn("_p", vector_to_array("probability")[1])
 
 
