@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import coerce as C
 from vitrine.operators.ranking import global_positions
 from vitrine.plans.jobs import scratch_root
+from vitrine.sources.store import TableStore
 
 LEAD_SPLIT = dt.date(2018, 3, 1)
 REVIEW_SPLIT = dt.date(2018, 1, 1)
@@ -92,6 +93,10 @@ def low_review_risk_model(gold) -> DataFrame:
         "review_id", F.col("order_id").alias("_roid"), (F.col("review_score") <= 2).alias("low")
     )
     ex = r.join(feats, r["_roid"] == feats["order_id"], "inner").drop("_roid")
+    # Stored once: every training step reads the examples again.
+    store = TableStore(ex.sparkSession, scratch_root(ex.sparkSession, "review-risk"))
+    store.write(ex, "model", "examples")
+    ex = store.read_latest("model", "examples")
     train = ex.where(F.col("purchase_day") < F.lit(REVIEW_SPLIT))
     score = ex.where(F.col("purchase_day") >= F.lit(REVIEW_SPLIT))
     numeric = ["delay", "late_days", "delivery_days", "not_delivered", "n_items", "price_sum", "freight_sum"]
