@@ -147,12 +147,12 @@ def rfm_kmeans(rfm: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFrame:
     picks = [(2 * i + 1) * n // (2 * k) + 1 for i in range(k)]
     rows = {r["_pos"]: r for r in ranked.where(F.col("_pos").isin(picks)).collect()}
     centers = [[float(rows[p][c]) for c in cols] for p in picks]
+    before = None
     for _ in range(max_rounds):
-        assigned = z.withColumn("cluster", _nearest(centers, cols))
-        means = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
-        new = [[float(means[i][c]) for c in cols] if i in means else centers[i] for i in range(k)]
-        changed = z.where(_nearest(new, cols) != _nearest(centers, cols)).limit(1).count()
-        centers = new
-        if changed == 0:
+        moved = F.lit(True) if before is None else _nearest(centers, cols) != _nearest(before, cols)
+        members = z.select(*cols, _nearest(centers, cols).alias("cluster"), moved.alias("moved")).groupBy("cluster")
+        means = {r["cluster"]: r for r in members.agg(*[F.avg(c).alias(c) for c in cols], F.max("moved").alias("moved")).collect()}
+        if not any(r["moved"] for r in means.values()):
             break
+        before, centers = centers, [[float(means[i][c]) for c in cols] if i in means else centers[i] for i in range(k)]
     return z.select("customer_key", _nearest(centers, cols).alias("cluster"), *cols)
