@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.dimensional import scd2_apply
 from vitrine.operators.ranking import global_positions, ntile_of
 from vitrine.operators.relational import first_arrivals, upsert
-from vitrine.plans.silver import clean_geolocation
+from vitrine.plans.silver import SPECS_BY_TABLE, clean_geolocation, cleaned_rows, validate
 
 
 def test_upsert_overwrites_inserts_and_keeps(spark):
@@ -76,3 +76,34 @@ def test_geolocation_mean_counts_repeats_and_picks_smallest_city(spark):
                                      "geolocation_lng string, geolocation_city string, geolocation_state string")
     r = clean_geolocation(df).collect()[0]
     assert float(r["geolocation_lat"]) == 2.0 and r["geolocation_city"] == "a" and r["geolocation_state"] == "RJ"
+
+
+def shuffles(df) -> int:
+    """Exchanges in the plan of ``df`` before it runs, a reused one counted each time."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_first_runs_are_not_shuffled_again_for_the_join(spark):
+    rows = spark.range(100).selectExpr("cast(id % 70 as string) k", "id v", "date_add(date'2020-01-01', cast(id / 50 as int)) run_date")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = first_arrivals(rows, [F.col("k").alias("_k0")], ["_k0"], F.col("k").isNull())
+        assert shuffles(kept) == 2  # the rows and the first runs, each once by key
+        assert kept.count() == 70
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_silver_rows_are_shuffled_once_for_repeats_and_conflicts(spark):
+    at = dt.datetime(2020, 1, 1)
+    leads = [("a", "2020-01-01", "p", "x", "f", at), ("a", "2020-01-01", "p", "x", "g", at), ("b", "2020-01-01", "p", "x", "f", at),
+             ("b", "2020-01-02", "p", "x", "f", at), (None, "2020-01-01", "p", "x", "f", at)]
+    bronze = spark.createDataFrame(
+        leads, "mql_id string, first_contact_date string, landing_page_id string, origin string, source_file string, received_at timestamp_ntz")
+    spec = SPECS_BY_TABLE["leads"]
+    found = validate(cleaned_rows(bronze, spec), spec, {})
+    assert shuffles(found.kept) == 1
+    assert [(r["mql_id"], r["_source_file"]) for r in found.kept.collect()] == [("a", "f")]
+    reasons = sorted((r["mql_id"] or "", r["_reason"]) for r in found.quarantined.collect())
+    assert reasons == [("", "null_key"), ("b", "conflicting_key"), ("b", "conflicting_key")]
