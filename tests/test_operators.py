@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from vitrine.operators.dimensional import scd2_apply
 from vitrine.operators.ranking import global_positions, ntile_of
 from vitrine.operators.relational import first_arrivals, upsert
-from vitrine.plans.silver import SPECS_BY_TABLE, clean_geolocation, cleaned_rows, validate
+from vitrine.plans.quality import orphan_references
+from vitrine.plans.silver import ORDER_TIMES, SPECS_BY_TABLE, clean_geolocation, cleaned_rows, validate
 
 
 def test_upsert_overwrites_inserts_and_keeps(spark):
@@ -107,3 +108,24 @@ def test_silver_rows_are_shuffled_once_for_repeats_and_conflicts(spark):
     assert [(r["mql_id"], r["_source_file"]) for r in found.kept.collect()] == [("a", "f")]
     reasons = sorted((r["mql_id"] or "", r["_reason"]) for r in found.quarantined.collect())
     assert reasons == [("", "null_key"), ("b", "conflicting_key"), ("b", "conflicting_key")]
+
+
+def test_references_are_counted_before_they_meet_their_parents(spark):
+    at = dt.datetime(2020, 1, 1)
+    lines = spark.createDataFrame(
+        [(f"o{i}", "1", "p" if i % 2 else "lost", "s", "2020-01-01", "1.00", "1.00", "f", at) for i in range(6)],
+        "order_id string, order_item_id string, product_id string, seller_id string, shipping_limit_date string, price string, "
+        "freight_value string, source_file string, received_at timestamp_ntz")
+    empty = lambda c: spark.createDataFrame([], f"{c} string")
+    ids = {"orders": [(f"o{i}",) for i in range(6)], "products": [("p",)], "sellers": [("s",)], "customers": [("c",)]}
+    silver = {t: spark.createDataFrame(rows, f"{t[:-1]}_id string") for t, rows in ids.items()}
+    orders = empty("order_id").selectExpr(
+        "order_id", "order_id customer_id", "order_id order_status", *[f"order_id {t}" for t in ORDER_TIMES],
+        "order_id source_file", "cast(null as timestamp_ntz) received_at")
+    payments = empty("order_id").selectExpr(
+        "order_id", *[f"order_id {c}" for c in ("payment_sequential", "payment_type", "payment_installments", "payment_value")],
+        "order_id source_file", "cast(null as timestamp_ntz) received_at")
+    found = orphan_references({"shop_orders": orders, "order_lines": lines, "order_payments": payments}, silver)
+    assert [tuple(r) for r in found.collect()] == [("order_items.product_id", "lost", 3)]
+    tree = found._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("LeftAnti") < tree.index("count(1)")  # the join is above the count

@@ -64,13 +64,11 @@ def orphan_references(bronze: dict[str, DataFrame], silver: Silver) -> DataFrame
         child = _collapsed(bronze, spec.table)
         for ref in spec.references:
             parent = silver[ref.parent].select(F.col(ref.parent_column).alias("_p"))
-            vals = child.where(F.col(ref.column).isNotNull()).select(F.col(ref.column).alias("missing_value"))
+            # Counted first: one row for each value, not for each child, meets the parents.
+            vals = child.where(F.col(ref.column).isNotNull()).groupBy(F.col(ref.column).alias("missing_value")).agg(
+                F.count(F.lit(1)).cast("long").alias("child_rows"))
             orphans = vals.join(parent, vals["missing_value"] == parent["_p"], "left_anti")
-            parts.append(
-                orphans.groupBy("missing_value").agg(F.count(F.lit(1)).cast("long").alias("child_rows")).select(
-                    F.lit(f"{spec.table}.{ref.column}").alias("relation"), "missing_value", "child_rows"
-                )
-            )
+            parts.append(orphans.select(F.lit(f"{spec.table}.{ref.column}").alias("relation"), "missing_value", "child_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
