@@ -400,3 +400,22 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
             assert docs.columns == before.columns
             assert docs.count() > 0.85 * before.count()
     assert docs.select("doc_id").distinct().count() > 500
+
+
+def test_the_library_gets_few_words_at_once():
+    sizes = []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = IdEncoder(path("word_bpe_49k.json"))
+    text = " ".join(f"word{i}" for i in range(10_000))
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer, encoder.plain = Counted(encoder.tokenizer), encoder.plain and Counted(encoder.plain)
+    assert encoder.encode([text])[0].tolist() == expected
+    assert max(sizes) <= 4096

@@ -21,6 +21,7 @@ from vitrine.llm.token_ids import id_encoder
 #: Lengths in one sequence as ((length, how many), ...), and how many sequences are filled like that.
 Filling = tuple[tuple[int, int], ...]
 Plan = list[tuple[Filling, int]]
+_ENCODED_ROWS = 250
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> Plan:
@@ -165,9 +166,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
 
     def cut(batches):
-        for batch in batches:
+        # Workers keep the encoder for as long as they live, also beside the work that follows, so its memo is small.
+        encoder = id_encoder(tokenizer, memo=100_000)
+        for batch in (b.slice(i, _ENCODED_ROWS) for b in batches for i in range(0, b.num_rows, _ENCODED_ROWS)):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), id_encoder(tokenizer).encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
                 ids = np.append(ids, np.uint32(end_id))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]

@@ -17,6 +17,8 @@ _PIECE = re.compile(rf" ?[{_LETTERS}]+(?=[\s.,!?;:|$#%&*]|$)|\n(?=[{_LETTERS}])|
 _FOLDED = re.compile(rf"[{_LETTERS}]+(?=[\s.,!?;:|$#%&*]|$)|\S+")
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 _SLICE_CHARS = 2_000_000
+#: The library returns far more than ids for each word, so it gets few words at once.
+_LIBRARY_WORDS = 4_096
 
 
 class _Memo(dict):
@@ -57,7 +59,11 @@ class IdEncoder:
 
     def _library(self, texts: list[str], plain: bool = False) -> list[bytes]:
         tokenizer = self.plain if plain else self.tokenizer
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            array("I", e.ids).tobytes()
+            for i in range(0, len(texts), _LIBRARY_WORDS)
+            for e in tokenizer.encode_batch_fast(texts[i : i + _LIBRARY_WORDS], add_special_tokens=False)
+        ]
 
     def _pieces(self, text: str) -> list[str]:
         if any(map(text.__contains__, self.whole)):
@@ -101,6 +107,6 @@ class IdEncoder:
 
 
 @lru_cache(maxsize=2)
-def id_encoder(path: str) -> IdEncoder:
+def id_encoder(path: str, memo: int = 400_000) -> IdEncoder:
     """One encoder per worker process and file, kept between tasks."""
-    return IdEncoder(path)
+    return IdEncoder(path, memo)
