@@ -166,8 +166,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
 
     def cut(batches):
-        # Workers keep the encoder for as long as they live, also beside the work that follows, so its memo is small.
-        encoder = id_encoder(tokenizer, memo=100_000)
+        encoder = id_encoder(tokenizer, memo=200_000)
         for batch in (b.slice(i, _ENCODED_ROWS) for b in batches for i in range(0, b.num_rows, _ENCODED_ROWS)):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
@@ -181,6 +180,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                     [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                     names=["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        encoder.forget()  # workers keep the encoder for as long as they live, also beside the work that follows
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -43,17 +43,18 @@ class IdEncoder:
 
     def __init__(self, path: str, memo: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = ["\x1c", "\x1d", "\x1e", "\x1f", *special]
         self.plain = None
         if self.tokenizer.encode(" A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids:
-            # Words of lower-case Latin letters pass normalising and splitting unchanged, so both can be left out for them.
-            self.plain = Tokenizer.from_file(path)
-            self.plain.normalizer = normalizers.Sequence([])
-            self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            # Words of lower-case Latin letters pass normalising and splitting unchanged, so they go straight to the model,
+            # which is held once. It reads bytes, each written as a letter of its own; ASCII letters stand for themselves.
+            self.plain = Tokenizer(self.tokenizer.model)
+            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
         self.memo = memo
         self.known = _Memo()
 
@@ -80,18 +81,27 @@ class IdEncoder:
         known = self.known
         pieces = list(map(self._pieces, texts))
         found = [list(map(known.__getitem__, p)) for p in pieces]
-        for plain in (False, True):
-            words = [w for w in known.wanted if bool(self.plain and _PLAIN.fullmatch(w)) is plain]
-            known.update(zip(words, self._library(words, plain) if words else [], strict=True))
+        plain = list(filter(_PLAIN.fullmatch, known.wanted)) if self.plain else []
+        others = list(known.wanted.difference(plain))
+        known.update(zip(others, self._library(others), strict=True))
+        letters = [w if w.isascii() else w.translate(self.letters) for w in plain]
+        known.update(zip(plain, self._library(letters, plain=True), strict=True))
         known.wanted.clear()
-        ids = [
-            b"".join(map(known.__getitem__, p) if None in f else f) if p else self._library([t])[0]
-            for t, p, f in zip(texts, pieces, found, strict=True)
-        ]
+        ids = []
+        for text, words, parts in zip(texts, pieces, found, strict=True):
+            at = -1
+            for _ in range(parts.count(None)):
+                at = parts.index(None, at + 1)
+                parts[at] = known[words[at]]
+            ids.append(b"".join(parts) if words else self._library([text])[0])
         while len(known) > self.memo:
             known.popitem()
         return ids
 
+    def forget(self) -> None:
+        """Give back the memory of the remembered words."""
+        self.known = _Memo()
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a null text has none."""
         out: list[np.ndarray] = []
