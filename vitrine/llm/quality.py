@@ -70,7 +70,7 @@ def _measure(text: bytes) -> tuple[int, ...]:
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in _COUNTS]))
 def text_counts(texts: pa.Array) -> pa.Array:
     """Counts of each whole text, given as UTF-8 binary."""
-    rows = np.array([_measure(t) for t in texts.to_pylist()], np.int64).reshape(-1, len(_COUNTS))
+    rows = np.array([_measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(_COUNTS))
     return pa.StructArray.from_arrays([pa.array(rows[:, i]) for i in range(len(_COUNTS))], names=_COUNTS)
 
 

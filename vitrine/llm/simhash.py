@@ -40,7 +40,7 @@ def fingerprints(text: Column, shingle: int) -> Column:
 
     @F.arrow_udf("long")
     def codes(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t, shingle) for t in texts.to_pylist()], np.uint64).view(np.int64))
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
     return codes(F.coalesce(text, F.lit("")).cast("binary"))
 
